@@ -28,7 +28,7 @@ def iso_date_of(col: ColumnOrName) -> Column:
     Slashes, day-first order, a time part, blanks or an impossible day such as 2023-02-30 give NULL.
     """
     c = _c(col)
-    return F.when(c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 # --- numbers ---------------------------------------------------------------------------------------

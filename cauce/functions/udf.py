@@ -7,13 +7,27 @@ logic Spark cannot express. Row functions run through Arrow-batched Python UDFs,
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _ship_by_value(fn: Callable) -> None:
+    """Send functions defined in this package to the Python workers by value.
+
+    Functions are normally pickled by reference, which needs the package installed on every
+    executor; by value they run wherever the job runs.
+    """
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def _null_guarded(fn: Callable) -> Callable:
     def guarded(*args):
         if any(a is None for a in args):
@@ -40,6 +54,7 @@ def apply_udf(
     without calling it. A vectorized function gets and returns pandas Series.
     """
     args = [F.col(c) for c in cols]
+    _ship_by_value(fn)
     if vectorized:
         udf = F.pandas_udf(fn, returnType=return_type)
     else:

@@ -99,14 +99,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_csv(df: DataFrame, path: str, sep: str = "|", encoding: str = "UTF-8",
-              mode: str = "overwrite") -> None:
+              mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write ``df`` as CSV with a header, in a form :func:`read_csv_typed` reads back exactly.
 
     UTF-8 is the default because ISO-8859-1 turns characters outside Latin-1 (such as ``€``) into
-    ``?``; pass ``encoding="ISO-8859-1"`` only for consumers that need it.
+    ``?``; pass ``encoding="ISO-8859-1"`` only for consumers that need it. With ``partition_by``,
+    each value gets its own folder ``col=value`` holding only its rows.
     """
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     (
-        df.write.mode(mode)
+        writer.mode(mode)
         .option("header", True)
         .option("sep", sep)
         .option("quote", '"')
