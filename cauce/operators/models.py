@@ -37,13 +37,18 @@ def featurizer(numeric: list[str], categorical: list[str], output: str = "featur
     return Pipeline(stages=stages)
 
 
-def feature_names(model: PipelineModel, numeric: list[str], categorical: list[str]) -> list[str]:
-    """Names of the assembled features: numeric columns, then ``column=level`` per indicator."""
-    names = list(numeric)
-    if categorical:
-        indexer = model.stages[0]
-        for col, labels in zip(categorical, indexer.labelsArray, strict=True):
-            names += [f"{col}={lv}" for lv in labels]
+def feature_names(df: DataFrame, features: str = "features") -> list[str]:
+    """Names of the slots of an assembled vector column, from its ML metadata.
+
+    Indicator slots ``col__ohe_level`` become ``col=level``; the slot for unseen levels is
+    ``col=__unknown``.
+    """
+    attrs = df.schema[features].metadata["ml_attr"]["attrs"]
+    slots = sorted((a["idx"], a["name"]) for group in attrs.values() for a in group)
+    names = []
+    for _, name in slots:
+        col, sep, level = name.partition("__ohe_")
+        names.append(f"{col}={level}" if sep else name)
     return names
 
 
@@ -54,17 +59,23 @@ def fit_logistic(train: DataFrame, label: str, numeric: list[str], categorical:
 
 
 def fit_random_forest(train: DataFrame, label: str, numeric: list[str], categorical: list[str],
-                      trees: int = 20, seed: int = 42, max_memory_mb: int = 512) -> PipelineModel:
-    """Encode and fit a seeded random forest."""
+                      trees: int = 100, seed: int = 42, max_depth: int = 8, subset: str = "onethird",
+                      min_rows: int = 5, max_memory_mb: int = 512) -> PipelineModel:
+    """Encode and fit a seeded random forest.
+
+    A third of the features per split (rather than the square root) gives the few informative
+    columns among many indicator slots a fair chance at every node.
+    """
     rf = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, seed=seed,
-                                maxMemoryInMB=max_memory_mb)
+                                maxDepth=max_depth, featureSubsetStrategy=subset,
+                                minInstancesPerNode=min_rows, maxMemoryInMB=max_memory_mb)
     return Pipeline(stages=featurizer(numeric, categorical).getStages() + [rf]).fit(train)
 
 
 def fit_boosted_trees(train: DataFrame, label: str, numeric: list[str], categorical: list[str],
-                      seed: int = 42) -> PipelineModel:
-    """Encode and fit seeded gradient-boosted trees."""
-    gbt = GBTClassifier(featuresCol="features", labelCol=label, seed=seed)
+                      seed: int = 42, rounds: int = 50, max_depth: int = 3) -> PipelineModel:
+    """Encode and fit seeded gradient-boosted trees (many shallow trees)."""
+    gbt = GBTClassifier(featuresCol="features", labelCol=label, seed=seed, maxIter=rounds, maxDepth=max_depth)
     return Pipeline(stages=featurizer(numeric, categorical).getStages() + [gbt]).fit(train)
 
 
@@ -73,10 +84,11 @@ def positive_probability(scored: DataFrame) -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def feature_importance(model: PipelineModel, numeric: list[str], categorical: list[str]) -> list[tuple[str, float]]:
-    """(feature name, normalised impurity importance) pairs from a fitted forest pipeline."""
+def feature_importance(model: PipelineModel, sample: DataFrame) -> list[tuple[str, float]]:
+    """(feature name, normalised impurity importance) pairs from a fitted forest pipeline; names
+    come from the metadata of the features ``model`` builds from ``sample``."""
     forest = model.stages[-1]
-    names = feature_names(model, numeric, categorical)
+    names = feature_names(model.transform(sample.limit(1)))
     imp = forest.featureImportances.toArray()
     return list(zip(names, [float(v) for v in imp], strict=True))
 
@@ -111,6 +123,11 @@ def _feature_thresholds(train: DataFrame, x: str, dim: int, bins: int) -> list[l
     return out
 
 
+def _bin_of(value: Column, thresholds: list[float]) -> Column:
+    """Number of thresholds below ``value``: value <= thresholds[b] exactly when the bin is <= b."""
+    return F.size(F.filter(F.array(*[F.lit(t) for t in thresholds]), lambda t: t < value))
+
+
 def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int = 32) -> list[Stump]:
     """Adaptive boosting (Freund and Schapire, 1997) of depth-one trees.
 
@@ -125,8 +142,7 @@ def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int =
     """
     dim = len(train.select(x).first()[0])
     thresholds = _feature_thresholds(train, x, dim, bins)
-    bin_exprs = [F.size(F.filter(F.array(*[F.lit(t) for t in ts]), lambda t, j=j: t < F.col(x)[j]))
-                 for j, ts in enumerate(thresholds)]
+    bin_exprs = [_bin_of(F.col(x)[j], ts) for j, ts in enumerate(thresholds)]
     binned = train.select(F.col(x).alias("__x"), F.col(y).cast("int").alias("__y"),
                           F.array(*bin_exprs).alias("__b")).checkpoint(eager=True)
     stumps: list[Stump] = []
