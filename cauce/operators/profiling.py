@@ -12,6 +12,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cauce.operators.stats import (
     exact_quantiles,
@@ -222,7 +223,7 @@ def box_summary(df: DataFrame, cols: list[str], k: float = 3.0, whisker: float =
                       "bigote_inf", "bigote_sup")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def normal_cdf(z: pd.Series) -> pd.Series:
     """Standard normal distribution function Φ(z) = erfc(−z/√2)/2, exact to double precision."""
     return z.map(lambda v: 0.5 * math.erfc(-v / math.sqrt(2.0)) if v == v else float("nan"))

@@ -423,3 +423,46 @@ def campaign_pca(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     axes = features.fit_pca(df, NUMERIC, k)
     names = [f"pc{i + 1}" for i in range(k)]
     return features.pca_project(df.select("call_id", *NUMERIC), NUMERIC, axes, names).select("call_id", *names)
+
+
+def _sequential_fences_sql(source: str, cols: list[str], k: float = 3.0) -> tuple[str, str]:
+    """CTEs removing each column's k·IQR outliers in turn; returns (ctes, name of the last step)."""
+    ctes, prev = [], source
+    for i, c in enumerate(cols):
+        q = f"q{i}"
+        ctes.append(
+            f"{q} AS (SELECT max(v) FILTER (WHERE rn = greatest(ceil(0.25 * n), 1)) AS q1, "
+            f"max(v) FILTER (WHERE rn = greatest(ceil(0.75 * n), 1)) AS q3 FROM ("
+            f"SELECT CAST(\"{c}\" AS DOUBLE) AS v, row_number() OVER (ORDER BY \"{c}\") AS rn, count(*) OVER () AS n "
+            f"FROM {prev} WHERE \"{c}\" IS NOT NULL))")
+        ctes.append(f"s{i} AS (SELECT {prev}.* FROM {prev}, {q} "
+                    f"WHERE CAST(\"{c}\" AS DOUBLE) BETWEEN q1 - {k} * (q3 - q1) AND q3 + {k} * (q3 - q1))")
+        prev = f"s{i}"
+    return ",\n".join(ctes), prev
+
+
+_RAW_COLS = [f.name for f in CAMPAIGN_CALLS.fields]
+_REMOVE_CTES, _REMOVE_LAST = _sequential_fences_sql("campaign_calls", OUTLIER_ORDER)
+
+CAMPAIGN_REMOVE_OUTLIERS_SQL = f"WITH {_REMOVE_CTES}\nSELECT * FROM {_REMOVE_LAST}"
+
+_CLEAN_SELECT = ", ".join(
+    (f"coalesce(NULLIF(\"{c}\", 'unknown'), {_mode_sql(c)}) AS \"{c}\"" if c in IMPUTED
+     else "CAST(CASE WHEN poutcome = 'success' THEN 1 WHEN poutcome IN ('failure', 'other', 'unknown', 'null') "
+          "OR poutcome IS NULL THEN 0 END AS INTEGER) AS poutcome" if c == "poutcome"
+     else f"NULLIF(\"{c}\", 'unknown') AS \"{c}\"" if c in TEXT
+     else f"\"{c}\"")
+    for c in _RAW_COLS)
+_PREP_CTES, _PREP_LAST = _sequential_fences_sql("imputed", OUTLIER_ORDER)
+_FINAL_COLS = [c if c != "month" else f"CAST({_MONTH_CASE} AS INTEGER) AS month" for c in _RAW_COLS]
+
+PREPARE_CAMPAIGN_SQL = f"""
+WITH imputed AS (SELECT {_CLEAN_SELECT} FROM campaign_calls),
+{_PREP_CTES},
+mapped AS (SELECT {", ".join(f'"{c}"' if not c.startswith("CAST") else c for c in _FINAL_COLS)},
+                  CASE WHEN job IN ('retired', 'student', 'unemployed') THEN 'No trabaja' ELSE 'Trabaja' END AS job_v2
+           FROM {_PREP_LAST})
+SELECT *, CASE WHEN age <= 18 THEN '[18 <]' WHEN age <= 30 THEN '[19-30]' WHEN age <= 45 THEN '[31-45]'
+               WHEN age <= 60 THEN '[46-60]' ELSE '[60 >]' END AS range_age
+FROM mapped WHERE {" AND ".join(f'"{c}" IS NOT NULL' for c in _RAW_COLS)}
+"""

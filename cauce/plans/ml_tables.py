@@ -129,3 +129,32 @@ def segment_shoppers(spark: SparkSession, root: str, k: int = 5, train_share: fl
             for i, c in enumerate(centres)]
     return spark.createDataFrame(
         rows, "cluster int, centro_ingreso double, centro_puntaje double, n_train long, n_test long")
+
+
+HOUSING_SCHEMA_TYPES = {"listing_id": "long", "avg_area_income": "double", "avg_area_house_age": "double",
+                        "avg_area_number_of_rooms": "double", "avg_area_number_of_bedrooms": "double",
+                        "area_population": "double", "price": "double", "address": "string"}
+
+
+def housing_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the listings as comma CSV with header to a new folder and read them back with types
+    inferred from the text; quoted two-line addresses come back whole (multi-line reading).
+
+    The inferred types are checked (whole numbers for the id, doubles for the measures, text for
+    the address) before the columns are cast to the table's types.
+    """
+    from cauce.session import fresh_folder
+    from cauce.sources.files import read_csv_inferred, write_csv
+
+    target = fresh_folder(spark, "housing-csv")
+    write_csv(read_table(spark, root, "housing_listings"), target, sep=",")
+    back = read_csv_inferred(spark, target, sep=",", multiline=True)
+    kinds = dict(back.dtypes)
+    wrong = [c for c, t in HOUSING_SCHEMA_TYPES.items()
+             if kinds.get(c) not in ({"int", "bigint"} if t == "long" else {"double"} if t == "double" else {"string"})]
+    if wrong:
+        raise ValueError(f"inferred types do not hold the values of {wrong}: {kinds}")
+    return back.select(*[F.col(c).cast(t).alias(c) for c, t in HOUSING_SCHEMA_TYPES.items()])
+
+
+HOUSING_CSV_ROUNDTRIP_SQL = "SELECT * FROM housing_listings"
