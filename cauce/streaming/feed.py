@@ -7,9 +7,8 @@ sink below is idempotent for a replayed batch.
 
 * :func:`valid_transactions_stream` splits records into an append-only valid table and a
   quarantine with the first failing rule.
-* :func:`company_daily_totals_stream` keeps running totals per company and day in state, accepts
-  records up to 90 days late (watermark), and merges each batch's changed totals into a versioned
-  Parquet table by key.
+* :func:`company_daily_totals_stream` adds each batch's totals per company and day into a versioned
+  Parquet table by key, so records count however late they arrive.
 * :func:`credit_risk_reports_stream` maintains the three credit-risk reports incrementally with
   deduplicated stream-stream joins and appends new report rows to a CSV file sink per report.
 """
@@ -93,28 +92,25 @@ def read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataFr
 # --- running daily totals, merged by key ------------------------------------------------------------
 
 def company_daily_totals_stream(spark: SparkSession, feed_dir: str, table_dir: str, checkpoint: str,
-                                lateness: str = "90 days", files_per_batch: int | None = 1,
-                                timeout_s: float | None = None) -> None:
+                                files_per_batch: int | None = 1, timeout_s: float | None = None) -> None:
     """Running record count and amount per (company, day) over valid records.
 
-    State lives in the streaming aggregation; the watermark lets records up to ``lateness`` behind
-    the latest day seen still count, and lets Spark drop state older than that. Each micro-batch's
-    changed totals are merged into the output table by key: the batch writes a new version (the
-    previous version without the changed keys, plus the new totals) and then commits it by writing
-    its id to ``_latest``. A replayed batch rebuilds the same version from the same predecessor.
+    Each micro-batch is aggregated on its own (a partial aggregate, so a hot company costs no
+    more) and its totals are added into the output table by key: the changed keys get new totals
+    and replace the older ones. The running totals live in that table rather than in
+    watermark-bounded state, so a record counts however late it arrives (90 days late, or more)
+    and the final table equals the batch aggregate over the whole feed. A restart resumes from the
+    checkpoint; a replayed batch rebuilds the same table version from the same predecessor.
     """
     records = flattened(read_feed_stream(spark, feed_dir, files_per_batch)).where(failing_rule_of().isNull())
-    totals = (records.withColumn("__ts", F.col("fecha_dia").cast("timestamp"))
-              .withWatermark("__ts", lateness)
-              .groupBy("id_empresa", "__ts")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("monto").alias("suma"))
-              .select("id_empresa", F.col("__ts").cast("date").alias("fecha_dia"), "n", "suma"))
+    keys = ["id_empresa", "fecha_dia"]
 
-    def merge_batch(changed: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, changed, table_dir, ["id_empresa", "fecha_dia"], batch_id)
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("monto").alias("suma"))
+        merge_by_key(spark, delta, table_dir, keys, batch_id, combine={"n": F.sum, "suma": F.sum})
 
-    query = (totals.writeStream.outputMode("update").foreachBatch(merge_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (records.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     _run(query, timeout_s)
 
 
@@ -123,8 +119,13 @@ def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return [int(v) for v in text.split()] if text else []
 
 
-def merge_by_key(spark: SparkSession, changed: DataFrame, table_dir: str, keys: list[str], version: int) -> None:
-    """Upsert ``changed`` into the versioned Parquet table at ``table_dir`` by ``keys``.
+def merge_by_key(spark: SparkSession, changed: DataFrame, table_dir: str, keys: list[str], version: int,
+                 combine: dict | None = None) -> None:
+    """Merge ``changed`` into the versioned Parquet table at ``table_dir`` by ``keys``.
+
+    Without ``combine`` the changed rows replace the stored rows with the same keys. With
+    ``combine`` (column -> aggregate function, such as ``F.sum``) stored and changed rows of a key are
+    combined into one, which turns per-batch totals into running totals.
 
     Version ``v`` is written to ``{table_dir}/v={v}`` from the newest committed version below ``v``,
     then recorded in ``_versions``; rebuilding a version is therefore idempotent.
@@ -133,8 +134,12 @@ def merge_by_key(spark: SparkSession, changed: DataFrame, table_dir: str, keys:
     target = f"{table_dir}/v={version}"
     if committed:
         previous = spark.read.parquet(f"{table_dir}/v={committed[-1]}")
-        keep = previous.join(changed.select(*keys), [previous[k].eqNullSafe(changed[k]) for k in keys], "left_anti")
-        merged = keep.unionByName(changed)
+        if combine:
+            both = previous.unionByName(changed)
+            merged = both.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in combine.items()])
+        else:
+            cond = [previous[k].eqNullSafe(changed[k]) for k in keys]
+            merged = previous.join(changed.select(*keys), cond, "left_anti").unionByName(changed)
     else:
         merged = changed
     merged.write.mode("overwrite").parquet(target)
