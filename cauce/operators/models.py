@@ -79,7 +79,7 @@ def fit_boosted_trees(train: DataFrame, label: str, numeric: list[str], categori
     return Pipeline(stages=featurizer(numeric, categorical).getStages() + [gbt]).fit(train)
 
 
-def positive_probability(scored: DataFrame) -> Column:
+def positive_probability() -> Column:
     """Probability of class 1 from a classifier's ``probability`` vector."""
     return vector_to_array(F.col("probability"))[1]
 

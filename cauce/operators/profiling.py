@@ -259,11 +259,12 @@ def normality_test(df: DataFrame, cols: list[str], alpha: float = 0.05) -> DataF
     cum = running_totals(counts, ["columna"], "valor", ["cnt"])
     moments = (df.agg(*[F.struct(F.count(F.col(f"`{c}`")).alias("n"),
                                  F.avg(F.col(f"`{c}`").cast("double")).alias("mu"),
-                                 F.stddev_samp(F.col(f"`{c}`").cast("double")).alias("sd")).alias(c)
+                                 F.stddev_samp(F.col(f"`{c}`").cast("double")).alias("sd"),
+                                 (F.min(F.col(f"`{c}`")) < F.max(F.col(f"`{c}`"))).alias("varies")).alias(c)
                         for c in cols]))
     moments = moments.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("columna"), F.col(f"`{c}`.n").alias("n"), F.col(f"`{c}`.mu").alias("mu"),
-                 F.col(f"`{c}`.sd").alias("sd")) for c in cols])).alias("r")).select("r.*")
+                 F.when(F.col(f"`{c}`.varies"), F.col(f"`{c}`.sd")).alias("sd")) for c in cols])).alias("r")).select("r.*")
     j = join_null_safe(cum, moments, ["columna"])
     phi = normal_cdf((F.col("valor") - F.col("mu")) / F.col("sd"))
     j = j.withColumn("__phi", phi)
@@ -292,15 +293,20 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
             both = x.isNotNull() & y.isNotNull()
             xa, ya = F.when(both, x), F.when(both, y)
             tag = f"{a}__{b}"
+            # A column is constant on the pair's rows exactly when its minimum equals its maximum;
+            # a zero deviation cannot be tested, since merged partial moments leave rounding noise.
+            varies = (F.min(xa) < F.max(xa)) & (F.min(ya) < F.max(ya))
             aggs += [F.count_if(both).alias(f"{tag}__n"), F.covar_samp(xa, ya).alias(f"{tag}__cov"),
-                     F.stddev_samp(xa).alias(f"{tag}__sa"), F.stddev_samp(ya).alias(f"{tag}__sb")]
+                     F.stddev_samp(xa).alias(f"{tag}__sa"), F.stddev_samp(ya).alias(f"{tag}__sb"),
+                     varies.alias(f"{tag}__varies")]
             pairs.append((a, b, tag))
     wide = df.agg(*aggs)
     structs = []
     for a, b, tag in pairs:
         sa, sb = F.col(f"`{tag}__sa`"), F.col(f"`{tag}__sb`")
-        r = F.when((sa > 0) & (sb > 0), F.try_divide(F.col(f"`{tag}__cov`"), sa * sb))
-        r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+        raw = F.try_divide(F.col(f"`{tag}__cov`"), sa * sb)
+        # greatest/least skip NULLs, so clip only inside the branch where r is defined.
+        r = F.when(F.col(f"`{tag}__varies`") & raw.isNotNull(), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
         structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                 F.col(f"`{tag}__n`").cast("long").alias("n"), r.alias("r")))
     return wide.select(F.explode(F.array(*structs)).alias("p")).select("p.*")

@@ -233,7 +233,8 @@ def _pairs_sql() -> str:
             both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
             parts.append(
                 f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST(count(*) FILTER (WHERE {both}) AS BIGINT) AS n, "
-                f"CASE WHEN stddev_samp({x}) FILTER (WHERE {both}) > 0 AND stddev_samp({y}) FILTER (WHERE {both}) > 0 "
+                f"CASE WHEN min({x}) FILTER (WHERE {both}) < max({x}) FILTER (WHERE {both}) "
+                f"AND min({y}) FILTER (WHERE {both}) < max({y}) FILTER (WHERE {both}) "
                 f"THEN greatest(-1.0, least(1.0, corr({x}, {y}))) END AS r FROM campaign_calls")
     return "\nUNION ALL ".join(parts)
 

@@ -110,8 +110,11 @@ def report_rows(feed: DataFrame, risk: DataFrame, company: str = REPORT_COMPANY,
     companies and scored risk rows (person id = client id, exact text). Kept: amount above
     ``min_amount``, company name ``company``, and age and salary within a report's bands.
     """
-    tx = transactions_of(feed).where(transaction_rule() & (F.col("monto") > F.lit(min_amount))).distinct()
     companies = companies_of(feed).where(company_rule() & (F.col("nombre_empresa") == F.lit(company))).distinct()
+    # Keeping only the report company's transactions before deduplicating shrinks the largest
+    # shuffle (the distinct over all transactions) to that company's share.
+    tx = (transactions_of(feed).where(transaction_rule() & (F.col("monto") > F.lit(min_amount)))
+          .join(companies.select("id_empresa"), "id_empresa", "left_semi").distinct())
     persons = (persons_of(feed).where(person_rule()).distinct()
                .withColumn("report", segment_of(F.col("edad"), F.col("salario"), segments))
                .where(F.col("report").isNotNull()))
