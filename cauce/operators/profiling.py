@@ -166,14 +166,31 @@ def quantiles_approx(df: DataFrame, cols: list[str], probs: list[float], rel_err
     return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-def iqr_fences(df: DataFrame, cols: list[str], k: float = 3.0) -> DataFrame:
-    """Per column: exact lower quartiles (smallest v with at least ceil(p·n) values <= v), IQR and
-    the fences q1 − k·IQR and q3 + k·IQR, with n, NULL count and row count."""
-    counts = value_counts(df, cols)
-    q = quantiles_wide(counts, ["columna"], "valor", "cnt", {"q1": 0.25, "q3": 0.75}, "lower")
-    iqr = F.col("q3") - F.col("q1")
-    q = q.withColumn("inferior", F.col("q1") - F.lit(k) * iqr).withColumn("superior", F.col("q3") + F.lit(k) * iqr)
-    return q, counts
+def iqr_fences(counts: DataFrame, k: float = 3.0) -> dict[str, dict[str, float | None]]:
+    """Per column of a value-count table: exact lower quartiles (the smallest v with at least
+    ceil(p·n) values <= v), and the fences q1 − k·IQR and q3 + k·IQR.
+
+    The result has one entry per column, so it is collected: later steps apply the fences as
+    literals instead of re-running the quantile plan in every branch that needs them.
+    """
+    q = quantiles_wide(counts, ["columna"], "valor", "cnt", {"q1": 0.25, "q3": 0.75}, "lower").collect()
+    out = {}
+    for r in q:
+        q1, q3 = r["q1"], r["q3"]
+        ok = q1 is not None and q3 is not None
+        out[r["columna"]] = {"q1": q1, "q3": q3, "inferior": q1 - k * (q3 - q1) if ok else None,
+                             "superior": q3 + k * (q3 - q1) if ok else None}
+    return out
+
+
+def _per_column(values: dict[str, dict], field: str) -> Column:
+    """The value of ``field`` for the row's ``columna``, from a small driver-side table."""
+    pairs = []
+    for col, entry in values.items():
+        pairs += [F.lit(col), F.lit(entry[field]).cast("double")]
+    if not pairs:
+        return F.lit(None).cast("double")
+    return F.create_map(*pairs)[F.col("columna")]
 
 
 def outlier_report(df: DataFrame, cols: list[str], k: float = 3.0, decimals: int = 2) -> DataFrame:
@@ -181,18 +198,17 @@ def outlier_report(df: DataFrame, cols: list[str], k: float = 3.0, decimals: int
 
     Everything is read from one value-count table, so the data is scanned once for all columns.
     """
-    fences, counts = iqr_fences(df, cols, k)
-    joined = join_null_safe(counts, fences.drop("n"), ["columna"], "left")
+    counts = value_counts(df, cols)
+    fences = iqr_fences(counts, k)
+    lo, hi = _per_column(fences, "inferior"), _per_column(fences, "superior")
     v = F.col("valor")
-    outside = v.isNotNull() & ((v < F.col("inferior")) | (v > F.col("superior")))
-    agg = joined.groupBy("columna").agg(
-        F.first("q1", ignorenulls=True).alias("q1"), F.first("q3", ignorenulls=True).alias("q3"),
-        F.first("inferior", ignorenulls=True).alias("inferior"),
-        F.first("superior", ignorenulls=True).alias("superior"),
+    outside = v.isNotNull() & ((v < lo) | (v > hi))
+    agg = counts.groupBy("columna").agg(
         F.coalesce(F.sum(F.when(outside, F.col("cnt"))), F.lit(0)).cast("long").alias("atipicos"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("cnt"))), F.lit(0)).cast("long").alias("nulos"),
         F.sum("cnt").alias("__rows"))
-    return agg.select("columna", "q1", "q3", "inferior", "superior", "atipicos", "nulos",
+    return agg.select("columna", _per_column(fences, "q1").alias("q1"), _per_column(fences, "q3").alias("q3"),
+                      lo.alias("inferior"), hi.alias("superior"), "atipicos", "nulos",
                       percent(F.col("atipicos"), F.col("__rows"), decimals).alias("pct"))
 
 
@@ -201,26 +217,34 @@ def box_summary(df: DataFrame, cols: list[str], k: float = 3.0, whisker: float =
 
     'antes' uses every non-null value; 'despues' keeps values within the exact lower-quartile fences.
     In each stage the quartiles interpolate linearly, and the whiskers are the most extreme values
-    within ``whisker``·IQR of them.
+    within ``whisker``·IQR of them. Fences and quartiles are a few numbers per column and stage;
+    they come back to the driver between the passes over the value-count table.
     """
-    fences, counts = iqr_fences(df, cols, k)
-    before = counts.where(F.col("valor").isNotNull()).withColumn("etapa", F.lit("antes"))
-    kept = join_null_safe(counts.where(F.col("valor").isNotNull()), fences.select("columna", "inferior", "superior"),
-                          ["columna"])
-    after = (kept.where(F.col("valor").between(F.col("inferior"), F.col("superior")))
-             .select("columna", "valor", "cnt").withColumn("etapa", F.lit("despues")))
+    counts = value_counts(df, cols).where(F.col("valor").isNotNull())
+    fences = iqr_fences(counts, k)
+    before = counts.withColumn("etapa", F.lit("antes"))
+    after = (counts.where(F.col("valor").between(_per_column(fences, "inferior"), _per_column(fences, "superior")))
+             .withColumn("etapa", F.lit("despues")))
     staged = before.unionByName(after)
     keys = ["columna", "etapa"]
-    q = quantiles_wide(staged, keys, "valor", "cnt", {"q1": 0.25, "mediana": 0.5, "q3": 0.75}, "linear")
-    iqr = F.col("q3") - F.col("q1")
-    q = q.withColumn("__lo", F.col("q1") - F.lit(whisker) * iqr).withColumn("__hi", F.col("q3") + F.lit(whisker) * iqr)
-    w = join_null_safe(staged, q.select(*keys, "__lo", "__hi"), keys)
-    whiskers = w.groupBy(*keys).agg(
-        F.min(F.when(F.col("valor") >= F.col("__lo"), F.col("valor"))).alias("bigote_inf"),
-        F.max(F.when(F.col("valor") <= F.col("__hi"), F.col("valor"))).alias("bigote_sup"))
-    out = join_null_safe(q, whiskers, keys, "left")
-    return out.select("columna", "etapa", F.col("n").cast("long").alias("n"), "q1", "mediana", "q3",
-                      "bigote_inf", "bigote_sup")
+    q = quantiles_wide(staged, keys, "valor", "cnt", {"q1": 0.25, "mediana": 0.5, "q3": 0.75}, "linear").collect()
+    figures = {(r["columna"], r["etapa"]): r.asDict() for r in q}
+    lo_pairs, hi_pairs = [], []
+    for (col, stage), r in figures.items():
+        iqr = None if r["q1"] is None else r["q3"] - r["q1"]
+        lo_pairs += [F.lit(f"{col}\u0000{stage}"), F.lit(None if iqr is None else r["q1"] - whisker * iqr).cast("double")]
+        hi_pairs += [F.lit(f"{col}\u0000{stage}"), F.lit(None if iqr is None else r["q3"] + whisker * iqr).cast("double")]
+    tag = F.concat_ws("\u0000", "columna", "etapa")
+    lo = F.create_map(*lo_pairs)[tag] if lo_pairs else F.lit(None).cast("double")
+    hi = F.create_map(*hi_pairs)[tag] if hi_pairs else F.lit(None).cast("double")
+    whiskers = staged.groupBy(*keys).agg(
+        F.min(F.when(F.col("valor") >= lo, F.col("valor"))).alias("bigote_inf"),
+        F.max(F.when(F.col("valor") <= hi, F.col("valor"))).alias("bigote_sup"))
+    rows = [(col, stage, int(r["n"]), r["q1"], r["mediana"], r["q3"]) for (col, stage), r in figures.items()]
+    spark = df.sparkSession
+    quart = spark.createDataFrame(rows, "columna string, etapa string, n long, q1 double, mediana double, q3 double")
+    out = join_null_safe(quart, whiskers, keys, "left")
+    return out.select("columna", "etapa", "n", "q1", "mediana", "q3", "bigote_inf", "bigote_sup")
 
 
 @F.pandas_udf(T.DoubleType())
