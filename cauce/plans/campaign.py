@@ -3,7 +3,7 @@
 Each job takes the folder holding ``campaign_calls.parquet`` (or a DataFrame) and returns a
 DataFrame. ``clean_campaign`` is the cleaning pipeline every model job starts from;
 ``prepare_campaign_job`` runs it from the semicolon CSV the calls arrive as and writes the result.
-Reference SQL (DuckDB dialect, over a view named ``campaign_calls``) sits beside the jobs whose
+SQL stating the expected result (DuckDB dialect, over a view named ``campaign_calls``) sits beside the jobs whose
 output it states exactly.
 """
 

@@ -270,3 +270,61 @@ def normalize_transaction_feed_job(spark: SparkSession, feed_path: str, out_dir:
     write_parquet(companies_of(f).where(F.col("id_empresa").isNotNull()).distinct(), f"{out_dir}/companies")
     write_parquet(persons_of(f).where(F.col("id_persona").isNotNull()).distinct(), f"{out_dir}/persons")
     return spark.read.parquet(f"{out_dir}/transactions")
+
+
+# --- data-quality and summary reports ---------------------------------------------------------------
+
+def company_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Companies whose id appears in the feed under more than one exact name spelling (case,
+    blanks, suffixes), with the spellings and the records carrying each company id.
+
+    Names are first reduced to distinct (id, name) pairs with record counts (a partial aggregate,
+    so the hot company costs no more); the per-company list then holds only its spellings.
+    """
+    pairs = (companies_of(feed(spark, root)).where(F.col("id_empresa").isNotNull())
+             .groupBy("id_empresa", "nombre_empresa").agg(F.count(F.lit(1)).alias("n")))
+    per_company = pairs.groupBy("id_empresa").agg(
+        F.count("nombre_empresa").alias("n_variantes"),
+        F.array_sort(F.collect_list("nombre_empresa")).alias("variantes"),
+        F.sum("n").alias("n_registros"))
+    return per_company.where(F.col("n_variantes") > 1)
+
+
+COMPANY_NAME_VARIANTS_SQL = """
+SELECT id_empresa, count(nombre_empresa) AS n_variantes, list_sort(list(nombre_empresa) FILTER (WHERE nombre_empresa IS NOT NULL)) AS variantes,
+       sum(n) AS n_registros
+FROM (SELECT empresa.id_empresa AS id_empresa, empresa.nombre_empresa AS nombre_empresa, count(*) AS n
+      FROM txn_feed WHERE empresa.id_empresa IS NOT NULL GROUP BY 1, 2)
+GROUP BY id_empresa HAVING count(nombre_empresa) > 1
+"""
+
+
+def risk_score_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Clients (exact id text) scored more than once with different values: the number of distinct
+    score rows and of rows, and whether any version would fail validation."""
+    r = risk(spark, root).where(F.col("id_cliente").isNotNull())
+    versions = r.groupBy("id_cliente", *RISK_COLS).agg(F.count(F.lit(1)).alias("n"),
+                                                        F.min(risk_rule()).alias("ok"))
+    out = versions.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("n_versiones"), F.sum("n").alias("n_filas"),
+                                             (~F.min("ok")).alias("alguna_invalida"))
+    return out.where(F.col("n_versiones") > 1)
+
+
+RISK_SCORE_CONFLICTS_SQL = """
+SELECT id_cliente, count(*) AS n_versiones, sum(n) AS n_filas, NOT bool_and(ok) AS alguna_invalida
+FROM (SELECT id_cliente, riesgo_central_1, riesgo_central_2, riesgo_central_3, count(*) AS n,
+             bool_and(coalesce(riesgo_central_1 BETWEEN 0 AND 1 AND riesgo_central_2 BETWEEN 0 AND 1
+                               AND riesgo_central_3 BETWEEN 0 AND 1, false)) AS ok
+      FROM risk_scores WHERE id_cliente IS NOT NULL GROUP BY 1, 2, 3, 4)
+GROUP BY id_cliente HAVING count(*) > 1
+"""
+
+
+def credit_risk_segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per credit-risk report: rows, distinct persons, amount total, mean weighted risk and the
+    rows whose weighted risk exceeds 1 (possible because the divisor is 7, not 8)."""
+    rows = report_rows(feed(spark, root), risk(spark, root))
+    return rows.groupBy("report").agg(
+        F.count(F.lit(1)).alias("filas"), F.countDistinct("id_persona").alias("personas"),
+        F.sum("monto").alias("monto_total"), F.avg("riesgo_ponderado").alias("riesgo_medio"),
+        F.count_if(F.col("riesgo_ponderado") > 1).alias("riesgo_sobre_1"))

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run by DuckDB over the same Parquet tables."""
+"""Comparison of Spark results with SQL statements of the expected result, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -25,6 +25,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (list, tuple, dict)):
         try:
             return _norm(v.item())

@@ -1,4 +1,4 @@
-"""Jobs over the sf0.01 tables: reference SQL run by DuckDB, quality rules, and physical plans."""
+"""Jobs over the sf0.01 tables: expected results stated in SQL and run by DuckDB, quality rules, and physical plans."""
 
 import math
 
@@ -16,7 +16,7 @@ WITH_SQL = [(m, name[: -len("_SQL")].lower()) for m in MODULES for name in dir(m
 
 
 @pytest.mark.parametrize("module,name", WITH_SQL, ids=[n for _, n in WITH_SQL])
-def test_matches_reference_sql(spark, sf, module, name):
+def test_matches_expected_sql(spark, sf, module, name):
     df = getattr(module, name)(spark, sf)
     assert_same_rows(df, duckdb_frame(getattr(module, f"{name.upper()}_SQL"), sf))
 
@@ -61,7 +61,7 @@ def test_approx_company_figures_within_bounds(spark, sf):
         assert first <= hi and last >= lo
 
 
-def test_train_test_split_contract(spark, sf):
+def test_train_test_split_is_keyed_and_seeded(spark, sf):
     split = campaign.campaign_train_test_split(spark, sf)
     again = campaign.campaign_train_test_split(spark, sf)
     assert rows_of(split) == rows_of(again)
