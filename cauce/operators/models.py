@@ -224,6 +224,28 @@ def linear_prediction_of(model, features: list[str]) -> Column:
     return expr
 
 
+def tune_ridge(train: DataFrame, label: str, features: list[str], grid: list[float], key: str,
+               validation_share: float = 0.2, seed: int = 13):
+    """Choose the ridge penalty from ``grid`` by validation RMSE, then refit on all of ``train``.
+
+    The validation rows are a seeded hash of ``key``, so the choice does not depend on
+    partitioning. Returns (penalty, its validation RMSE, the refitted model).
+    """
+    from cauce.operators.evaluation import regression_metrics
+    from cauce.operators.features import split_fraction_of
+
+    frac = split_fraction_of(key, seed)
+    fit_part, valid = train.where(frac >= F.lit(validation_share)), train.where(frac < F.lit(validation_share))
+    best = None
+    for reg in grid:
+        m = fit_linear(fit_part, label, features, reg_param=reg)
+        scored = valid.withColumn("__pred", linear_prediction_of(m, features))
+        rmse = regression_metrics(scored, label, "__pred").first()["rmse"]
+        if best is None or rmse < best[1]:
+            best = (reg, rmse)
+    return best[0], best[1], fit_linear(train, label, features, reg_param=best[0])
+
+
 # --- clustering -------------------------------------------------------------------------------------
 
 def nearest_centre_of(features: list[str], centres: list[list[float]]) -> Column:

@@ -172,3 +172,34 @@ def membership(sources: dict[str, DataFrame], key: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy(key).agg(*[F.bool_or(n).alias(n) for n in names])
+
+
+def group_summary(df: DataFrame, keys: list[str], measures: dict[str, Column]) -> DataFrame:
+    """One row per key with named aggregate columns, in one grouped aggregate."""
+    return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])
+
+
+def group_having(df: DataFrame, keys: list[str], measures: dict[str, Column], predicates: list[Column]) -> DataFrame:
+    """:func:`group_summary` keeping the groups that meet every predicate.
+
+    Predicates on grouping keys are moved below the aggregate by the optimizer, so they reach the
+    scan; predicates on aggregates filter the grouped rows.
+    """
+    return filter_all(group_summary(df, keys, measures), predicates)
+
+
+def first_rows(df: DataFrame, n: int, order: list[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows, after an ordering when given (a bounded top-n per task)."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def top_groups(df: DataFrame, keys: list[str], measure: str, k: int, exclude: dict[str, list] | None = None,
+               name: str | None = None) -> DataFrame:
+    """The ``k`` groups with the largest total of ``measure`` (NULL values count as 0), ties broken
+    by the keys ascending, leaving out rows whose key is one of the ``exclude`` placeholders."""
+    rows = df
+    for col, values in (exclude or {}).items():
+        rows = rows.where(~F.col(col).isin(*values))
+    total = F.coalesce(F.sum(measure), F.lit(0)).cast("long").alias(name or measure)
+    sums = rows.groupBy(*keys).agg(total)
+    return sums.orderBy(F.col(name or measure).desc(), *[F.col(k_) for k_ in keys]).limit(k)

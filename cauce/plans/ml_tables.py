@@ -90,20 +90,12 @@ def housing_tune_regression(spark: SparkSession, root: str, grid: tuple[float, .
     rows = housing_rows(spark, root)
     outer = split_fraction_of("listing_id", HOUSING_SEED)
     train, test = rows.where(outer < F.lit(train_share)), rows.where(outer >= F.lit(train_share))
-    inner = split_fraction_of("listing_id", VALIDATION_SEED)
-    fit_part, valid = train.where(inner >= F.lit(validation_share)), train.where(inner < F.lit(validation_share))
-    best = None
-    for reg in grid:
-        m = models.fit_linear(fit_part, HOUSING_LABEL, HOUSING_FEATURES, reg_param=reg)
-        scored = valid.withColumn("__pred", models.linear_prediction_of(m, HOUSING_FEATURES))
-        rmse = evaluation.regression_metrics(scored, HOUSING_LABEL, "__pred").first()["rmse"]
-        if best is None or rmse < best[1]:
-            best = (reg, rmse)
-    final = models.fit_linear(train, HOUSING_LABEL, HOUSING_FEATURES, reg_param=best[0])
+    reg, rmse_valid, final = models.tune_ridge(train, HOUSING_LABEL, HOUSING_FEATURES, list(grid), "listing_id",
+                                               validation_share, VALIDATION_SEED)
     scored = test.withColumn("__pred", models.linear_prediction_of(final, HOUSING_FEATURES))
     m = scored.agg(F.sqrt(F.avg((F.col(HOUSING_LABEL) - F.col("__pred")) ** 2)).alias("rmse"),
                    F.count(F.lit(1)).alias("n")).first()
-    return spark.createDataFrame([(float(best[0]), float(best[1]), m["rmse"], int(m["n"]))],
+    return spark.createDataFrame([(float(reg), float(rmse_valid), m["rmse"], int(m["n"]))],
                                  "reg_param double, rmse_validacion double, rmse_test double, n_test long")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.functions import columns as fc
-from cauce.operators.relational import latest_per_key
+from cauce.operators.relational import latest_per_key, top_groups
 from cauce.sources.files import read_csv_typed, read_table, write_partitioned
 from cauce.sources.schemas import OUTBREAK_CASES, PATIENT_INFO
 
@@ -29,9 +29,7 @@ def top_cities(df: DataFrame, k: int = 3) -> DataFrame:
     Ties go to province, then city. Sums are a grouped aggregate; only the top ``k`` reach the
     ordered limit, which keeps ``k`` rows per task.
     """
-    real = df.where(~F.col("city").isin(*CITY_PLACEHOLDERS))
-    sums = real.groupBy("province", "city").agg(F.coalesce(F.sum("confirmed"), F.lit(0)).cast("long").alias("confirmed"))
-    return sums.orderBy(F.col("confirmed").desc(), "province", "city").limit(k)
+    return top_groups(df, ["province", "city"], "confirmed", k, exclude={"city": CITY_PLACEHOLDERS})
 
 
 def top_outbreak_cities(spark: SparkSession, root: str) -> DataFrame:

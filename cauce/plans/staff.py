@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from cauce.functions import columns as fc
 from cauce.functions.udf import apply_udf
-from cauce.operators.relational import bucket_counts, membership
+from cauce.operators.relational import bucket_counts, group_summary, membership
 from cauce.session import fresh_folder, path_exists, stable_folder
 from cauce.sources.files import read_csv_typed, read_table, write_csv
 from cauce.sources.schemas import STAFF_ROSTER
@@ -46,12 +46,12 @@ def payroll_aggregate(people: DataFrame, min_age: int = PAYROLL_MIN_AGE) -> Data
     The age filter is on the grouping key, so it runs before the aggregate and reaches the scan.
     Hire dates are parsed first, so the minimum is over dates and stays a hash aggregate.
     """
-    return (people.where(F.col("edad") > F.lit(min_age))
-            .groupBy("edad")
-            .agg(F.count("edad").alias("cantidad"),
-                 F.min(fc.iso_date_of("fecha_ingreso")).alias("earliest_hire_date"),
-                 F.sum("salario").alias("suma_salarios"),
-                 F.max("salario").alias("salario_mayor")))
+    return group_summary(people.where(F.col("edad") > F.lit(min_age)), ["edad"], {
+        "cantidad": F.count("edad"),
+        "earliest_hire_date": F.min(fc.iso_date_of("fecha_ingreso")),
+        "suma_salarios": F.sum("salario"),
+        "salario_mayor": F.max("salario"),
+    })
 
 
 def payroll_having(agg: DataFrame, min_total: float = PAYROLL_MIN_TOTAL, min_top: float = PAYROLL_MIN_TOP) -> DataFrame:

@@ -121,3 +121,15 @@ def test_filters(spark):
     assert [r["n"] for r in relational.filter_date(df, "d", ">", "2023-01-01").collect()] == [1]
     assert [r["n"] for r in relational.filter_between(df, {"n": (-3, 1)}).collect()] == [1, -3]
     assert [r["n"] for r in relational.filter_present(df, "n", present=False).collect()] == [None]
+
+
+def test_group_having_and_top_groups(spark):
+    rows = [("a", "x", 5), ("a", "x", None), ("a", "-", 100), ("b", "x", 5), ("b", "y", None), ("c", "z", 3)]
+    df = spark.createDataFrame(rows, "prov string, city string, n int")
+    top = relational.top_groups(df, ["prov", "city"], "n", 3, exclude={"city": ["-"]}).collect()
+    assert [(r["prov"], r["city"], r["n"]) for r in top] == [("a", "x", 5), ("b", "x", 5), ("c", "z", 3)]
+    kept = relational.group_having(df, ["prov"], {"total": F.sum("n"), "rows": F.count(F.lit(1))},
+                                   [F.col("total") > 5, F.col("prov") != "c"])
+    assert sorted((r["prov"], r["total"], r["rows"]) for r in kept.collect()) == [("a", 105, 3)]
+    first = relational.first_rows(df, 2, [F.col("n").desc_nulls_last(), F.col("city")]).collect()
+    assert [r["n"] for r in first] == [100, 5]
