@@ -355,13 +355,13 @@ def prepare_campaign(spark: SparkSession, root: str) -> DataFrame:
     return clean_campaign(calls(spark, root))
 
 
-def prepare_campaign_job(spark: SparkSession, calls_csv: str, out_path: str) -> DataFrame:
+def prepare_campaign_job(spark: SparkSession, calls_csv: str, out_path: str, mode: str = "errorifexists") -> DataFrame:
     """Read the calls as semicolon CSV with inferred types, clean them and write Parquet.
 
     Inferred types are cast to the table's declared ones before cleaning. Returns the written table.
     """
     raw = cast_to(read_csv_inferred(spark, calls_csv, sep=";"), CAMPAIGN_CALLS)
-    write_parquet(clean_campaign(raw), out_path)
+    write_parquet(clean_campaign(raw), out_path, mode)
     return spark.read.parquet(out_path)
 
 

@@ -126,16 +126,17 @@ def report_rows(feed: DataFrame, risk: DataFrame, company: str = REPORT_COMPANY,
 
 
 def credit_risk_reports_job(spark: SparkSession, feed_path: str, risk_path: str, out_dir: str,
-                            company: str = REPORT_COMPANY) -> DataFrame:
+                            company: str = REPORT_COMPANY, mode: str = "errorifexists") -> DataFrame:
     """Read the feed (JSON lines) and the scores (semicolon CSV), build the reports and write each
     as pipe-delimited UTF-8 CSV with header into its own folder ``{out_dir}/report=N``.
 
-    One write pass produces the three folders. Returns the written reports, read back.
+    One write pass produces the three folders; ``mode="overwrite"`` replaces an earlier run's.
+    Returns the written reports, read back.
     """
     feed = read_json_nested(spark, feed_path, TXN_FEED)
     risk = read_csv_typed(spark, risk_path, RISK_SCORES, sep=";", multiline=False)
     rows = report_rows(feed, risk, company)
-    write_csv(rows, out_dir, sep="|", partition_by=["report"])
+    write_csv(rows, out_dir, sep="|", partition_by=["report"], mode=mode)
     return read_reports(spark, out_dir)
 
 
@@ -261,14 +262,15 @@ FROM txn_feed
 """
 
 
-def normalize_transaction_feed_job(spark: SparkSession, feed_path: str, out_dir: str) -> DataFrame:
+def normalize_transaction_feed_job(spark: SparkSession, feed_path: str, out_dir: str,
+                                   mode: str = "errorifexists") -> DataFrame:
     """Read the JSON feed and write three Parquet tables under ``out_dir``: ``transactions`` (one row
     per record, with the parsed day), ``companies`` and ``persons`` (distinct rows with an id).
     Returns the written transaction table."""
     f = read_json_nested(spark, feed_path, TXN_FEED)
-    write_parquet(normalized_transactions(f), f"{out_dir}/transactions")
-    write_parquet(companies_of(f).where(F.col("id_empresa").isNotNull()).distinct(), f"{out_dir}/companies")
-    write_parquet(persons_of(f).where(F.col("id_persona").isNotNull()).distinct(), f"{out_dir}/persons")
+    write_parquet(normalized_transactions(f), f"{out_dir}/transactions", mode)
+    write_parquet(companies_of(f).where(F.col("id_empresa").isNotNull()).distinct(), f"{out_dir}/companies", mode)
+    write_parquet(persons_of(f).where(F.col("id_persona").isNotNull()).distinct(), f"{out_dir}/persons", mode)
     return spark.read.parquet(f"{out_dir}/transactions")
 
 

@@ -124,17 +124,18 @@ FROM ({LATEST_PATIENT_RECORDS_SQL}) WHERE infected_by IS NOT NULL AND sex = 'fem
 """
 
 
-def patient_export_job(spark: SparkSession, patients_csv: str, out_dir: str, partitions: int = 2) -> tuple[DataFrame, int]:
+def patient_export_job(spark: SparkSession, patients_csv: str, out_dir: str, partitions: int = 2,
+                       mode: str = "errorifexists") -> tuple[DataFrame, int]:
     """Read patients (CSV with header), deduplicate, keep those with a known infector and count
     them, keep female patients, drop the two date columns and write Parquet by province with
-    ``partitions`` writing tasks, overwriting.
+    ``partitions`` writing tasks (``mode="overwrite"`` replaces an earlier export).
 
     Returns the written table (read back) and the count of patients with a known infector.
     """
     src = read_csv_typed(spark, patients_csv, PATIENT_INFO, sep=",")
     known, out = export_rows(src)
     n_known = known.count()
-    write_partitioned(out, out_dir, "province", partitions)
+    write_partitioned(out, out_dir, "province", partitions, mode)
     back = spark.read.parquet(out_dir)
     return back.select(*out.columns), n_known
 

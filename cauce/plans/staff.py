@@ -8,6 +8,7 @@ folder of Parquet copies read ``staff_roster.parquet`` and ``txn_flat.parquet``
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from cauce.functions import columns as fc
 from cauce.functions.udf import apply_udf
 from cauce.operators.relational import bucket_counts, group_summary, membership
-from cauce.session import fresh_folder, path_exists, stable_folder
+from cauce.session import create_marker, fresh_folder, read_marker, stable_folder
 from cauce.sources.files import read_csv_typed, read_table, write_csv
 from cauce.sources.schemas import STAFF_ROSTER
 
@@ -79,11 +80,12 @@ HAVING sum(salario) > 20000 AND max(salario) > 1000
 """
 
 
-def payroll_by_age_job(spark: SparkSession, roster_csv: str, out_path: str) -> DataFrame:
+def payroll_by_age_job(spark: SparkSession, roster_csv: str, out_path: str, mode: str = "errorifexists") -> DataFrame:
     """Read the roster (pipe CSV, declared schema), summarise payroll per age and write it as pipe
-    CSV with header, overwriting. Returns the written result, read back."""
+    CSV with header (``mode="overwrite"`` replaces an earlier result). Returns the written result,
+    read back."""
     people = read_csv_typed(spark, roster_csv, STAFF_ROSTER, sep="|")
-    write_csv(payroll_rows(people), out_path, sep="|")
+    write_csv(payroll_rows(people), out_path, sep="|", mode=mode)
     return read_csv_typed(spark, out_path, PAYROLL_SCHEMA, sep="|")
 
 
@@ -95,19 +97,25 @@ PAYROLL_SCHEMA = T.StructType([
 
 
 def payroll_by_age_restartable_job(spark: SparkSession, roster_csv: str, out_path: str,
-                                   checkpoint: str | None = None) -> DataFrame:
+                                   checkpoint: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """As :func:`payroll_by_age_job`, with the per-age aggregate saved as Parquet midway.
 
-    The checkpoint folder is fixed by the input path (unless given), and a complete one (with its
-    ``_SUCCESS`` marker) is reused: a rerun after a stop resumes from the saved aggregate instead of
-    reading the roster again. Returns the written result, read back.
+    The checkpoint folder is fixed by the input path (unless given). Each attempt writes the
+    aggregate to a new folder inside it and then records that folder in ``_COMPLETE``, created
+    once; a rerun that finds the record resumes from the saved aggregate instead of reading the
+    roster again. An attempt stopped before the record leaves a folder nobody reads. Returns the
+    written result, read back.
     """
-    folder = checkpoint or stable_folder(spark, "payroll-by-age", roster_csv, PAYROLL_MIN_AGE)
-    if not path_exists(spark, f"{folder}/_SUCCESS"):
+    root = checkpoint or stable_folder(spark, "payroll-by-age", roster_csv, PAYROLL_MIN_AGE)
+    done = read_marker(spark, f"{root}/_COMPLETE")
+    if done is None:
+        attempt = f"{root}/attempt-{uuid.uuid4().hex}"
         people = read_csv_typed(spark, roster_csv, STAFF_ROSTER, sep="|")
-        payroll_aggregate(people).write.mode("overwrite").parquet(folder)
-    saved = spark.read.parquet(folder)
-    write_csv(payroll_having(saved), out_path, sep="|")
+        payroll_aggregate(people).write.parquet(attempt)
+        create_marker(spark, f"{root}/_COMPLETE", attempt)
+        done = read_marker(spark, f"{root}/_COMPLETE")
+    saved = spark.read.parquet(done.strip())
+    write_csv(payroll_having(saved), out_path, sep="|", mode=mode)
     return read_csv_typed(spark, out_path, PAYROLL_SCHEMA, sep="|")
 
 

@@ -82,14 +82,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (for example a commit marker) through the Hadoop file system."""
+def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
+    """Create a small marker file once (for example a commit record) through the Hadoop file
+    system. Returns False, and changes nothing, when the file already exists."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    out = p.getFileSystem(conf).create(p, True)
+    fs = p.getFileSystem(conf)
+    if fs.exists(p):
+        return False
+    try:
+        out = fs.create(p, False)
+    except Exception as exc:  # another writer created it first
+        if "AlreadyExists" in type(exc).__name__ or "already exists" in str(exc):
+            return False
+        raise
     out.write(bytearray(text.encode()))
     out.close()
+    return True
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty if it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -93,18 +93,20 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet, replacing what ``path`` held."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet. An existing ``path`` is an error unless ``mode`` says otherwise
+    (``"overwrite"`` replaces it), so a job never removes output it did not make."""
     df.write.mode(mode).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = "|", encoding: str = "UTF-8",
-              mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+              mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write ``df`` as CSV with a header, in a form :func:`read_csv_typed` reads back exactly.
 
     UTF-8 is the default because ISO-8859-1 turns characters outside Latin-1 (such as ``€``) into
     ``?``; pass ``encoding="ISO-8859-1"`` only for consumers that need it. With ``partition_by``,
-    each value gets its own folder ``col=value`` holding only its rows.
+    each value gets its own folder ``col=value`` holding only its rows. An existing ``path`` is an
+    error unless ``mode="overwrite"`` is passed by a caller who owns it.
     """
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     (
@@ -120,13 +122,13 @@ def write_csv(df: DataFrame, path: str, sep: str = "|", encoding: str = "UTF-8",
     )
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as line-delimited JSON (NULL fields are left out of each line)."""
     df.write.mode(mode).json(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str] | str, n: int | None = 2,
-                      mode: str = "overwrite") -> None:
+                      mode: str = "errorifexists") -> None:
     """Write Parquet with one folder per value of ``by``.
 
     ``n`` fixes the number of tasks writing (each may write one file per key value); ``None`` keeps

@@ -3,10 +3,10 @@
 The feed is a folder of line-delimited JSON files read with the declared nested schema. Every job
 keeps its progress in a checkpoint folder, so a stopped job restarted with the same folders resumes
 where it stopped: the file source replays an unfinished micro-batch with the same files, and every
-sink below is idempotent for a replayed batch.
+sink below is idempotent for a replayed batch. No sink removes or replaces files it wrote before.
 
 * :func:`valid_transactions_stream` splits records into an append-only valid table and a
-  quarantine with the first failing rule.
+  quarantine with the first failing rule, both exactly-once file sinks.
 * :func:`company_daily_totals_stream` adds each batch's totals per company and day into a versioned
   Parquet table by key, so records count however late they arrive.
 * :func:`credit_risk_reports_stream` maintains the three credit-risk reports incrementally with
@@ -15,12 +15,14 @@ sink below is idempotent for a replayed batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cauce.functions.columns import iso_date_of
 from cauce.plans import credit_risk as cr
-from cauce.session import path_exists, read_marker, write_marker
+from cauce.session import create_marker, list_names, read_marker
 from cauce.sources.schemas import TXN_FEED
 
 MONEY_RANGE = cr.MONEY_RANGE
@@ -64,28 +66,25 @@ def valid_transactions_stream(spark: SparkSession, feed_dir: str, valid_dir: str
                               timeout_s: float | None = None) -> None:
     """Process every feed file available now, then stop.
 
-    Each micro-batch is written once per sink, into a folder named after the batch id and
-    overwritten if the batch is replayed after a failure; the folders together form the tables.
+    Valid records go to an append-only Parquet table and rejected ones, with their first failing
+    rule, to a quarantine table. Each is a file sink with its own progress folder under
+    ``checkpoint``: the sink's log commits each micro-batch's files once, so a restart neither loses
+    nor repeats records, and nothing already written is ever removed.
     """
     records = flattened(read_feed_stream(spark, feed_dir, files_per_batch)).withColumn("regla", failing_rule_of())
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()
-        try:
-            kept.where(F.col("regla").isNull()).select(*VALID_COLUMNS).write.mode("overwrite").parquet(
-                f"{valid_dir}/batch={batch_id}")
-            kept.where(F.col("regla").isNotNull()).write.mode("overwrite").parquet(
-                f"{quarantine_dir}/batch={batch_id}")
-        finally:
-            kept.unpersist()
-
-    query = (records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query, timeout_s)
-
-
-def read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """A table written one folder per micro-batch, without the batch column."""
+    sinks = [
+        (records.where(F.col("regla").isNull()).select(*VALID_COLUMNS), valid_dir, f"{checkpoint}/valid"),
+        (records.where(F.col("regla").isNotNull()), quarantine_dir, f"{checkpoint}/quarantine"),
+    ]
+    queries = [frame.writeStream.format("parquet").outputMode("append").option("path", path)
+               .option("checkpointLocation", ck).trigger(availableNow=True).start()
+               for frame, path, ck in sinks]
+    for query in queries:
+        _run(query, timeout_s)
+
+
+def read_sink(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """The rows a file sink has committed (its log lists the files)."""
     return spark.read.parquet(folder).select(*columns)
 
 
@@ -114,9 +113,13 @@ def company_daily_totals_stream(spark: SparkSession, feed_dir: str, table_dir: s
     _run(query, timeout_s)
 
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    text = read_marker(spark, f"{table_dir}/_versions")
-    return [int(v) for v in text.split()] if text else []
+def _committed(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """(version, data folder) of every committed version, oldest first."""
+    out = []
+    for name in list_names(spark, f"{table_dir}/_commits"):
+        if name.isdigit():
+            out.append((int(name), read_marker(spark, f"{table_dir}/_commits/{name}").strip()))
+    return sorted(out)
 
 
 def merge_by_key(spark: SparkSession, changed: DataFrame, table_dir: str, keys: list[str], version: int,
@@ -127,13 +130,16 @@ def merge_by_key(spark: SparkSession, changed: DataFrame, table_dir: str, keys:
     ``combine`` (column -> aggregate function, such as ``F.sum``) stored and changed rows of a key are
     combined into one, which turns per-batch totals into running totals.
 
-    Version ``v`` is written to ``{table_dir}/v={v}`` from the newest committed version below ``v``,
-    then recorded in ``_versions``; rebuilding a version is therefore idempotent.
+    Version ``v`` is built from the newest committed version below it, written to a new folder and
+    committed by creating ``_commits/v`` once. A version that is already committed (a micro-batch
+    replayed after a restart) is left as it is, so merging is idempotent and never removes files.
     """
-    committed = [v for v in _committed_versions(spark, table_dir) if v < version]
-    target = f"{table_dir}/v={version}"
-    if committed:
-        previous = spark.read.parquet(f"{table_dir}/v={committed[-1]}")
+    committed = _committed(spark, table_dir)
+    if any(v == version for v, _ in committed):
+        return
+    earlier = [path for v, path in committed if v < version]
+    if earlier:
+        previous = spark.read.parquet(earlier[-1])
         if combine:
             both = previous.unionByName(changed)
             merged = both.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in combine.items()])
@@ -142,16 +148,17 @@ def merge_by_key(spark: SparkSession, changed: DataFrame, table_dir: str, keys:
             merged = previous.join(changed.select(*keys), cond, "left_anti").unionByName(changed)
     else:
         merged = changed
-    merged.write.mode("overwrite").parquet(target)
-    write_marker(spark, f"{table_dir}/_versions", " ".join(str(v) for v in committed + [version]))
+    target = f"{table_dir}/v{version:020d}-{uuid.uuid4().hex}"
+    merged.write.parquet(target)
+    create_marker(spark, f"{table_dir}/_commits/{version:020d}", target)
 
 
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current contents of a table maintained by :func:`merge_by_key`."""
-    versions = _committed_versions(spark, table_dir)
-    if not versions or not path_exists(spark, f"{table_dir}/v={versions[-1]}"):
+    committed = _committed(spark, table_dir)
+    if not committed:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
+    return spark.read.parquet(committed[-1][1])
 
 
 # --- incremental credit-risk reports ---------------------------------------------------------------

@@ -57,10 +57,10 @@ def test_valid_and_quarantine_survive_restart(spark):
     streaming.valid_transactions_stream(spark, feed, f"{root}/valid", f"{root}/q", f"{root}/ck")
     write_files(feed, [(i, [r]) for i, r in enumerate(RECORDS) if i >= 4])
     streaming.valid_transactions_stream(spark, feed, f"{root}/valid", f"{root}/q", f"{root}/ck")
-    valid = streaming.read_batches(spark, f"{root}/valid", streaming.VALID_COLUMNS)
+    valid = streaming.read_sink(spark, f"{root}/valid", streaming.VALID_COLUMNS)
     assert sorted((r["id_persona"], r["monto"]) for r in valid.collect()) == [
         ("1", 800.0), ("1", 800.0), ("2", 900.0), ("2", 1200.0)]
-    rules = sorted(r["regla"] for r in spark.read.parquet(f"{root}/q").collect())
+    rules = sorted(r["regla"] for r in streaming.read_sink(spark, f"{root}/q", ["regla"]).collect())
     assert rules == ["fecha", "id_empresa", "id_persona", "monto"]
 
 
