@@ -305,35 +305,31 @@ def normality_test(df: DataFrame, cols: list[str], alpha: float = 0.05) -> DataF
 def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of each pair (col_a before col_b) over rows where both are non-null.
 
-    One aggregate computes every pair. r is NULL with fewer than two rows or when either column is
-    constant on them (``try_divide`` keeps ANSI mode from failing on a zero deviation).
+    Each row is expanded into one (pair, x, y) row per pair and grouped by pair: a handful of
+    stable moment aggregates, partial on the map side, so the shuffle carries one row per pair and
+    task whatever the row count. r is NULL with fewer than two rows or when either column is
+    constant on them; constancy is tested as minimum = maximum, since merged partial moments leave
+    rounding noise in a zero deviation (``try_divide`` keeps ANSI mode from failing).
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            x = F.col(f"`{a}`").cast("double")
-            y = F.col(f"`{b}`").cast("double")
-            both = x.isNotNull() & y.isNotNull()
-            xa, ya = F.when(both, x), F.when(both, y)
-            tag = f"{a}__{b}"
-            # A column is constant on the pair's rows exactly when its minimum equals its maximum;
-            # a zero deviation cannot be tested, since merged partial moments leave rounding noise.
-            varies = (F.min(xa) < F.max(xa)) & (F.min(ya) < F.max(ya))
-            aggs += [F.count_if(both).alias(f"{tag}__n"), F.covar_samp(xa, ya).alias(f"{tag}__cov"),
-                     F.stddev_samp(xa).alias(f"{tag}__sa"), F.stddev_samp(ya).alias(f"{tag}__sb"),
-                     varies.alias(f"{tag}__varies")]
-            pairs.append((a, b, tag))
-    wide = df.agg(*aggs)
-    structs = []
-    for a, b, tag in pairs:
-        sa, sb = F.col(f"`{tag}__sa`"), F.col(f"`{tag}__sb`")
-        raw = F.try_divide(F.col(f"`{tag}__cov`"), sa * sb)
-        # greatest/least skip NULLs, so clip only inside the branch where r is defined.
-        r = F.when(F.col(f"`{tag}__varies`") & raw.isNotNull(), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.col(f"`{tag}__n`").cast("long").alias("n"), r.alias("r")))
-    return wide.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    structs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                        F.col(f"`{a}`").cast("double").alias("x"), F.col(f"`{b}`").cast("double").alias("y"))
+               for a, b in pairs]
+    long = df.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    xa, ya = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    agg = long.groupBy("col_a", "col_b").agg(
+        F.count_if(both).cast("long").alias("n"), F.covar_samp(xa, ya).alias("__cov"),
+        F.stddev_samp(xa).alias("__sa"), F.stddev_samp(ya).alias("__sb"),
+        ((F.min(xa) < F.max(xa)) & (F.min(ya) < F.max(ya))).alias("__varies"))
+    raw = F.try_divide(F.col("__cov"), F.col("__sa") * F.col("__sb"))
+    # greatest/least skip NULLs, so clip only inside the branch where r is defined.
+    r = F.when(F.col("__varies") & raw.isNotNull(), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
+    scored = agg.select("col_a", "col_b", "n", r.alias("r"))
+    # Every pair gets a row, even for an empty table; the pair list is fixed by the column list.
+    every = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
+    out = every.join(scored, ["col_a", "col_b"], "left")
+    return out.select("col_a", "col_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "r")
 
 
 def rank_correlations(pairs: DataFrame, cols: list[str], k: int = 10) -> DataFrame:

@@ -131,3 +131,10 @@ def test_quantiles_approx_within_rank_error(spark):
         first = s.index(r["valor"]) + 1
         last = n - s[::-1].index(r["valor"])
         assert first <= hi and last >= lo
+
+
+def test_correlation_pairs_on_empty_table(spark):
+    df = spark.createDataFrame([], "a double, b double, c double")
+    rows = profiling.correlation_pairs(df, ["a", "b", "c"]).collect()
+    assert sorted((r["col_a"], r["col_b"], r["n"], r["r"]) for r in rows) == [
+        ("a", "b", 0, None), ("a", "c", 0, None), ("b", "c", 0, None)]
