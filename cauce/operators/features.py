@@ -99,6 +99,14 @@ def dummy_columns_drop_first(df: DataFrame, cols: list[str]) -> DataFrame:
     return dummy_columns(df, cols, vocab, drop_source=True, drop_first=True)
 
 
+def expand_vector(df: DataFrame, col: str, names: list[str]) -> DataFrame:
+    """Replace a vector column (dense or sparse) by one double column per slot, named ``names``."""
+    from pyspark.ml.functions import vector_to_array
+
+    arr = vector_to_array(F.col(col))
+    return df.withColumns({n: arr[i] for i, n in enumerate(names)}).drop(col)
+
+
 def assemble_features(df: DataFrame, cols: list[str], output: str = "features") -> DataFrame:
     """Concatenate numeric and vector columns, in order, into one vector column."""
     return VectorAssembler(inputCols=cols, outputCol=output, handleInvalid="error").transform(df)

@@ -307,3 +307,37 @@ def within_cluster_cost(df: DataFrame, features: list[str], centres: list[list[f
             d = t if d is None else d + t
         dists.append(d)
     return float(df.agg(F.sum(F.least(*dists))).first()[0] or 0.0)
+
+
+# --- reports built from the above --------------------------------------------------------------------
+
+def classification_report(df: DataFrame, label: str, numeric: list[str], categorical: list[str], key: str,
+                          train_share: float = 0.7, seed: int = 7) -> DataFrame:
+    """Drop rows missing the label or any feature, split by a seeded hash of ``key``, fit a default
+    logistic model on the training rows (categories encoded on them only) and count (actual,
+    predicted) pairs on the test rows, predicting 1 at probability >= 0.5."""
+    from cauce.operators.cleaning import drop_incomplete
+    from cauce.operators.evaluation import confusion_matrix
+    from cauce.operators.features import split_fraction_of
+
+    rows = drop_incomplete(df.select(key, label, *numeric, *categorical))
+    frac = split_fraction_of(key, seed)
+    train, test = rows.where(frac < F.lit(train_share)), rows.where(frac >= F.lit(train_share))
+    model = fit_logistic(train, label, numeric, categorical)
+    scored = model.transform(test).withColumn("__pred", (positive_probability() >= 0.5).cast("int"))
+    return confusion_matrix(scored, label, "__pred")
+
+
+def segment_customers(df: DataFrame, features: list[str], key: str, k: int = 5, train_share: float = 0.7,
+                      seed: int = 5) -> tuple[list[list[float]], DataFrame]:
+    """Cluster the training share of rows (a seeded hash of ``key``) into ``k`` groups on
+    ``features``, assign every row to its nearest centre, and count training and test rows per
+    cluster. Returns the centres (numbered in sorted order) and the counts."""
+    from cauce.operators.features import split_fraction_of
+
+    frac = split_fraction_of(key, seed)
+    marked = df.select(key, *features).withColumn("__train", frac < F.lit(train_share))
+    centres = fit_kmeans(marked.where("__train"), features, k)
+    counts = (marked.withColumn("cluster", nearest_centre_of(features, centres)).groupBy("cluster")
+              .agg(F.count_if(F.col("__train")).alias("n_train"), F.count_if(~F.col("__train")).alias("n_test")))
+    return centres, counts

@@ -166,6 +166,16 @@ def quantiles_approx(df: DataFrame, cols: list[str], probs: list[float], rel_err
     return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+def quantiles(df: DataFrame, cols: list[str], probs: list[float], rel_error: float = 0.01) -> DataFrame:
+    """Per column and probability, a quantile that is an actual data value: exact (the smallest
+    value with at least ceil(p·n) values at or below it) when ``rel_error`` is 0, otherwise from a
+    mergeable sketch whose rank error is within ``rel_error``·n."""
+    if rel_error == 0:
+        exact = exact_quantile_table(df, cols, probs, "lower")
+        return exact.select("columna", "p", F.col("q").alias("valor"))
+    return quantiles_approx(df, cols, probs, rel_error)
+
+
 def iqr_fences(counts: DataFrame, k: float = 3.0) -> dict[str, dict[str, float | None]]:
     """Per column of a value-count table: exact lower quartiles (the smallest v with at least
     ceil(p·n) values <= v), and the fences q1 − k·IQR and q3 + k·IQR.

@@ -76,6 +76,14 @@ def text_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
             if isinstance(f.dataType, T.StringType) and f.name not in exclude]
 
 
+def select_by_type(df: DataFrame, kind: str) -> DataFrame:
+    """All numeric (``kind="numeric"``, every numeric type) or all text (``"text"``) columns."""
+    cols = numeric_columns(df) if kind == "numeric" else text_columns(df) if kind == "text" else None
+    if cols is None:
+        raise ValueError(f"unknown column kind {kind!r}")
+    return df.select(*[F.col(f"`{c}`") for c in cols])
+
+
 def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                cols: list[str] | None = None) -> DataFrame:
     """Inner equi-join on differently named keys; duplicates multiply and NULL keys never match."""

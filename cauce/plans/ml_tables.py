@@ -36,14 +36,9 @@ FROM passengers WHERE sex IS NOT NULL GROUP BY 1, 2
 def passenger_survival_report(spark: SparkSession, root: str, train_share: float = 0.7) -> DataFrame:
     """Drop incomplete rows, split 70/30 by passenger id, fit a default logistic model on the
     training rows (categories encoded on them only) and count (actual, predicted) test pairs."""
-    cols = ["passenger_id", "survived", *PASSENGER_NUMERIC, *PASSENGER_CATEGORICAL]
-    p = drop_incomplete(read_table(spark, root, "passengers").select(*cols))
-    frac = split_fraction_of("passenger_id", PASSENGER_SEED)
-    train, test = p.where(frac < F.lit(train_share)), p.where(frac >= F.lit(train_share))
-    model = models.fit_logistic(train, "survived", PASSENGER_NUMERIC, PASSENGER_CATEGORICAL)
-    scored = model.transform(test).withColumn(
-        "__pred", (vector_to_array("probability")[1] >= 0.5).cast("int"))
-    return evaluation.confusion_matrix(scored, "survived", "__pred")
+    p = read_table(spark, root, "passengers")
+    return models.classification_report(p, "survived", PASSENGER_NUMERIC, PASSENGER_CATEGORICAL, "passenger_id",
+                                        train_share, PASSENGER_SEED)
 
 
 # --- housing ---------------------------------------------------------------------------------------
@@ -108,15 +103,9 @@ SHOPPER_SEED = 5
 def segment_shoppers(spark: SparkSession, root: str, k: int = 5, train_share: float = 0.7) -> DataFrame:
     """Cluster 70% of shoppers on income and spending score (unscaled), assign the other 30% to the
     nearest centre, and count each cluster. Clusters are numbered by centre income, then score."""
-    s = read_table(spark, root, "mall_shoppers").select("customer_id", *SHOPPER_FEATURES)
-    frac = split_fraction_of("customer_id", SHOPPER_SEED)
-    s = s.withColumn("__set", F.when(frac < F.lit(train_share), F.lit("train")).otherwise(F.lit("test")))
-    train = s.where(F.col("__set") == "train")
-    centres = models.fit_kmeans(train, SHOPPER_FEATURES, k)
-    counts = (s.withColumn("cluster", models.nearest_centre_of(SHOPPER_FEATURES, centres))
-              .groupBy("cluster").agg(F.count_if(F.col("__set") == "train").alias("n_train"),
-                                      F.count_if(F.col("__set") == "test").alias("n_test")).collect())
-    got = {r["cluster"]: (r["n_train"], r["n_test"]) for r in counts}
+    shoppers = read_table(spark, root, "mall_shoppers")
+    centres, counts = models.segment_customers(shoppers, SHOPPER_FEATURES, "customer_id", k, train_share, SHOPPER_SEED)
+    got = {r["cluster"]: (r["n_train"], r["n_test"]) for r in counts.collect()}
     rows = [(i, float(c[0]), float(c[1]), int(got.get(i, (0, 0))[0]), int(got.get(i, (0, 0))[1]))
             for i, c in enumerate(centres)]
     return spark.createDataFrame(

@@ -131,3 +131,17 @@ def test_sql_query_registers_views(spark):
     out = files.sql_query(spark, "SELECT avg(edad) AS m, sum(edad) AS s FROM people WHERE edad >= 22", people=people)
     r = out.first()
     assert r["s"] == 77 and r["m"] == pytest.approx(25.6667, abs=1e-4)
+
+
+def test_expand_vector_and_select_by_type(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from cauce.operators.relational import select_by_type
+
+    df = spark.createDataFrame([(1, Vectors.sparse(3, [1], [2.0])), (2, Vectors.dense([1.0, 0.0, 3.0]))],
+                               ["id", "v"])
+    out = {r["id"]: (r["a"], r["b"], r["c"]) for r in features.expand_vector(df, "v", ["a", "b", "c"]).collect()}
+    assert out == {1: (0.0, 2.0, 0.0), 2: (1.0, 0.0, 3.0)}
+    mixed = spark.createDataFrame([(1, 2.0, "x", 3)], "a int, b double, c string, d long")
+    assert select_by_type(mixed, "numeric").columns == ["a", "b", "d"]
+    assert select_by_type(mixed, "text").columns == ["c"]

@@ -138,3 +138,11 @@ def test_correlation_pairs_on_empty_table(spark):
     rows = profiling.correlation_pairs(df, ["a", "b", "c"]).collect()
     assert sorted((r["col_a"], r["col_b"], r["n"], r["r"]) for r in rows) == [
         ("a", "b", 0, None), ("a", "c", 0, None), ("b", "c", 0, None)]
+
+
+def test_quantiles_exact_or_sketch(spark):
+    df = spark.createDataFrame([(float(v),) for v in [5, 1, 3, 2, 4]], "x double")
+    exact = {r["p"]: r["valor"] for r in profiling.quantiles(df, ["x"], [0.25, 0.5, 0.75], rel_error=0).collect()}
+    assert exact == {0.25: 2.0, 0.5: 3.0, 0.75: 4.0}
+    sketch = profiling.quantiles(df, ["x"], [0.5], rel_error=0.01).first()
+    assert sketch["valor"] == 3.0
