@@ -139,3 +139,21 @@ def housing_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 HOUSING_CSV_ROUNDTRIP_SQL = "SELECT * FROM housing_listings"
+
+
+SHOPPER_MEASURES = ["age", "annual_income", "spending_score"]
+
+
+def shopper_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum, interpolated quartiles and maximum of the shopper
+    measures (age, income, spending score), read before choosing the clustering features."""
+    from cauce.operators.profiling import describe_numeric
+
+    return describe_numeric(read_table(spark, root, "mall_shoppers"), SHOPPER_MEASURES)
+
+
+SHOPPER_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS columna, count({c}) AS n, avg({c}) AS media, stddev_samp({c}) AS desv, "
+    f"CAST(min({c}) AS DOUBLE) AS minimo, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS mediana, "
+    f"quantile_cont({c}, 0.75) AS q3, CAST(max({c}) AS DOUBLE) AS maximo FROM mall_shoppers"
+    for c in SHOPPER_MEASURES)
