@@ -467,3 +467,22 @@ SELECT *, CASE WHEN age <= 18 THEN '[18 <]' WHEN age <= 30 THEN '[19-30]' WHEN a
                WHEN age <= 60 THEN '[46-60]' ELSE '[60 >]' END AS range_age
 FROM mapped WHERE {" AND ".join(f'"{c}" IS NOT NULL' for c in _RAW_COLS)}
 """
+
+CAMPAIGN_CLASS_BALANCE_STAGES_SQL = f"""
+WITH staged AS (SELECT 'original' AS etapa, y FROM campaign_calls
+                UNION ALL SELECT 'limpio' AS etapa, y FROM ({PREPARE_CAMPAIGN_SQL}))
+SELECT etapa, y, count(*) AS cantidad,
+       CAST(round(CAST(100 * count(*) AS DECIMAL(38, 18)) / sum(count(*)) OVER (PARTITION BY etapa), 2) AS DOUBLE) AS share
+FROM staged GROUP BY etapa, y
+"""
+
+CAMPAIGN_ONE_HOT_SQL = f"""
+WITH idx AS (SELECT columna, valor, row_number() OVER (PARTITION BY columna ORDER BY cnt DESC, valor) - 1 AS indice
+             FROM (SELECT columna, v AS valor, count(*) AS cnt FROM ({_long_sql(ONE_HOT, 'VARCHAR')})
+                   WHERE v IS NOT NULL GROUP BY columna, v)),
+levels AS (SELECT columna, count(*) AS l FROM idx GROUP BY columna),
+rows AS ({" UNION ALL ".join(f"SELECT call_id, '{c}' AS columna, \"{c}\" AS v FROM campaign_calls" for c in ONE_HOT)})
+SELECT r.call_id, r.columna,
+       list_transform(range(levels.l - 1), lambda i: CASE WHEN idx.indice = i THEN 1.0 ELSE 0.0 END) AS indicador
+FROM rows r JOIN levels USING (columna) LEFT JOIN idx ON idx.columna = r.columna AND idx.valor = r.v
+"""

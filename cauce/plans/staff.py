@@ -251,3 +251,15 @@ SELECT id_persona, bool_or(p) AS en_plantilla, bool_or(t) AS en_transacciones FR
   UNION ALL SELECT id_persona, false, true FROM txn_flat WHERE id_persona IS NOT NULL)
 GROUP BY id_persona
 """
+
+
+STAFF_TEXT_TAGS_SQL = r"""
+SELECT id, CAST(length(nombre) AS INTEGER) AS largo, reverse(nombre) AS invertido, upper(nombre) AS mayus,
+       upper(regexp_replace(nombre, '^\s+|\s+$', '', 'g')) AS limpio,
+       CAST(len(regexp_extract_all(nombre, '\S+')) AS INTEGER) AS palabras,
+       nombre = reverse(nombre) AS palindromo,
+       lower(substring(nombre, 1, 1)) IN ('a', 'e', 'i', 'o', 'u') AS vocal,
+       regexp_full_match(telefono, '[0-9]+') AS solo_digitos,
+       concat_ws(' | ', nombre, telefono, correo) AS contacto
+FROM staff_roster
+"""
