@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cauce.plans import credit_risk
 from cauce.session import fresh_folder
