@@ -102,6 +102,7 @@ class Stump:
     left: int
     right: int
     alpha: float
+    bin: int = 0
 
     def predict(self, x: Column) -> Column:
         return F.when(x[self.feature] <= F.lit(self.threshold), F.lit(self.left)).otherwise(F.lit(self.right))
@@ -128,7 +129,8 @@ def _bin_of(value: Column, thresholds: list[float]) -> Column:
     return F.size(F.filter(F.array(*[F.lit(t) for t in thresholds]), lambda t: t < value))
 
 
-def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int = 32) -> list[Stump]:
+def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int = 32,
+                 fold_every: int = 10) -> list[Stump]:
     """Adaptive boosting (Freund and Schapire, 1997) of depth-one trees.
 
     ``train`` holds a feature array ``x`` and a 0/1 label ``y``. Each round fits a stump to weighted
@@ -136,22 +138,24 @@ def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int =
     up-weighted by exp(α) (the weights are renormalised implicitly). Rounds stop early when e is 0
     or at least 0.5.
 
-    The row weights are recomputed each round from the stumps so far, so nothing is updated in
-    place; the binned table is checkpointed once. A round is one grouped aggregate of weighted class
-    sums per (feature, bin), partial on the map side; only features × bins × 2 sums reach the driver.
+    Row weights are exp of a stored log-weight plus the terms of the latest stumps; every
+    ``fold_every`` rounds those terms are folded into the stored column and the table is
+    checkpointed to the shared folder. A round is one grouped aggregate of weighted class sums per
+    (feature, bin), partial on the map side; only features × bins × 2 sums reach the driver.
     """
     dim = len(train.select(x).first()[0])
     thresholds = _feature_thresholds(train, x, dim, bins)
     bin_exprs = [_bin_of(F.col(x)[j], ts) for j, ts in enumerate(thresholds)]
     binned = train.select(F.col(x).alias("__x"), F.col(y).cast("int").alias("__y"),
                           F.array(*bin_exprs).alias("__b")).checkpoint(eager=True)
+    state = binned.withColumn("__lw", F.lit(0.0))
     stumps: list[Stump] = []
+    pending: list[Stump] = []
     for _ in range(rounds):
         total_alpha = sum(s.alpha for s in stumps)
-        log_w = F.lit(-total_alpha / 2.0)
-        for s in stumps:
-            log_w = log_w + F.when(s.predict(F.col("__x")) != F.col("__y"), F.lit(s.alpha)).otherwise(F.lit(0.0))
-        weighted = binned.select("__y", F.exp(log_w).alias("__w"), F.posexplode("__b").alias("j", "bin"))
+        log_w = F.col("__lw") + _mistake_weight(pending)
+        weighted = state.select("__y", F.exp(log_w - F.lit(total_alpha / 2.0)).alias("__w"),
+                                F.posexplode("__b").alias("j", "bin"))
         sums = (weighted.groupBy("j", "bin")
                 .agg(F.sum(F.when(F.col("__y") == 0, F.col("__w")).otherwise(0.0)).alias("w0"),
                      F.sum(F.when(F.col("__y") == 1, F.col("__w")).otherwise(0.0)).alias("w1"))
@@ -168,9 +172,24 @@ def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int =
             break
         stump.alpha = math.log((1.0 - err) / err)
         stumps.append(stump)
+        pending.append(stump)
+        if len(pending) == fold_every:
+            # Fold the recent stumps into the stored log-weights and cut the lineage, so each
+            # round's expression and plan stay small however many rounds run.
+            folded = F.col("__lw") + _mistake_weight(pending)
+            state = state.select("__x", "__y", "__b", folded.alias("__lw")).checkpoint(eager=True)
+            pending = []
     return stumps
 
 
+def _mistake_weight(stumps: list[Stump]) -> Column:
+    """Σ alpha over the stumps that misclassify the row (0 for none)."""
+    total = F.lit(0.0)
+    for s in stumps:
+        total = total + F.when(s.predict(F.col("__x")) != F.col("__y"), F.lit(s.alpha)).otherwise(F.lit(0.0))
+    return total
+
+
 def _best_stump(sums: list, thresholds: list[list[float]]) -> tuple[float, Stump] | None:
     per_feature: dict[int, dict[int, tuple[float, float]]] = {}
     for r in sums:
@@ -190,7 +209,7 @@ def _best_stump(sums: list, thresholds: list[list[float]]) -> tuple[float, Stump
             wrong = lw[1 - lc] + rw[1 - rc]
             err = wrong / max(total.sum(), 1e-300)
             if best is None or err < best[0] - 1e-15:
-                best = (float(err), Stump(j, ts[b], lc, rc, 0.0))
+                best = (float(err), Stump(j, ts[b], lc, rc, 0.0, b))
     return best
 
 

@@ -92,6 +92,8 @@ def test_adaboost_matches_brute_force_and_finds_signal(spark):
     thresholds = models._feature_thresholds(df, "x", 3, 16)
     expected = brute_adaboost(x, y, thresholds, 6)
     assert [(s.feature, s.threshold, round(s.alpha, 9)) for s in stumps] == expected
+    folded = models.fit_adaboost(df, "x", "y", rounds=6, bins=16, fold_every=2)
+    assert [(s.feature, s.threshold, round(s.alpha, 9)) for s in folded] == expected
     assert stumps[0].feature == 1
     scored = df.select("y", models.adaboost_score(stumps, F.col("x")).alias("s"))
     assert evaluation.roc_auc(scored, F.col("y") == 1, "s").first()["auc"] > 0.85
