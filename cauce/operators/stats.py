@@ -139,6 +139,10 @@ def exact_quantiles(counts: DataFrame, keys: list[str], value: str, count: str,
     0-based position p·(n − 1) (SQL ``percentile_cont``). Returns ``(keys, p, n, q)``; q is NULL when
     a key has no non-null value. Pass ``cum`` to reuse a :func:`running_totals` result.
     """
+    if not keys:
+        keyed = counts.withColumn("__k", F.lit(0))
+        cum = cum.withColumn("__k", F.lit(0)) if cum is not None else None
+        return exact_quantiles(keyed, ["__k"], value, count, probs, method, cum).drop("__k")
     if cum is None:
         cum = running_totals(counts, keys, value, [count])
     totals = (counts.groupBy(*keys)

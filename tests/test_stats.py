@@ -68,3 +68,10 @@ def test_join_null_safe(spark):
     b = spark.createDataFrame([(None, 10), ("x", 20)], "k string, b int")
     got = sorted((r["k"] or "", r["a"], r["b"]) for r in stats.join_null_safe(a, b, ["k"]).collect())
     assert got == [("", 1, 10), ("x", 2, 20)]
+
+
+def test_exact_quantiles_without_keys(spark):
+    df = spark.createDataFrame([(float(v),) for v in [4, 1, 3, 2]], "v double")
+    counts = df.groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
+    got = {r["p"]: r["q"] for r in stats.exact_quantiles(counts, [], "v", "cnt", [0.5], "linear").collect()}
+    assert got == {0.5: 2.5}
