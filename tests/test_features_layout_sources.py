@@ -145,3 +145,17 @@ def test_expand_vector_and_select_by_type(spark):
     mixed = spark.createDataFrame([(1, 2.0, "x", 3)], "a int, b double, c string, d long")
     assert select_by_type(mixed, "numeric").columns == ["a", "b", "d"]
     assert select_by_type(mixed, "text").columns == ["c"]
+
+
+def test_csv_with_byte_order_mark_and_crlf(spark):
+    from cauce.sources.schemas import RISK_SCORES
+
+    path = fresh_folder(spark, "test-bom")
+    os.makedirs(path)
+    # Made-up score file for the test, written as the source delivers it: BOM, CRLF, blanks in ids.
+    with open(os.path.join(path, "scores.csv"), "wb") as fh:
+        fh.write("﻿ID_CLIENTE;RIESGO_CENTRAL_1;RIESGO_CENTRAL_2;RIESGO_CENTRAL_3\r\n"
+                 "1;0.5;0.4;0.3\r\n 2 ;0.1;;0.2\r\n".encode("utf-8"))
+    for multiline in (True, False):
+        rows = files.read_csv_typed(spark, path, RISK_SCORES, sep=";", multiline=multiline).collect()
+        assert sorted(map(tuple, rows)) == [(" 2 ", 0.1, None, 0.2), ("1", 0.5, 0.4, 0.3)]
