@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,15 +64,6 @@ def stable_folder(spark: SparkSession, label: str, *parts: object) -> str:
     return f"{work_root(spark)}/{label}-{digest}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system so any storage works."""
     jvm = spark.sparkContext._jvm
@@ -114,11 +104,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Text of a marker file, or None if it does not exist."""
+    """Text of a marker file, or None if it does not exist (read through the Hadoop file system)."""
     if not path_exists(spark, path):
         return None
-    lp = local_path(path)
-    if lp is not None and os.path.exists(lp):
-        with open(lp, encoding="utf-8") as fh:
-            return fh.read()
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(conf).open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
