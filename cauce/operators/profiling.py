@@ -42,14 +42,25 @@ def _wide_to_long(row_df: DataFrame, cols: list[str], stats: list[str], key: str
     return row_df.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per column: n, mean, sample deviation, minimum, interpolated quartiles and maximum."""
+def describe_numeric(df: DataFrame, cols: list[str], approximate: bool = False, rel_error: float = 0.001) -> DataFrame:
+    """Per column: n, mean, sample deviation, minimum, interpolated quartiles and maximum.
+
+    Exact quartiles come from a value-count table with running counts. With ``approximate`` the
+    quartiles come from a mergeable sketch (data values within ``rel_error``·n in rank) computed in
+    the same single aggregate as the moments: one pass over the data for very large inputs.
+    """
     aggs = []
     for c in cols:
         x = F.col(f"`{c}`").cast("double")
         aggs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__media"),
                  F.stddev_samp(x).alias(f"{c}__desv"), F.min(x).alias(f"{c}__minimo"),
                  F.max(x).alias(f"{c}__maximo")]
+        if approximate:
+            qs = F.percentile_approx(x, [0.25, 0.5, 0.75], max(100, int(math.ceil(10.0 / rel_error))))
+            aggs += [qs[i].alias(f"{c}__{name}") for i, name in enumerate(["q1", "mediana", "q3"])]
+    if approximate:
+        out = _wide_to_long(df.agg(*aggs), cols, ["n", "media", "desv", "minimo", "q1", "mediana", "q3", "maximo"])
+        return out.select("columna", "n", "media", "desv", "minimo", "q1", "mediana", "q3", "maximo")
     moments = _wide_to_long(df.agg(*aggs), cols, ["n", "media", "desv", "minimo", "maximo"])
     counts = value_counts(df, cols)
     quart = quantiles_wide(counts, ["columna"], "valor", "cnt",

@@ -146,3 +146,12 @@ def test_quantiles_exact_or_sketch(spark):
     assert exact == {0.25: 2.0, 0.5: 3.0, 0.75: 4.0}
     sketch = profiling.quantiles(df, ["x"], [0.5], rel_error=0.01).first()
     assert sketch["valor"] == 3.0
+
+
+def test_describe_numeric_approximate_is_one_aggregate(spark):
+    df = spark.createDataFrame([(float(v),) for v in range(1, 1001)], "x double")
+    exact = profiling.describe_numeric(df, ["x"]).first()
+    approx = profiling.describe_numeric(df, ["x"], approximate=True).first()
+    assert (approx["n"], approx["minimo"], approx["maximo"]) == (exact["n"], exact["minimo"], exact["maximo"])
+    for q in ("q1", "mediana", "q3"):
+        assert abs(approx[q] - exact[q]) <= 2.0  # within 0.1% of 1,000 ranks
