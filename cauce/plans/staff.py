@@ -263,3 +263,16 @@ SELECT id, CAST(length(nombre) AS INTEGER) AS largo, reverse(nombre) AS invertid
        concat_ws(' | ', nombre, telefono, correo) AS contacto
 FROM staff_roster
 """
+
+
+def staff_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Roster rows repeated exactly (NULL equal to NULL), with their number of copies: the repeats
+    that would be counted more than once by payroll sums."""
+    from cauce.operators.relational import distinct_with_copies
+
+    return distinct_with_copies(roster(spark, root)).where(F.col("copias") > 1)
+
+
+STAFF_DUPLICATE_ROWS_SQL = """
+SELECT *, count(*) AS copias FROM staff_roster GROUP BY ALL HAVING count(*) > 1
+"""
