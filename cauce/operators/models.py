@@ -20,6 +20,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cauce.session import work_root
+
 
 def featurizer(numeric: list[str], categorical: list[str], output: str = "features") -> Pipeline:
     """Index categories by frequency (ties alphabetical), one-hot encode them and assemble.
@@ -143,6 +145,7 @@ def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int =
     checkpointed to the shared folder. A round is one grouped aggregate of weighted class sums per
     (feature, bin), partial on the map side; only features × bins × 2 sums reach the driver.
     """
+    work_root(train.sparkSession)
     dim = len(train.select(x).first()[0])
     thresholds = _feature_thresholds(train, x, dim, bins)
     bin_exprs = [_bin_of(F.col(x)[j], ts) for j, ts in enumerate(thresholds)]

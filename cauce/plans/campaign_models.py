@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cauce.operators import evaluation, models
 from cauce.operators.features import split_fraction_of
 from cauce.plans.campaign import calls, clean_campaign
+from cauce.session import work_root
 
 NUMERIC_FEATURES = ["age", "balance", "day", "month", "duration", "campaign", "pdays", "previous", "poutcome"]
 CATEGORICAL_FEATURES = ["job", "marital", "education", "default", "housing", "loan", "contact"]
@@ -83,6 +84,7 @@ def campaign_adaboost(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
     """AUC and balanced accuracy of the four models on one shared split."""
+    work_root(spark)
     train, test = model_split(spark, root)
     frames = {
         "logistic": logistic_scores(train, test),

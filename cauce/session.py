@@ -31,21 +31,25 @@ def build_session(app: str = "cauce", master: str | None = None, conf: dict | No
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+    """Shared folder for checkpoints and intermediate tables, also made the context's checkpoint
+    directory so that ``DataFrame.checkpoint()`` can write there.
 
     It is the session's ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only a local
     session with neither set gets a fresh temporary folder, because on a cluster every executor must
     see the same path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    root = tempfile.mkdtemp(prefix="cauce-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        # The setting is fixed when the session starts, so only the context's directory is set;
+        # later calls find it through getCheckpointDir().
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cauce-"))
+        return sc.getCheckpointDir().rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

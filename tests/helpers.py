@@ -69,3 +69,8 @@ def assert_same_rows(actual, expected, rel=1e-6, abs_tol=1e-6):
                     assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol), f"{ra} != {re_}"
             else:
                 assert x == y or str(x) == str(y), f"{ra} != {re_}"
+
+
+def local_dir(path: str) -> str:
+    """The local file-system path of a ``file:`` URI (checkpoint folders come back as URIs)."""
+    return path[len("file:"):] if path.startswith("file:") else path

@@ -10,6 +10,7 @@ from cauce.operators import features, layout
 from cauce.session import fresh_folder
 from cauce.sources import files
 from cauce.sources.schemas import STAFF_ROSTER, TXN_FEED
+from tests.helpers import local_dir
 
 
 def test_split_is_keyed_and_partition_independent(spark):
@@ -98,8 +99,8 @@ def test_csv_round_trip_keeps_text_exactly(spark):
 
 def test_csv_typed_read_fails_on_malformed_rows(spark):
     path = fresh_folder(spark, "test-bad-csv")
-    os.makedirs(path)
-    with open(os.path.join(path, "part.csv"), "w") as fh:
+    os.makedirs(local_dir(path))
+    with open(os.path.join(local_dir(path), "part.csv"), "w") as fh:
         fh.write("id|edad\n1|30\n2|treinta\n")
     schema = "id string, edad int"
     from pyspark.sql.types import _parse_datatype_string
@@ -151,9 +152,9 @@ def test_csv_with_byte_order_mark_and_crlf(spark):
     from cauce.sources.schemas import RISK_SCORES
 
     path = fresh_folder(spark, "test-bom")
-    os.makedirs(path)
+    os.makedirs(local_dir(path))
     # Made-up score file for the test, written as the source delivers it: BOM, CRLF, blanks in ids.
-    with open(os.path.join(path, "scores.csv"), "wb") as fh:
+    with open(os.path.join(local_dir(path), "scores.csv"), "wb") as fh:
         fh.write("﻿ID_CLIENTE;RIESGO_CENTRAL_1;RIESGO_CENTRAL_2;RIESGO_CENTRAL_3\r\n"
                  "1;0.5;0.4;0.3\r\n 2 ;0.1;;0.2\r\n".encode("utf-8"))
     for multiline in (True, False):

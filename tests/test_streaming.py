@@ -8,6 +8,7 @@ import pytest
 from cauce.plans import credit_risk
 from cauce.session import fresh_folder
 from cauce.streaming import feed as streaming
+from tests.helpers import local_dir
 
 # Made-up feed records for the test: repeats, late dates, bad dates, NULL ids, amounts out of range.
 RECORDS = [
@@ -39,6 +40,7 @@ RECORDS = [
 
 
 def write_files(folder, groups):
+    folder = local_dir(folder)
     for i, recs in groups:
         os.makedirs(folder, exist_ok=True)
         with open(os.path.join(folder, f"part-{i:03d}.json"), "w") as fh:
