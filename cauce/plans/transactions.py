@@ -14,7 +14,7 @@ from cauce.operators.profiling import global_aggregates
 from cauce.operators.relational import distinct_with_copies, top_with_ties
 from cauce.sources.files import read_table
 
-# Most amounts a per-person list holds before a person's rows are split into several lists.
+# Amounts per list, on average, once a person's rows are split into several lists.
 LIST_CHUNK_ROWS = 100_000
 
 
