@@ -9,6 +9,7 @@ from cauce.sources.files import (
     read_table,
     sql_query,
     write_csv,
+    write_json,
     write_parquet,
     write_partitioned,
 )
