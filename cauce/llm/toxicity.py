@@ -22,6 +22,8 @@ from .frames import Carried, quoted
 GRAMS = (3, 4, 5, 6)
 #: Training texts that an n-gram must occur in.
 SEEN = 3
+#: Share of every weight that a training step takes back, which keeps chance n-grams small.
+DECAY = 0.004
 BUCKETS = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -73,17 +75,21 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 8, rounds: int = 100,
     """Fit n-gram vectors of ``size`` numbers and the softmax layer together by Adam on all texts.
 
     With two classes only the difference of their outputs matters, so that is what is summed."""
-    bags, rows = word_bags(*text_bytes(texts))
-    count = np.diff(rows)
-    word, bucket = (np.concatenate([b[i] for b in bags]) for i in (0, 1))
-    document = np.repeat(np.arange(len(count)), count)[word]
-    # One entry for each n-gram of a document, however often it occurs there.
-    key, times = np.unique(document * BUCKETS + bucket, return_counts=True)
-    document, bucket = key // BUCKETS, key % BUCKETS
+    data, offsets = text_bytes(texts)
+    parts = []
+    for first, last in slices(offsets, 1 << 20):
+        bags, rows = word_bags(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        owner = np.repeat(np.arange(last - first), np.diff(rows))
+        # One entry for each n-gram of a document, however often it occurs there.
+        key, times = np.unique(np.concatenate([owner[word] * BUCKETS + bucket for word, bucket in bags]), return_counts=True)
+        share = times / np.maximum(np.diff(rows), 1)[key // BUCKETS]
+        parts.append(((first + key // BUCKETS).astype(np.int32), (key % BUCKETS).astype(np.int32), share.astype(np.float32)))
+    document, bucket, share = (np.concatenate(column) for column in zip(*parts, strict=True))
     known = np.bincount(bucket, minlength=BUCKETS)[bucket] >= SEEN
-    document, bucket, times = document[known], bucket[known], times[known]
-    share = times / np.maximum(count, 1)[document]
-    used, bucket = np.unique(bucket, return_inverse=True)
+    document, bucket, share = document[known], bucket[known], share[known]
+    count = np.zeros(len(texts))
+    used = np.unique(bucket)
+    bucket = np.searchsorted(used, bucket).astype(np.int32)
     rng = np.random.default_rng(seed)
     values = [rng.normal(0, 0.01, (len(used), size)), rng.normal(0, 0.5, (size, 2)), np.zeros(2)]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
@@ -94,6 +100,7 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 8, rounds: int = 100,
         pull = np.bincount(bucket, share * error[document], len(used))[:, None] * [-1, 1]
         slopes = (pull @ layer.T, vectors.T @ pull, error.sum() * np.array([-1, 1]))
         for value, slope, (first, second) in zip(values, slopes, moments, strict=True):
+            value *= 1 - DECAY
             first += 0.1 * (slope - first)
             second += 0.001 * (slope * slope - second)
             value -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)
