@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .arrays import PrefixHash, U64, mix, slices, text_bytes, word_spans
 from .frames import Carried
 from .repeats import by_window_name, parts_of, repeated_spans, stretches, union_spans
-from .suffix_dedup import PIECE_SCHEMA, RUNS, window_names
+from .suffix_dedup import RUNS, piece_batches, window_names
 
 ROUNDS = 2
 #: Neighbouring symbols that name a window together.
@@ -138,16 +138,14 @@ def compressed_windows(width: int):
 def cut_words(width: int):
     """``cut`` step: the names of the words under all windows of each stretch."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict, bytes]]:
         for row_id, text, parts in parts_of(batches):
             data = np.frombuffer(text, np.uint8)
             names = word_names(data, *word_spans(data, np.array([0, len(data)]))[:2])
-            yield pa.RecordBatch.from_pylist(
-                [{"row_id": row_id, **p, "piece": names[p["start"] : p["start"] + p["n"] - 1 + width].tobytes()} for p in parts],
-                schema=PIECE_SCHEMA,
-            )
+            for p in parts:
+                yield row_id, p, names[p["start"] : p["start"] + p["n"] - 1 + width].tobytes()
 
-    return cut
+    return lambda batches: piece_batches(named(batches))
 
 
 def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 35) -> DataFrame:

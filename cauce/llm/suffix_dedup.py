@@ -8,6 +8,7 @@ sort puts equal strings side by side, and the bytes of each match that decides a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -65,11 +66,7 @@ def cut_pieces(width: int):
     """``cut`` step: the bytes under all windows of each stretch."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row_id, text, parts in parts_of(batches):
-            yield pa.RecordBatch.from_pylist(
-                [{"row_id": row_id, **p, "piece": text[p["start"] : p["start"] + p["n"] - 1 + width]} for p in parts],
-                schema=PIECE_SCHEMA,
-            )
+        yield from piece_batches((row_id, p, text[p["start"] : p["start"] + p["n"] - 1 + width]) for row_id, text, parts in parts_of(batches) for p in parts)
 
     return cut
 
@@ -79,6 +76,12 @@ PIECE_SCHEMA = pa.schema(
 )
 
 
+def piece_batches(pieces: Iterator[tuple[int, dict, bytes]], most: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Rows of ``PIECE_SCHEMA`` from (row_id, part, piece)."""
+    while rows := list(islice(pieces, most)):
+        yield pa.RecordBatch.from_pylist([{"row_id": row_id, **part, "piece": piece} for row_id, part, piece in rows], schema=PIECE_SCHEMA)
+
+
 def common_extension(hashes: PrefixHash, x: np.ndarray, y: np.ndarray, width: int) -> np.ndarray:
     """Length, up to ``width``, on which the suffixes at x and y agree."""
     agreed = np.zeros(len(x), np.int64)
@@ -183,15 +186,22 @@ def window_names(width: int, unit: type = np.uint8):
     """Names of all windows of each piece, which is an array of ``unit``."""
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                hashes, step = PrefixHash(np.frombuffer(row["piece"], unit)), np.arange(row["n"])
-                size = len(step)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "row_id": np.full(size, row["row_id"]), "start": np.full(size, row["start"]), "window": row["start"] + step,
-                        "anchor": np.full(size, row["anchor"]), "name": signed(hashes.of(step, step + width)), "known": np.full(size, row["known"]),
-                    }
+        for whole in batches:
+            for low in range(0, whole.num_rows, 2048):
+                batch = whole.slice(low, 2048)
+                n = batch["n"].to_numpy().astype(np.int64)
+                pieces = [np.frombuffer(p.as_buffer(), unit) for p in batch["piece"]]
+                length = np.array([len(p) for p in pieces])
+                piece = np.repeat(np.arange(len(n)), n)
+                step = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
+                at = (np.cumsum(length) - length)[piece] + step
+                start = batch["start"].to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(batch[c].take(pa.array(piece)) for c in ("row_id", "start")), pa.array(start[piece] + step), batch["anchor"].take(pa.array(piece)),
+                        pa.array(signed(PrefixHash(np.concatenate(pieces)).of(at, at + width))), batch["known"].take(pa.array(piece)),
+                    ],
+                    ["row_id", "start", "window", "anchor", "name", "known"],
                 )
 
     return names
@@ -215,8 +225,9 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Texts are compared as UTF-8; matches stay inside a row, and all are judged on the input. Returns
     the columns with the text cut, ``kept`` (binary: the remaining bytes joined), ``n_bytes``,
     ``n_removed`` and ``spans`` (the maximal removed runs, as array<struct<a, b>>). Characters
-    that a cut splits are left out of the text. A null text is empty; texts under ``width`` bytes keep everything; rows that repeat a longer text lose it in every copy; an
-    empty table gives an empty result.
+    that a cut splits are left out of the text. A null text is empty; texts under ``width`` bytes keep
+    everything; rows that repeat a longer text lose it in every copy; an empty table gives an empty
+    result.
     """
     carried = Carried(docs, id_col, text_col)
     spans = repeated_spans(carried.texts, width, anchored_windows(width), cut_pieces(width), "binary", compare_pieces(width, group))
