@@ -261,7 +261,10 @@ def box_summary(df: DataFrame, cols: list[str], k: float = 3.0, whisker: float =
     whiskers = staged.groupBy(*keys).agg(
         F.min(F.when(F.col("valor") >= lo, F.col("valor"))).alias("bigote_inf"),
         F.max(F.when(F.col("valor") <= hi, F.col("valor"))).alias("bigote_sup"))
-    rows = [(col, stage, int(r["n"]), r["q1"], r["mediana"], r["q3"]) for (col, stage), r in figures.items()]
+    # Every column has both stages, also one without any value.
+    none = {"n": 0, "q1": None, "mediana": None, "q3": None}
+    wanted = [(col, stage, figures.get((col, stage), none)) for col in cols for stage in ("antes", "despues")]
+    rows = [(col, stage, int(r["n"]), r["q1"], r["mediana"], r["q3"]) for col, stage, r in wanted]
     spark = df.sparkSession
     quart = spark.createDataFrame(rows, "columna string, etapa string, n long, q1 double, mediana double, q3 double")
     out = join_null_safe(quart, whiskers, keys, "left")

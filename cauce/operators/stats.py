@@ -10,8 +10,6 @@ distinct value, how many values lie at or below it. The approach here:
    small window, and add a running sum inside each range.
 
 Every window of step 3 is partitioned by key and range, so no task ever sees all values of a key.
-When the optimizer's size estimate of the value-count table is small (see ``SINGLE_TASK_BYTES``),
-steps 2 and 3 collapse into one running window per key, which saves several shuffles.
 """
 
 from __future__ import annotations
@@ -58,37 +56,16 @@ def value_counts(df: DataFrame, cols: list[str], key: str = "columna", value: st
             .groupBy(key, value).agg(F.count(F.lit(1)).alias(count)))
 
 
-# Largest estimated size of a value-count table whose running totals are taken with one window
-# per key. Above it, a key's distinct values could be too many for one task, and the ranges of
-# the two-level scheme spread them over many tasks.
-SINGLE_TASK_BYTES = 128 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes; no job runs).
-
-    It is the figure Spark itself compares with the broadcast-join threshold, and it grows with
-    the input, so it bounds the distinct values a table built from that input can hold.
-    """
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def running_totals(counts: DataFrame, keys: list[str], value: str, measures: list[str],
-                   buckets: int = 128, accuracy: int = 10_000,
-                   single_task_bytes: int | None = None) -> DataFrame:
+                   buckets: int | None = None, accuracy: int = 10_000) -> DataFrame:
     """Add ``cum_<m>``: the sum of measure ``m`` over rows of the same keys with value <= this one.
 
     ``counts`` must hold one row per distinct (keys, value); rows with a NULL value are dropped.
-    A table estimated below ``single_task_bytes`` gets one running window per key (one shuffle);
-    a larger one gets the two-level scheme of this module, whose windows never see more than
-    one value range of a key.
+    Each key's values are cut into ``buckets`` ranges, by default as many as the session has shuffle
+    partitions, and no window sees more than one range of a key.
     """
     nonnull = counts.where(F.col(value).isNotNull())
-    limit = SINGLE_TASK_BYTES if single_task_bytes is None else single_task_bytes
-    if estimated_bytes(nonnull) <= limit:
-        part = keys if keys else [F.lit(0)]
-        upto = Window.partitionBy(*part).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return nonnull.select(*nonnull.columns, *[F.sum(m).over(upto).alias(f"cum_{m}") for m in measures])
+    buckets = buckets or max(2, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = nonnull.groupBy(*keys).agg(
         F.array_distinct(F.percentile_approx(value, fractions, accuracy)).alias("__bounds"))

@@ -486,3 +486,22 @@ SELECT r.call_id, r.columna,
        list_transform(range(levels.l - 1), lambda i: CASE WHEN idx.indice = i THEN 1.0 ELSE 0.0 END) AS indicador
 FROM rows r JOIN levels USING (columna) LEFT JOIN idx ON idx.columna = r.columna AND idx.valor = r.v
 """
+
+
+SEGMENT_TRAITS = ["job_v2", "marital", "education", "range_age"]
+
+
+def campaign_conversion_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Share of calls that end in a deposit for every client segment, with subtotals at every level
+    (a trait outside the level is NULL)."""
+    return (prepare_campaign(spark, root).groupBy(*SEGMENT_TRAITS, "y").agg(F.count(F.lit(1)).alias("n"))
+            .cube(*SEGMENT_TRAITS)
+            .agg(F.sum("n").alias("llamadas"), F.sum(F.when(F.col("y") == "yes", F.col("n")).otherwise(0)).alias("contratos"))
+            .withColumn("tasa", F.col("contratos") / F.col("llamadas")))
+
+
+CAMPAIGN_CONVERSION_BY_SEGMENT_SQL = f"""
+SELECT {", ".join(SEGMENT_TRAITS)}, count(*) AS llamadas, count(*) FILTER (y = 'yes') AS contratos,
+       count(*) FILTER (y = 'yes') / count(*) AS tasa
+FROM ({PREPARE_CAMPAIGN_SQL}) GROUP BY CUBE ({", ".join(SEGMENT_TRAITS)})
+"""

@@ -11,11 +11,13 @@ applied to the people before the join, so the joins only see rows that can reach
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cauce.functions.columns import iso_date_of, map_of_present, map_above_of, map_put_of, weighted_score_of
+from cauce.functions.columns import (
+    array_filter_of, array_mean_of, array_scaled_of, array_sum_of, iso_date_of, map_of_present, map_above_of, map_put_of, weighted_score_of,
+)
 from cauce.operators.cleaning import rule_check
 from cauce.sources.files import read_csv_typed, read_json_nested, read_table, write_csv, write_parquet
 from cauce.sources.schemas import RISK_SCORES, TXN_FEED
@@ -142,7 +144,9 @@ def credit_risk_reports_job(spark: SparkSession, feed_path: str, risk_path: str,
 
 def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """The reports written by :func:`credit_risk_reports_job`, with their report number."""
-    back = read_csv_typed(spark, out_dir, REPORT_SCHEMA, sep="|", multiline=True)
+    # Declared, because a run in which no row qualifies leaves no folder to tell the report from.
+    schema = T.StructType([*REPORT_SCHEMA.fields, T.StructField("report", T.IntegerType())])
+    back = read_csv_typed(spark, out_dir, schema, sep="|", multiline=True)
     return back.select(*REPORT_COLUMNS)
 
 
@@ -372,3 +376,82 @@ CREDIT_RISK_SEGMENT_SUMMARY_SQL = (
     "SELECT report, count(*) AS filas, count(DISTINCT id_persona) AS personas, sum(monto) AS monto_total, "
     "avg(riesgo_ponderado) AS riesgo_medio, count(*) FILTER (WHERE riesgo_ponderado > 1) AS riesgo_sobre_1 FROM ("
     + CREDIT_RISK_REPORTS_SQL + ") GROUP BY report")
+
+
+def risk_score_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Per risk row, the three scores as a list: its sum, mean, scores above 0.4 and doubled scores."""
+    scores = F.filter(F.array(*RISK_COLS), lambda x: x.isNotNull())
+    return risk(spark, root).select("id_cliente", scores.alias("s")).select(
+        "id_cliente", F.coalesce(array_sum_of("s"), F.lit(0.0)).alias("suma"), array_mean_of("s").alias("media"),
+        array_filter_of("s", 0.4).alias("altos"), array_scaled_of("s", 2).alias("dobles"))
+
+
+_SCORES = "list_filter([riesgo_central_1, riesgo_central_2, riesgo_central_3], lambda x: x IS NOT NULL)"
+RISK_SCORE_LISTS_SQL = f"""
+SELECT id_cliente, coalesce(list_sum({_SCORES}), 0) AS suma, list_avg({_SCORES}) AS media,
+       list_filter({_SCORES}, lambda x: x > 0.4) AS altos, list_transform({_SCORES}, lambda x: x * 2) AS dobles
+FROM risk_scores
+"""
+
+
+def person_salary_history(spark: SparkSession, root: str) -> DataFrame:
+    """Salary periods per person, so that a transaction can be judged by the salary valid on its date.
+
+    A day's salary is the highest recorded that day; windows see one row per person and day.
+    """
+    persona = F.col("persona")
+    days = (feed(spark, root)
+            .select(persona["id_persona"].alias("id_persona"), persona["salario"].alias("salario"), iso_date_of("transaccion.fecha").alias("dia"))
+            .where(F.col("id_persona").isNotNull() & F.col("salario").between(0, 1_000_000) & F.col("dia").isNotNull())
+            .groupBy("id_persona", "dia").agg(F.max("salario").alias("salario")))
+    by_day = Window.partitionBy("id_persona").orderBy("dia")
+    changed = F.coalesce(F.lag("salario").over(by_day) != F.col("salario"), F.lit(True))
+    runs = (days.withColumn("changed", changed.cast("int")).withColumn("run", F.sum("changed").over(by_day))
+            .groupBy("id_persona", "run").agg(F.first("salario").alias("salario"), F.min("dia").alias("desde"), F.count(F.lit(1)).alias("n_dias")))
+    following = F.lead("desde").over(Window.partitionBy("id_persona").orderBy("desde"))
+    return runs.select("id_persona", "salario", "desde", F.date_sub(following, 1).alias("hasta"), "n_dias")
+
+
+PERSON_SALARY_HISTORY_SQL = """
+WITH d AS (SELECT id_persona, dia, max(salario) AS salario FROM (
+             SELECT persona.id_persona AS id_persona, persona.salario AS salario,
+                    CASE WHEN regexp_full_match(transaccion.fecha, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                         THEN try_strptime(transaccion.fecha, '%Y-%m-%d')::DATE END AS dia FROM txn_feed)
+           WHERE id_persona IS NOT NULL AND dia IS NOT NULL AND salario BETWEEN 0 AND 1000000 GROUP BY 1, 2),
+g AS (SELECT *, row_number() OVER (PARTITION BY id_persona ORDER BY dia)
+               - row_number() OVER (PARTITION BY id_persona, salario ORDER BY dia) AS grp FROM d),
+r AS (SELECT id_persona, salario, min(dia) AS desde, count(*) AS n_dias FROM g GROUP BY id_persona, salario, grp)
+SELECT id_persona, salario, desde, (lead(desde) OVER (PARTITION BY id_persona ORDER BY desde) - 1)::DATE AS hasta, n_dias FROM r
+"""
+
+
+def credit_risk_exclusions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of the reported company above the report's least amount that reach none of the
+    three reports, with the first reason that applies."""
+    whole = feed(spark, root)
+    company = companies_of(whole).where(company_rule() & (F.col("nombre_empresa") == REPORT_COMPANY)).select("id_empresa").distinct()
+    taken = transactions_of(whole).where(F.col("monto") > MIN_AMOUNT).select("id_empresa", "id_persona", "monto", "fecha")
+    persons = (persons_of(whole).where(person_rule()).withColumn("segment", segment_of(F.col("edad"), F.col("salario")))
+               .groupBy("id_persona").agg(F.lit(True).alias("valid"), F.max("segment").alias("segment")))
+    scored = risk(spark, root).where(risk_rule()).select(F.col("id_cliente").alias("id_persona"), F.lit(True).alias("scored")).distinct()
+    reason = (F.when(F.col("id_persona").isNull() | (F.col("monto") > 1_000_000), "transaccion")
+              .when(F.col("valid").isNull(), "persona").when(F.col("scored").isNull(), "riesgo").when(F.col("segment").isNull(), "segmento"))
+    return (taken.join(company, "id_empresa", "left_semi").distinct().join(persons, "id_persona", "left").join(scored, "id_persona", "left")
+            .select("id_empresa", "id_persona", "monto", "fecha", reason.alias("motivo")).where("motivo IS NOT NULL"))
+
+
+CREDIT_RISK_EXCLUSIONS_SQL = """
+WITH t AS (SELECT DISTINCT empresa.id_empresa AS id_empresa, persona.id_persona AS id_persona, transaccion.monto AS monto,
+                  transaccion.fecha AS fecha FROM txn_feed
+           WHERE transaccion.monto > 500 AND empresa.id_empresa IN (
+             SELECT empresa.id_empresa FROM txn_feed WHERE empresa.nombre_empresa = 'Andina Retail')),
+p AS (SELECT persona.id_persona AS id, bool_or(persona.edad BETWEEN 30 AND 39 AND persona.salario BETWEEN 1000 AND 5000
+             OR persona.edad BETWEEN 40 AND 49 AND persona.salario BETWEEN 2500 AND 7000
+             OR persona.edad BETWEEN 50 AND 60 AND persona.salario BETWEEN 3500 AND 10000) AS inside
+      FROM txn_feed WHERE persona.edad BETWEEN 0 AND 60 AND persona.salario BETWEEN 0 AND 1000000 GROUP BY 1),
+r AS (SELECT DISTINCT id_cliente AS id FROM risk_scores WHERE riesgo_central_1 BETWEEN 0 AND 1
+      AND riesgo_central_2 BETWEEN 0 AND 1 AND riesgo_central_3 BETWEEN 0 AND 1)
+SELECT * FROM (SELECT t.*, CASE WHEN id_persona IS NULL OR monto > 1000000 THEN 'transaccion' WHEN p.id IS NULL THEN 'persona'
+                                WHEN r.id IS NULL THEN 'riesgo' WHEN NOT inside THEN 'segmento' END AS motivo
+               FROM t LEFT JOIN p ON p.id = t.id_persona LEFT JOIN r ON r.id = t.id_persona) WHERE motivo IS NOT NULL
+"""

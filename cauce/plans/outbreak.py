@@ -3,7 +3,7 @@ recoding, current patient records, the patient export and birth-year tags."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cauce.functions import columns as fc
@@ -136,8 +136,8 @@ def patient_export_job(spark: SparkSession, patients_csv: str, out_dir: str, par
     known, out = export_rows(src)
     n_known = known.count()
     write_partitioned(out, out_dir, "province", partitions, mode)
-    back = spark.read.parquet(out_dir)
-    return back.select(*out.columns), n_known
+    # The declared schema also reads an export without rows.
+    return spark.read.schema(out.schema).parquet(out_dir).select(*out.columns), n_known
 
 
 def patient_birth_year_tags(spark: SparkSession, root: str, as_of_year: int = 2023) -> DataFrame:
@@ -152,3 +152,38 @@ SELECT patient_id, birth_year, 2023 - birth_year AS edad,
        (birth_year % 4 = 0 AND birth_year % 100 <> 0) OR birth_year % 400 = 0 AS bisiesto
 FROM patient_info
 """
+
+
+def province_daily_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Daily confirmed, released, deceased and active patients per province, with a seven-day total.
+
+    Patients are counted per province and day before any running total, so a window holds days.
+    """
+    day = {c: fc.iso_date_of(f"{c}_date") for c in ("confirmed", "released", "deceased")}
+    people = current_records(patients(spark, root)).select("province", *(d.alias(c) for c, d in day.items()))
+    # A patient stops being active on the day the case ends, or never starts if it ended before.
+    gone = F.greatest("confirmed", F.least("released", "deceased"))
+    ended = F.when(F.col("confirmed").isNotNull() & F.coalesce("released", "deceased").isNotNull(), gone)
+    kinds = [*((c, F.col(c)) for c in day), ("ended", ended)]
+    events = people.select("province", F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), d.alias("day")) for k, d in kinds))).alias("e"))
+    counted = (events.where("e.day IS NOT NULL").groupBy("province", F.col("e.day").alias("day"))
+               .agg(*(F.count(F.when(F.col("e.kind") == k, 1)).alias(k) for k, _ in kinds)))
+    past = Window.partitionBy("province").orderBy("day")
+    week = Window.partitionBy("province").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    return counted.select("province", "day", *day, F.sum("confirmed").over(week).alias("confirmed_7d"),
+                          F.sum(F.col("confirmed") - F.col("ended")).over(past).alias("active"))
+
+
+def _iso_sql(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({col}, '%Y-%m-%d')::DATE END"
+
+
+PROVINCE_DAILY_CASES_SQL = f"""
+WITH p AS (SELECT province, {_iso_sql("confirmed_date")} AS c, {_iso_sql("released_date")} AS r, {_iso_sql("deceased_date")} AS d
+           FROM ({LATEST_PATIENT_RECORDS_SQL})),
+days AS (SELECT DISTINCT province, day FROM (SELECT province, unnest([c, r, d]) AS day FROM p) WHERE day IS NOT NULL)
+SELECT days.province, day, count(*) FILTER (c = day) AS confirmed, count(*) FILTER (r = day) AS released,
+       count(*) FILTER (d = day) AS deceased, count(*) FILTER (c BETWEEN day - 6 AND day) AS confirmed_7d,
+       count(*) FILTER (c <= day AND coalesce(r > day, true) AND coalesce(d > day, true)) AS active
+FROM days JOIN p ON p.province = days.province GROUP BY 1, 2
+"""

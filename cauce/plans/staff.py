@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from pyspark.sql import types as T
 from cauce.functions import columns as fc
 from cauce.functions.udf import apply_udf
 from cauce.operators.relational import bucket_counts, group_summary, membership
-from cauce.session import create_marker, fresh_folder, read_marker, stable_folder
-from cauce.sources.files import read_csv_typed, read_table, write_csv
+from cauce.session import create_marker, files_state, fresh_folder, read_marker, stable_folder
+from cauce.sources.files import read_csv_typed, read_table, write_csv, sql_query
 from cauce.sources.schemas import STAFF_ROSTER
 
 # Payroll filters: ages above this, salary total and top salary above these amounts.
@@ -100,13 +101,14 @@ def payroll_by_age_restartable_job(spark: SparkSession, roster_csv: str, out_pat
                                    checkpoint: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """As :func:`payroll_by_age_job`, with the per-age aggregate saved as Parquet midway.
 
-    The checkpoint folder is fixed by the input path (unless given). Each attempt writes the
+    The checkpoint folder is fixed by the input's files, their sizes and modification times, so a
+    changed roster is read anew; a folder given as ``checkpoint`` is taken as it is. Each attempt writes the
     aggregate to a new folder inside it and then records that folder in ``_COMPLETE``, created
     once; a rerun that finds the record resumes from the saved aggregate instead of reading the
     roster again. An attempt stopped before the record leaves a folder nobody reads. Returns the
     written result, read back.
     """
-    root = checkpoint or stable_folder(spark, "payroll-by-age", roster_csv, PAYROLL_MIN_AGE)
+    root = checkpoint or stable_folder(spark, "payroll-by-age", PAYROLL_MIN_AGE, *files_state(spark, roster_csv))
     done = read_marker(spark, f"{root}/_COMPLETE")
     if done is None:
         attempt = f"{root}/attempt-{uuid.uuid4().hex}"
@@ -276,3 +278,28 @@ def staff_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 STAFF_DUPLICATE_ROWS_SQL = """
 SELECT *, count(*) AS copias FROM staff_roster GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def roster_sql(spark: SparkSession, root: str, text: str = "SELECT * FROM staff_roster WHERE id_empresa = '100' ORDER BY salario DESC") -> DataFrame:
+    """The result of a SQL text over the roster, under the name staff_roster."""
+    return sql_query(spark, text, staff_roster=roster(spark, root))
+
+
+ROSTER_SQL_SQL = "SELECT * FROM staff_roster WHERE id_empresa = '100'"
+
+RAW_TABLES = ["txn_feed", "risk_scores", "staff_roster", "txn_flat", "campaign_calls", "outbreak_cases", "patient_info",
+              "mall_shoppers", "passengers", "housing_listings", "feed_deliveries"]
+
+
+def table_shapes(spark: SparkSession, root: str, tables: list[str] | None = None) -> DataFrame:
+    """Row and column count of every raw table, as a receipt after loading."""
+    shapes = []
+    for name in tables or RAW_TABLES:
+        table = read_table(spark, root, name)
+        shapes.append(table.agg(F.lit(name).alias("tabla"), F.count(F.lit(1)).alias("n_filas"), F.lit(len(table.columns)).alias("n_columnas")))
+    return reduce(DataFrame.unionByName, shapes)
+
+
+TABLE_SHAPES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS tabla, (SELECT count(*) FROM {t}) AS n_filas, "
+    f"(SELECT count(*) FROM (DESCRIBE {t}))::INT AS n_columnas" for t in RAW_TABLES)

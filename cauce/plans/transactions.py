@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cauce.functions import columns as fc
@@ -100,3 +100,31 @@ def resize_transaction_partitions(spark: SparkSession, root: str, rows_per_parti
 
 
 RESIZE_TRANSACTION_PARTITIONS_SQL = "SELECT * FROM txn_flat"
+
+
+def feed_late_arrivals(spark: SparkSession, root: str, dias: int = 90) -> DataFrame:
+    """Deliveries dated more than ``dias`` days before a date that had arrived earlier.
+
+    The latest date so far is carried from day to day of arrival, then from file to file within a
+    day, so no window holds more than one day's files or one row per day.
+    """
+    rows = read_table(spark, root, "feed_deliveries").withColumn("fecha_dia", fc.iso_date_of("fecha")).where("fecha_dia IS NOT NULL")
+    files = rows.groupBy("arrived_s").agg(F.max("fecha_dia").alias("latest")).withColumn("day", F.floor(F.col("arrived_s") / 86_400))
+    days = files.groupBy("day").agg(F.max("latest").alias("latest"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("day", F.max("latest").over(earlier).alias("days_before"))
+    same_day = Window.partitionBy("day").orderBy("arrived_s").rowsBetween(Window.unboundedPreceding, -1)
+    seen = files.withColumn("files_before", F.max("latest").over(same_day)).join(before, "day").select(
+        "arrived_s", F.greatest("days_before", "files_before").alias("ultima_fecha"))
+    return (rows.join(seen, "arrived_s").withColumn("dias_atraso", F.datediff("ultima_fecha", "fecha_dia")).where(F.col("dias_atraso") > dias)
+            .select("delivery_id", "arrived_s", "id_empresa", "id_persona", "monto", "fecha_dia", "ultima_fecha", "dias_atraso"))
+
+
+FEED_LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT *, CASE WHEN regexp_full_match(fecha, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                          THEN try_strptime(fecha, '%Y-%m-%d')::DATE END AS fecha_dia FROM feed_deliveries),
+s AS (SELECT *, max(fecha_dia) OVER (ORDER BY arrived_s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ultima_fecha
+      FROM d WHERE fecha_dia IS NOT NULL)
+SELECT delivery_id, arrived_s, id_empresa, id_persona, monto, fecha_dia, ultima_fecha, (ultima_fecha - fecha_dia)::INT AS dias_atraso
+FROM s WHERE ultima_fecha - fecha_dia > 90
+"""

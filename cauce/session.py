@@ -76,6 +76,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def files_state(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every file under ``path``: equal as long as nothing changed."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    found, files = [], p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return sorted(found)
+
+
 def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     """Create a small marker file once (for example a commit record) through the Hadoop file
     system. Returns False, and changes nothing, when the file already exists."""

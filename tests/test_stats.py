@@ -20,9 +20,8 @@ def brute_linear(values, p):
     return float(np.quantile(np.array(values, dtype=float), p))
 
 
-@pytest.mark.parametrize("seed,limit", [(0, 0), (1, 0), (2, stats.SINGLE_TASK_BYTES)])
-def test_exact_quantiles_match_brute_force(spark, seed, limit, monkeypatch):
-    monkeypatch.setattr(stats, "SINGLE_TASK_BYTES", limit)
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_exact_quantiles_match_brute_force(spark, seed):
     rng = random.Random(seed)
     rows = []
     cols = {"a": [rng.randint(-5, 5) for _ in range(301)],  # many ties
@@ -46,8 +45,8 @@ def test_running_totals_with_null_keys_and_small_buckets(spark):
     rows = [(None, float(i % 13), 1) for i in range(200)] + [("x", float(i), 2) for i in range(50)]
     df = spark.createDataFrame(rows, "k string, v double, w long")
     counts = df.groupBy("k", "v").agg(F.sum("w").alias("w"))
-    for limit in (0, stats.SINGLE_TASK_BYTES):  # the two-level ranges, then one window per key
-        cum = stats.running_totals(counts, ["k"], "v", ["w"], buckets=4, single_task_bytes=limit).collect()
+    for buckets in (2, 4):
+        cum = stats.running_totals(counts, ["k"], "v", ["w"], buckets=buckets).collect()
         assert len(cum) == 13 + 50
         for r in cum:
             vals = [x for x in rows if x[0] == r["k"] and x[1] <= r["v"]]
