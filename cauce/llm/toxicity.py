@@ -77,7 +77,7 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 8, rounds: int = 100,
     With two classes only the difference of their outputs matters, so that is what is summed."""
     data, offsets = text_bytes(texts)
     parts = []
-    for first, last in slices(offsets, 1 << 20):
+    for first, last in slices(offsets, 1 << 18):
         bags, rows = word_bags(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         owner = np.repeat(np.arange(last - first), np.diff(rows))
         # One entry for each n-gram of a document, however often it occurs there.
@@ -85,19 +85,25 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 8, rounds: int = 100,
         share = times / np.maximum(np.diff(rows), 1)[key // BUCKETS]
         parts.append(((first + key // BUCKETS).astype(np.int32), (key % BUCKETS).astype(np.int32), share.astype(np.float32)))
     document, bucket, share = (np.concatenate(column) for column in zip(*parts, strict=True))
-    known = np.bincount(bucket, minlength=BUCKETS)[bucket] >= SEEN
-    document, bucket, share = document[known], bucket[known], share[known]
-    count = np.zeros(len(texts))
-    used = np.unique(bucket)
-    bucket = np.searchsorted(used, bucket).astype(np.int32)
+    del parts
+    common = np.bincount(bucket, minlength=BUCKETS) >= SEEN
+    used, place = np.flatnonzero(common), (np.cumsum(common) - 1).astype(np.int32)
+    # Entries are summed in blocks, so a step needs little memory beyond them.
+    entries = []
+    for low in range(0, len(bucket), 1 << 19):
+        known = common[bucket[low : low + (1 << 19)]]
+        own, gram, weight = (column[low : low + (1 << 19)][known] for column in (document, bucket, share))
+        entries.append((own, place[gram], weight))
+    del document, bucket, share
     rng = np.random.default_rng(seed)
     values = [rng.normal(0, 0.01, (len(used), size)), rng.normal(0, 0.5, (size, 2)), np.zeros(2)]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     for step in range(1, rounds + 1):
         vectors, layer, bias = values
-        lead = np.bincount(document, share * (vectors @ (layer[:, 1] - layer[:, 0]))[bucket], len(count)) + bias[1] - bias[0]
+        each = vectors @ (layer[:, 1] - layer[:, 0])
+        lead = sum(np.bincount(own, weight * each[gram], len(labels)) for own, gram, weight in entries) + bias[1] - bias[0]
         error = (1 / (1 + np.exp(-np.clip(lead, -500, 500))) - labels) / len(labels)
-        pull = np.bincount(bucket, share * error[document], len(used))[:, None] * [-1, 1]
+        pull = sum(np.bincount(gram, weight * error[own], len(used)) for own, gram, weight in entries)[:, None] * [-1, 1]
         slopes = (pull @ layer.T, vectors.T @ pull, error.sum() * np.array([-1, 1]))
         for value, slope, (first, second) in zip(values, slopes, moments, strict=True):
             value *= 1 - DECAY
