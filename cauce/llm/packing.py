@@ -17,7 +17,7 @@ from .frames import Carried
 #: Pieces that one task packs together.
 GROUP = 100_000
 #: Words whose tokens a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 
 
 #: How byte-level tokenizers split a text before merging.
