@@ -142,10 +142,12 @@ def credit_risk_reports_job(spark: SparkSession, feed_path: str, risk_path: str,
     return read_reports(spark, out_dir)
 
 
-def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_reports(spark: SparkSession, out_dir: str, streamed: bool = False) -> DataFrame:
     """The reports written by :func:`credit_risk_reports_job`, with their report number."""
-    # Declared, because a run in which no row qualifies leaves no folder to tell the report from.
-    schema = T.StructType([*REPORT_SCHEMA.fields, T.StructField("report", T.IntegerType())])
+    # Declared, because a run in which no row qualifies leaves no folder to tell the report from. The
+    # file log of a stream's output takes it from the folders alone.
+    number = [] if streamed else [T.StructField("report", T.IntegerType())]
+    schema = T.StructType([*REPORT_SCHEMA.fields, *number])
     back = read_csv_typed(spark, out_dir, schema, sep="|", multiline=True)
     return back.select(*REPORT_COLUMNS)
 

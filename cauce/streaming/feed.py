@@ -196,4 +196,4 @@ def credit_risk_reports_stream(spark: SparkSession, feed_dir: str, risk: DataFra
 
 def read_stream_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows committed by :func:`credit_risk_reports_stream` (the file sink's log lists them)."""
-    return cr.read_reports(spark, out_dir)
+    return cr.read_reports(spark, out_dir, streamed=True)
