@@ -1,7 +1,7 @@
 """Feature engineering: bands, category vocabularies and indicators, vectors, splits, PCA.
 
-Vocabularies are fitted by one aggregate and capped, so the literal expressions built from them
-stay bounded; a column with more levels than the cap is an error rather than a silent blow-up.
+Indicator arrays come from a join with the category index, whatever the number of levels. Indicator
+columns need the levels on the driver, one column for each, so callers choose columns with few.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from cauce.operators.stats import value_counts
 
-MAX_LEVELS = 1000
-
-
 def category_index(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column and non-null value: its row count and index, 0 for the most frequent, ties by
     binary text order.
@@ -30,14 +27,9 @@ def category_index(df: DataFrame, cols: list[str]) -> DataFrame:
                          (F.row_number().over(order) - 1).cast("int").alias("indice"))
 
 
-def fit_vocabulary(df: DataFrame, cols: list[str], order: str = "frequency",
-                   max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+def fit_vocabulary(df: DataFrame, cols: list[str], order: str = "frequency") -> dict[str, list[str]]:
     """Levels of each column: by count descending then text (``frequency``), or sorted (``alpha``)."""
     counts = value_counts(df, cols, value_type="string").where(F.col("valor").isNotNull())
-    sizes = counts.groupBy("columna").count().collect()
-    too_many = [r["columna"] for r in sizes if r["count"] > max_levels]
-    if too_many:
-        raise ValueError(f"more than {max_levels} levels in {too_many}; not a categorical column")
     vocab: dict[str, list[tuple]] = {c: [] for c in cols}
     for r in counts.collect():
         vocab[r["columna"]].append((r["cnt"], r["valor"]))
@@ -46,34 +38,43 @@ def fit_vocabulary(df: DataFrame, cols: list[str], order: str = "frequency",
     return {c: sorted((v for _, v in lv), key=lambda s: s.encode()) for c, lv in vocab.items()}
 
 
-def indicator_array_of(col: str, levels: list[str], drop_last: bool = True) -> Column:
-    """Array of 0/1 doubles, one per level (all but the last with ``drop_last``); NULL or an
-    unseen level gives all zeros."""
-    keep = levels[:-1] if drop_last else levels
-    c = F.col(f"`{col}`")
-    if not keep:
-        return F.array().cast("array<double>")
-    return F.array(*[F.when(c == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in keep])
-
+def one_hot_long(df: DataFrame, cols: list[str], id_col: str) -> DataFrame:
+    """One row per input row and column: ``(id, columna, indicador)``, the 0/1 array of the value's
+    frequency index without the last level. NULL gives all zeros.
 
-def one_hot_long(df: DataFrame, cols: list[str], id_col: str, vocab: dict[str, list[str]]) -> DataFrame:
-    """One row per input row and column: ``(id, columna, indicador)`` dropping the last level."""
-    wide = df.select(id_col, *[indicator_array_of(c, vocab[c]).alias(c) for c in cols])
-    return wide.unpivot([id_col], cols, "columna", "indicador")
+    The array is made from the index and the number of levels, so a column may have any number.
+    """
+    index = category_index(df, cols)
+    levels = index.groupBy("columna").agg(F.count("*").cast("int").alias("__levels"))
+    long = df.select(id_col, *[F.col(f"`{c}`").cast("string").alias(c) for c in cols]).unpivot([id_col], cols, "columna", "valor")
+    placed = long.join(index.select("columna", "valor", "indice"), ["columna", "valor"], "left").join(F.broadcast(levels), "columna", "left")
+    size = F.greatest(F.col("__levels") - 1, F.lit(0))
+    marked = F.concat(F.array_repeat(F.lit(0.0), F.col("indice")), F.array(F.lit(1.0)),
+                      F.array_repeat(F.lit(0.0), size - F.col("indice") - 1))
+    return placed.select(id_col, "columna", F.when(F.col("indice") < size, marked)
+                         .otherwise(F.array_repeat(F.lit(0.0), F.coalesce(size, F.lit(0)))).alias("indicador"))
 
 
 def _safe_name(text: str) -> str:
     return re.sub(r"\W", "_", text)
 
 
-def dummy_names(col: str, levels: list[str]) -> list[str]:
-    """Column names ``col_level`` with non-word characters as ``_``; colliding names get ``_2``, ``_3``."""
-    seen: dict[str, int] = {}
+def dummy_names(col: str, levels: list[str], taken: set[str] | None = None) -> list[str]:
+    """Column names ``col_level`` with non-word characters as ``_``.
+
+    A name equal to an earlier one or to one in ``taken`` (lower-cased names, which the new ones join),
+    case aside as Spark compares them, gets the first free of ``_2``, ``_3`` and so on.
+    """
+    taken = set() if taken is None else taken
     names = []
     for lv in levels:
-        base = f"{col}_{_safe_name(lv)}"
-        seen[base] = seen.get(base, 0) + 1
-        names.append(base if seen[base] == 1 else f"{base}_{seen[base]}")
+        base = name = f"{col}_{_safe_name(lv)}"
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{base}_{number}"
+        taken.add(name.lower())
+        names.append(name)
     return names
 
 
@@ -84,10 +85,10 @@ def dummy_columns(df: DataFrame, cols: list[str], vocab: dict[str, list[str]] |
     NULL and levels outside the vocabulary give zeros in every indicator of that column.
     """
     vocab = vocab if vocab is not None else fit_vocabulary(df, cols)
-    new = {}
+    new, taken = {}, {c.lower() for c in df.columns}
     for c in cols:
         levels = vocab[c][1:] if drop_first else vocab[c]
-        for name, lv in zip(dummy_names(c, levels), levels, strict=True):
+        for name, lv in zip(dummy_names(c, levels, taken), levels, strict=True):
             new[name] = F.when(F.col(f"`{c}`") == F.lit(lv), F.lit(1.0)).otherwise(F.lit(0.0))
     out = df.withColumns(new)
     return out.drop(*cols) if drop_source else out

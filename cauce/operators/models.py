@@ -316,6 +316,9 @@ def fit_kmeans(df: DataFrame, features: list[str], k: int = 5, seeds: tuple[int,
         centres = sorted(new)
         if moved <= tol:
             break
+    else:
+        if refine and moved > 1e-4:
+            raise RuntimeError(f"centres still move by {moved} after {refine} further steps; raise max_iter or refine")
     return centres
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -271,10 +272,27 @@ def box_summary(df: DataFrame, cols: list[str], k: float = 3.0, whisker: float =
     return out.select("columna", "etapa", "n", "q1", "mediana", "q3", "bigote_inf", "bigote_sup")
 
 
+def _scaled_tail(t: np.ndarray) -> np.ndarray:
+    return np.array([math.log(math.erfc(z) / u) + z * z for u, z in zip(t, 2 / t - 2, strict=True)])
+
+
+# erfc(z) = t·exp(P(t) − z²) with t = 2/(2 + z): P is smooth, so a short Chebyshev series gives it for
+# 0 <= z <= 26. Beyond that erfc is below 1e-295.
+LARGEST_Z = 26.0
+TAIL_SERIES = np.polynomial.Chebyshev.interpolate(_scaled_tail, 30, domain=[2 / (2 + LARGEST_Z), 1])
+
+
+def normal_cdf_values(z: np.ndarray) -> np.ndarray:
+    """Standard normal distribution function Φ(z) = erfc(−z/√2)/2, within 1e-12; NaN stays NaN."""
+    x = np.minimum(np.abs(z) / math.sqrt(2.0), LARGEST_Z)
+    t = 2 / (2 + x)
+    tail = 0.5 * t * np.exp(TAIL_SERIES(t) - x * x)
+    return np.where(z > 0, 1 - tail, tail)
+
+
 @F.pandas_udf(T.DoubleType())
 def normal_cdf(z: pd.Series) -> pd.Series:
-    """Standard normal distribution function Φ(z) = erfc(−z/√2)/2, exact to double precision."""
-    return z.map(lambda v: 0.5 * math.erfc(-v / math.sqrt(2.0)) if v == v else float("nan"))
+    return pd.Series(normal_cdf_values(z.to_numpy(dtype=float)))
 
 
 def kolmogorov_tail(lam: Column, terms: int = 12) -> Column:

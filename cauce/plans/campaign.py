@@ -391,9 +391,7 @@ FROM c
 
 def campaign_one_hot(spark: SparkSession, root: str) -> DataFrame:
     """Per call and category column, the indicator array of its frequency index, last level dropped."""
-    df = calls(spark, root)
-    vocab = features.fit_vocabulary(df, ONE_HOT, order="frequency")
-    return features.one_hot_long(df, ONE_HOT, "call_id", vocab)
+    return features.one_hot_long(calls(spark, root), ONE_HOT, "call_id")
 
 
 def campaign_dummy_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -222,7 +222,7 @@ def staff_roster_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     declared schema; malformed rows would stop the job rather than turn into NULLs."""
     target = fresh_folder(spark, "staff-roster-csv")
     write_csv(roster(spark, root), target, sep="|")
-    return read_csv_typed(spark, target, STAFF_ROSTER, sep="|")
+    return read_csv_typed(spark, target, STAFF_ROSTER, sep="|", multiline=True)
 
 
 STAFF_ROSTER_CSV_ROUNDTRIP_SQL = "SELECT * FROM staff_roster"

@@ -3,8 +3,6 @@ per-person amount lists and partition resizing."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +12,6 @@ from cauce.operators.profiling import global_aggregates
 from cauce.operators.relational import distinct_with_copies, top_with_ties
 from cauce.sources.files import read_table
 
-# Amounts per list, on average, once a person's rows are split into several lists.
-LIST_CHUNK_ROWS = 100_000
-
-
 def flat(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "txn_flat")
 
@@ -54,37 +48,22 @@ SELECT id_persona, id_empresa, monto, fecha, count(*) AS copias FROM txn_flat GR
 """
 
 
-def amount_list_stats(df: DataFrame, key: str, value: str, threshold: float = 1_000.0,
-                      chunk_rows: int = LIST_CHUNK_ROWS) -> DataFrame:
-    """Per ``key``: collect the non-null ``value``s into lists and compute, with array functions,
-    the list length, sum (0 when empty), mean (NULL when empty), elements above ``threshold`` and
-    the sum of the doubled elements.
+def amount_stats(df: DataFrame, key: str, value: str, threshold: float = 1_000.0) -> DataFrame:
+    """Per ``key``: number of non-null ``value``s, their sum (0 without any), mean (NULL without any),
+    how many exceed ``threshold``, and the sum of the doubled values.
 
-    A key holding many rows (a third of the table, say) would make one unbounded list in one
-    task. So rows are first spread over ``ceil(largest key count / chunk_rows)`` chunks by a hash
-    of the row's position, each chunk's list is measured, and the measures are added up per key.
+    One partial aggregate: a key that holds a third of the rows still sends one row per task.
     """
-    sized = df.where(F.col(key).isNotNull())
-    largest = sized.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    chunks = max(1, math.ceil(largest / chunk_rows))
-    salted = sized.withColumn("__chunk", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(chunks)))
-    lists = salted.groupBy(key, "__chunk").agg(F.collect_list(value).alias("__l"))
-    parts = lists.select(
-        key,
-        F.size("__l").alias("__n"),
-        fc.array_sum_of("__l").alias("__s"),
-        F.size(fc.array_filter_of("__l", threshold)).alias("__big"),
-        fc.array_sum_of(fc.array_scaled_of("__l", 2)).alias("__s2"),
-    )
-    out = parts.groupBy(key).agg(F.sum("__n").cast("int").alias("n_montos"), F.sum("__s").alias("suma"),
-                                 F.sum("__big").cast("int").alias("n_mayor_1000"), F.sum("__s2").alias("suma_doble"))
-    return out.select(key, "n_montos", "suma", F.try_divide(F.col("suma"), F.col("n_montos")).alias("media"),
-                      "n_mayor_1000", "suma_doble")
+    amount = F.col(value)
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(amount).cast("int").alias("n_montos"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("suma"),
+        F.avg(amount).alias("media"), F.count_if(amount > threshold).cast("int").alias("n_mayor_1000"),
+        F.coalesce(F.sum(amount * 2), F.lit(0.0)).alias("suma_doble"))
 
 
 def person_amount_lists(spark: SparkSession, root: str) -> DataFrame:
-    """Per person id: amount list length, sum, mean, count above 1,000 and doubled sum."""
-    return amount_list_stats(flat(spark, root), "id_persona", "monto")
+    """Per person id: number of amounts, sum, mean, count above 1,000 and doubled sum."""
+    return amount_stats(flat(spark, root), "id_persona", "monto")
 
 
 PERSON_AMOUNT_LISTS_SQL = """

@@ -45,15 +45,15 @@ def read_csv_typed(
     schema: T.StructType,
     sep: str,
     *,
-    multiline: bool = True,
+    multiline: bool = False,
     mode: str = "FAILFAST",
 ) -> DataFrame:
     """CSV with a header and a declared schema.
 
     The separator is required, because a wrong one silently yields NULLs. Rows that do not fit the
-    schema stop the job (``FAILFAST``), and the header must name the schema's columns. Use
-    ``multiline=False`` for inputs known to have no line breaks inside values: such files split
-    into many tasks, while multi-line CSV is read one file per task.
+    schema stop the job (``FAILFAST``), and the header must name the schema's columns. A large file
+    is split into many tasks; pass ``multiline=True`` where values hold line breaks, which costs one
+    task per file.
     """
     return (
         _csv_reader(spark, sep, multiline)
@@ -64,7 +64,7 @@ def read_csv_typed(
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str, *, multiline: bool = True,
+def read_csv_inferred(spark: SparkSession, path: str, sep: str, *, multiline: bool = False,
                       sampling_ratio: float = 1.0) -> DataFrame:
     """CSV with a header and column types inferred from the text.
 
@@ -80,8 +80,9 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str, *, multiline: bo
 
 
 def read_json_nested(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                     *, mode: str = "PERMISSIVE") -> DataFrame:
-    """Line-delimited JSON with nested structs; a declared schema avoids the inference pass."""
+                     *, mode: str = "FAILFAST") -> DataFrame:
+    """Line-delimited JSON with nested structs; a declared schema avoids the inference pass. A malformed
+    line stops the job; with ``mode="PERMISSIVE"`` it becomes a record of NULLs."""
     reader = spark.read.option("mode", mode)
     if schema is not None:
         reader = reader.schema(schema)

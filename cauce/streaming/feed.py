@@ -52,11 +52,14 @@ def failing_rule_of() -> Column:
 
 
 def _run(query, timeout_s: float | None):
+    """Wait for the end of the stream; one that takes longer than ``timeout_s`` is stopped with an
+    error, as its output is incomplete. A later run goes on from the checkpoint."""
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
     if query.isActive:
         query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_s} seconds")
 
 
 # --- valid rows and quarantine ----------------------------------------------------------------------

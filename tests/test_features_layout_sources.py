@@ -37,10 +37,42 @@ def test_vocabulary_dummies_and_one_hot(spark):
     assert got[2] == (1.0, 0.0, 0.0) and got[1] == (0.0, 1.0, 0.0) and got[4] == (0.0, 0.0, 0.0)
     first = features.dummy_columns_drop_first(df, ["x"])
     assert first.columns == ["id", "x_a_b", "x_c"]  # sorted levels a-b, a.b, c without the first
-    hot = {r["id"]: r["indicador"] for r in features.one_hot_long(df, ["x"], "id", vocab).collect()}
+    hot = {r["id"]: r["indicador"] for r in features.one_hot_long(df, ["x"], "id").collect()}
     assert hot[2] == [1.0, 0.0] and hot[5] == [0.0, 0.0] and hot[4] == [0.0, 0.0]
-    with pytest.raises(ValueError):
-        features.fit_vocabulary(spark.range(30).selectExpr("cast(id as string) as x"), ["x"], max_levels=10)
+
+
+def test_one_hot_of_many_levels(spark):
+    df = spark.range(5000).selectExpr("id", "lpad(cast(id as string), 4, '0') as x")
+    out = features.one_hot_long(df, ["x"], "id")
+    row = out.selectExpr("count(*)", "count_if(size(indicador) = 4999)", "sum(aggregate(indicador, 0D, (a, b) -> a + b))",
+                         "count_if(array_position(indicador, 1D) = id + 1)").first()
+    assert tuple(row) == (5000, 5000, 4999.0, 4999)
+
+
+def test_indicator_columns_of_levels_that_differ_in_case(spark):
+    df = spark.createDataFrame([(1, "a", 0), (2, "A", 0), (3, "a", 0)], "id long, x string, X_a_2 int")
+    out = features.dummy_columns(df, ["x"])
+    assert out.columns == ["id", "x", "X_a_2", "x_a", "x_A_3"]
+    assert [tuple(r)[3:] for r in out.orderBy("id").collect()] == [(1.0, 0.0), (0.0, 1.0), (1.0, 0.0)]
+
+
+def test_one_large_csv_file_is_read_in_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "roster")
+    spark.range(200_000).selectExpr("id", "repeat('x', 50) as name").coalesce(1).write.option("header", True).csv(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2m")
+    try:
+        back = files.read_csv_inferred(spark, path, sep=",")
+        assert back.rdd.getNumPartitions() > 2 and back.count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_malformed_json_line_stops_the_job(spark, tmp_path):
+    # A line broken on purpose for this test.
+    (tmp_path / "feed.json").write_text('{"a": 1}\n{"a": \n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        files.read_json_nested(spark, str(tmp_path), "a int").collect()
 
 
 def test_category_index_ties_alphabetical(spark):
@@ -93,7 +125,7 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     df = spark.createDataFrame(rows, STAFF_ROSTER)
     path = fresh_folder(spark, "test-csv")
     files.write_csv(df, path, sep="|")
-    back = files.read_csv_typed(spark, path, STAFF_ROSTER, sep="|")
+    back = files.read_csv_typed(spark, path, STAFF_ROSTER, sep="|", multiline=True)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 

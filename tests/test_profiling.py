@@ -155,3 +155,10 @@ def test_describe_numeric_approximate_is_one_aggregate(spark):
     assert (approx["n"], approx["minimo"], approx["maximo"]) == (exact["n"], exact["minimo"], exact["maximo"])
     for q in ("q1", "mediana", "q3"):
         assert abs(approx[q] - exact[q]) <= 2.0  # within 0.1% of 1,000 ranks
+
+
+def test_normal_distribution_function_is_exact():
+    z = np.concatenate([np.linspace(-40, 40, 4001), [0.0, np.inf, -np.inf]])
+    expected = np.array([0.5 * math.erfc(-v / math.sqrt(2)) for v in z])
+    assert np.abs(profiling.normal_cdf_values(z) - expected).max() < 1e-12
+    assert np.isnan(profiling.normal_cdf_values(np.array([np.nan]))).all()
