@@ -24,12 +24,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with near fingerprints: the one with the smallest id.
 
-    Documents without an id stay, as none of them can stand for a group.
+    Groups are formed over rows, named by a hash of id and text, so different texts that share an id
+    or have none are judged apart. A document without an id stays only where no other of its group has one.
     """
-    grouped = simhash.simhash_components(docs.select("doc_id", "text"), size=4, radius=4)
-    first = grouped.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+    key = max(docs.columns, key=len) + "_row"  # longer than any column's name, so none has it
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text", F.col("text").isNull()))
+    grouped = simhash.simhash_components(rows.select(key, "doc_id", "text"), id_col=key, size=4, radius=4)
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first"))
+    kept = rows.join(first.select(f"first.{key}"), key, "left_semi").dropDuplicates([key])
+    return kept.select(docs.columns)
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
