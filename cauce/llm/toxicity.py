@@ -23,7 +23,7 @@ GRAMS = (3, 4, 5, 6)
 #: Training texts that an n-gram must occur in.
 SEEN = 3
 #: Share of every weight that a training step takes back, which keeps chance n-grams small.
-DECAY = 0.004
+DECAY = 0.002
 BUCKETS = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
