@@ -74,6 +74,7 @@ def word_bags(data: np.ndarray, offsets: np.ndarray) -> tuple[list[tuple[np.ndar
 def train(texts: pa.Array, labels: np.ndarray, size: int = 8, rounds: int = 100, rate: float = 0.3, seed: int = 7) -> SubwordModel:
     """Fit n-gram vectors of ``size`` numbers and the softmax layer together by Adam on all texts.
 
+    ``labels`` are 0, 1 or, where a text's labels differ, the share of 1.
     With two classes only the difference of their outputs matters, so that is what is summed."""
     data, offsets = text_bytes(texts)
     parts = []
@@ -117,19 +118,21 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 8, rounds: int = 100,
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", most: int = 3000) -> SubwordModel:
-    """Train on at most ``most`` labelled rows, taken by a hash of the text, so a rerun takes the same.
+    """Train on at most ``most`` different labelled texts, taken by a hash of the text, so a rerun takes the same.
 
-    Rows without a label are left out; a null text counts as empty. With no labelled row the model
-    scores every text 0.5.
+    A text counts once however often it is repeated, with the average of its labels, so one that makes
+    up much of the table does not crowd out others. Rows without a label are left out; a null text
+    counts as empty. With no labelled row the model scores every text 0.5.
     """
     text = F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit(""))
     sample = (
         labelled.where(F.col(quoted(label_col)).isin(0, 1)).select(text.alias("text"), F.col(quoted(label_col)).cast("int").alias("label"))
-        .orderBy(F.xxhash64("text"), "label").limit(most).toArrow()
+        .groupBy("text").agg(F.avg("label").alias("label"))
+        .orderBy(F.xxhash64("text"), "text").limit(most).toArrow()
     )
     if not sample.num_rows:
         return SubwordModel(np.zeros(BUCKETS), 0.0)
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(int))
+    return train(sample["text"].combine_chunks(), sample["label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

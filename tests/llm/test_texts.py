@@ -61,6 +61,18 @@ def test_toxicity_learns_misspellings(spark):
     assert toxicity.score_toxicity(probe, toxicity.fit_toxicity(empty)).first().score == 0.5
 
 
+def test_toxicity_learns_from_different_texts(spark):
+    """Copies of one text do not fill the training sample."""
+    rng = np.random.default_rng(2)
+    calm = [" ".join(rng.choice(["river", "stone", "green", "walk", "paper", "light"], 30)) for _ in range(60)]
+    # "grumblefuzz" stands for an insult.
+    rows = [(t + (" grumblefuzz" if i % 3 == 0 else ""), int(i % 3 == 0)) for i, t in enumerate(calm)] * 60
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"), most=60)
+    probe = spark.createDataFrame([(1, calm[0] + " grumblefuzz"), (2, calm[1])], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(probe, model).collect()}
+    assert score[1] > 0.5 > score[2]
+
+
 def test_packing(spark):
     from tokenizers import Tokenizer
 
