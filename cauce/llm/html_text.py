@@ -11,7 +11,8 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,23 +28,63 @@ MARKUP = re.compile(
 )
 CONTAINERS = frozenset("body main article section div nav header footer aside form dialog menu table ul ol dl figure fieldset".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre address tr td th caption figcaption hr details summary head html".split())
-#: Elements, and words in a class, id or role, that mark what is not the article.
-APART = frozenset("nav footer aside form dialog menu button".split())
+#: Elements that are not the article, and classes, ids and roles that mark others as such.
+APART = frozenset("nav footer aside dialog menu button".split())
 APART_NAMES = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|cookies?|consent|notice|sidebar|menu|nav\w*|breadcrumbs?|comments?|share|social|promo\w*|sponsor\w*|newsletter|related|popup|modal|footer|masthead)(?![a-z])""",
+    r"ads?|advert\w*|banner|cookies?|consent|notice|sidebar|menu|nav\w*|breadcrumbs?|comments?|share|social|promo\w*|sponsor\w*|newsletter|related|popup|modal|footer|masthead",
     re.IGNORECASE,
 )
-NAME = re.compile(r"""(?:class|id)\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
-
+#: Elements that no class, id or role marks.
+WHOLE = frozenset("html head body main article".split())
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+LISTS, CELLS = frozenset("ul ol menu dl table".split()), frozenset("table td th".split())
+#: Open elements that a start tag ends, as their own end tags may be left out.
+ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Elements beyond which an end tag does not reach, where these are not all but a table.
+HELD = dict.fromkeys(("li", "dt", "dd"), LISTS | CELLS) | dict.fromkeys(("table", "tr", "td", "th", "caption"), frozenset(["table"]))
+
+
+@dataclass(slots=True, eq=False)
+class Element:
+    """A block element. ``token`` names the containers down to it, and ``places`` tells where each starts.
+
+    ``marked``: its attributes, or being a form, say that it is not the article; ``apart``: it is
+    inside an element that never is. ``letters`` counts the text inside.
+    """
 
-def text_blocks(page: str) -> Iterator[tuple[dict[str, int], str]]:
-    """(open containers and where each starts, text) of every block outside the parts that are not the article."""
-    path: list[tuple[str, str, int]] = []
-    apart: list[str] = []  # open elements from the outermost one that is left out
+    name: str
+    above: Element | None
+    token: str
+    places: dict[str, int]
+    marked: bool = False
+    apart: bool = False
+    letters: int = 0
+    shown: bool = True
+
+    def within(self, names: Container[str], beyond: Container[str] = ()) -> Element | None:
+        """The innermost of the open elements called one of ``names``, as far as the first in ``beyond``."""
+        at = self
+        while at.above:
+            if at.name in names:
+                return at
+            if at.name in beyond:
+                return None
+            at = at.above
+        return None
+
+
+def text_blocks(page: str) -> list[tuple[dict[str, int], str]]:
+    """(open containers and where each starts, text) of every block outside the parts that are not the article.
+
+    A marked element that holds most of the text is the page's wrapper and stays.
+    """
+    root = here = Element("", None, "", {})
+    elements: list[Element] = []
+    blocks: list[tuple[Element, str]] = []
     words: list[str] = []
     last = 0
     for tag in [*MARKUP.finditer(page), None]:
-        if not apart:
+        if not here.apart:
             words.append(page[last : tag.start() if tag else len(page)])
         last = tag.end() if tag else last
         name = (tag[3] or "").lower() if tag else "html"
@@ -51,27 +92,38 @@ def text_blocks(page: str) -> Iterator[tuple[dict[str, int], str]]:
             words.append(" ")
         if name not in BLOCKS and name != "button":
             continue
-        if not apart:
-            if text := " ".join(html.unescape("".join(words)).split()):
-                yield {token: start for _, token, start in path}, text
-            words = []
+        if text := " ".join(html.unescape("".join(words)).split()):
+            blocks.append((here, text))
+        words = []
         if tag is None:
-            return
+            break
         if tag[2]:
-            if apart:
-                if name in apart:
-                    del apart[len(apart) - 1 - apart[::-1].index(name) :]
-            elif any(name == open_ for open_, _, _ in path):
-                while path.pop()[0] != name:
-                    pass
-        elif apart:
-            if name == apart[0]:
-                apart.append(name)
-        elif name in APART or APART_NAMES.search(tag[4]) or name == "header" and not any(open_ in ("article", "main") for open_, _, _ in path):
-            apart.append(name)
-        elif name in CONTAINERS:
-            label = NAME.search(tag[4])
-            path.append((name, f"{path[-1][1] if path else ''}>{name}{'.' + label[1] if label else ''}", tag.start()))
+            if ended := here.within({name}, HELD.get(name, CELLS)):
+                here = ended.above
+            continue
+        if here.name == "p" and name != "button":
+            here = here.above
+        if name in ENDED and (ended := here.within(ENDED[name], LISTS)):
+            here = ended.above
+        if name == "hr":
+            continue
+        values = {key.lower(): value.strip("\"'").split() for key, value in ATTRIBUTE.findall(tag[4])} if tag[4] else {}
+        token, places = here.token, here.places
+        if name in CONTAINERS:
+            label = next((values[key][0] for key in ("class", "id") if values.get(key)), "")
+            token = f"{token}>{name}{'.' + label if label else ''}"
+            places = places | {token: tag.start()}
+        marked = name == "form" or name not in WHOLE and any(APART_NAMES.fullmatch(v) for key in ("class", "id", "role") for v in values.get(key, ()))
+        apart = here.apart or name in APART or name == "header" and not here.within({"article", "main"})
+        here = Element(name, here, token, places, marked, apart)
+        elements.append(here)
+    for element, text in blocks:
+        element.letters += len(text)
+    for element in reversed(elements):
+        element.above.letters += element.letters
+    for element in elements:
+        element.shown = element.above.shown and not (element.marked and 2 * element.letters <= root.letters)
+    return [(element.places, text) for element, text in blocks if element.shown]
 
 
 def containers(blocks: list[tuple[dict[str, int], str]]) -> dict[str, tuple[int, int]]:
@@ -96,7 +148,7 @@ def slot(found: dict[str, int]) -> str:
 
 def main_text(page: str, template: str | None) -> str:
     """Text of the template's slot, or of the page's own slot where the page does not have it."""
-    blocks = list(text_blocks(page))
+    blocks = text_blocks(page)
     if not any(template in path for path, _ in blocks):
         template = slot({token: letters for token, (_, letters) in containers(blocks).items()})
     return "\n\n".join(text for path, text in blocks if template in path or not template)
@@ -124,7 +176,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             rows = [
                 {"host": h, "page": i, "token": t, "times": n, "letters": c}
                 for h, i, p in zip(batch["host"].to_pylist(), batch["row_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-                for t, (n, c) in [("", (1, 0)), *containers(list(text_blocks(p or ""))).items()]
+                for t, (n, c) in [("", (1, 0)), *containers(text_blocks(p or "")).items()]
             ]
             yield pa.RecordBatch.from_pylist(rows, schema=TOKENS)
 

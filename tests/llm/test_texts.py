@@ -48,6 +48,24 @@ def test_main_text(spark):
     assert got == {1: "A & B\n\none two three", 2: "A & B\n\n1 two three", 3: "Only text", 4: "", 5: "Only text"}
 
 
+def test_names_do_not_hide_the_article(spark):
+    pages = {
+        "<body class='has-sidebar'><p>the text</p></body>": "the text",
+        "<body class=sidebar><article class='post comments'><p>the text</p></article></body>": "the text",
+        "<body><div class='content-with-sidebar'><p>the text</p></div></body>": "the text",
+        "<body><div id=menu><p>the text of the wrapper</p><div class=social>x</div></div></body>": "the text of the wrapper",
+        "<body><form><p>the text</p></form></body>": "the text",
+        "<body><hr class=social><p>the text</p></body>": "the text",
+        "<body><div><p class=notice>x<p>the text</div></body>": "the text",
+        "<body><ul><li class=promo>x<li>the text</ul><p>and more</body>": "the text\n\nand more",
+        "<body><ul><li class=promo><ul><li>x</ul>y</ul><p>the text</body>": "the text",
+        "<body><div class='box ad'>x</div><p>the text</p></body>": "the text",
+    }
+    rows = spark.createDataFrame([(i, None, page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(rows).collect()}
+    assert [got[i] for i in range(len(pages))] == list(pages.values())
+
+
 def test_toxicity_learns_misspellings(spark):
     rng = np.random.default_rng(1)
     calm = [" ".join(rng.choice(["river", "stone", "green", "walk", "paper", "light"], 30)) for _ in range(120)]
