@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,20 @@ NOTICES = {
 }
 
 
+def marks(notice: list[str], others: list[list[str]], need: int) -> str:
+    """A regular expression for what tells ``notice`` from related ones: pairs of neighbouring words that a text must hold.
+
+    These are its version numbers with the word before, and the pairs that another licence's notice
+    lacks although it holds ``need`` of the words. A final zero is no part of a version.
+    """
+    pairs = list(pairwise(notice))
+    wanted = [(a, b) for a, b in pairs if b.isdigit() and b != "0"]
+    for other in others:
+        if len({*notice} & {*other}) >= need:
+            wanted += [pair for pair in pairs if pair not in set(pairwise(other))]
+    return "^" + "".join(f"(?=.* {re.escape(a)} {re.escape(b)} )" for a, b in dict.fromkeys(wanted))
+
+
 def scan_licenses(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None, threshold: float = 0.8
 ) -> DataFrame:
@@ -38,7 +54,8 @@ def scan_licenses(
 
     A phrase counts where its words stand one after the other. A notice counts where a block of text
     holds ``threshold`` or more of its distinct words; a block reaches from a word of the notice as
-    far to both sides as the notice is long. With the words of a notice ordered from the rarest in the
+    far to both sides as the notice is long. The block must also hold the version and the other words
+    that tell the notice from those of related licences. With the words of a notice ordered from the rarest in the
     corpus on, such a block must hold one of the first few, so texts and notices meet only there;
     blocks too short to reach the threshold are passed over, and the rest are compared exactly.
 
@@ -56,7 +73,10 @@ def scan_licenses(
         (i, tokens, label, exact, len(tokens) if exact else math.ceil(threshold * len(set(tokens)) - 1e-9), len(tokens) if exact else len(set(tokens)))
         for i, (tokens, label, exact) in enumerate(stated)
     ]
-    wanted = spark.createDataFrame(rows, "wanted_id int, tokens array<string>, label string, exact boolean, need int, size int")
+    rows = [
+        (*row, "" if row[3] else marks(row[1], [tokens for tokens, label, exact in stated if not exact and label != row[2]], row[4])) for row in rows
+    ]
+    wanted = spark.createDataFrame(rows, "wanted_id int, tokens array<string>, label string, exact boolean, need int, size int, marks string")
     first = wanted.select("wanted_id", F.posexplode("tokens").alias("place", "word")).groupBy("wanted_id", "word").agg(F.min("place").alias("place"))
     ordered = with_frequencies(texts, first).groupBy("wanted_id").agg(F.array_sort(F.collect_list(F.struct("frequency", "word", "place"))).alias("order"))
     # A phrase needs all its words, so one must do; a notice may lack ``size - need`` of them.
@@ -66,7 +86,7 @@ def scan_licenses(
     around = "slice(words, greatest(pos - size(tokens) + 2, 1), 2 * size(tokens) - 1)"
     match = F.expr(
         f"""if(exact, pos >= place AND slice(words, greatest(pos - place, 0) + 1, size(tokens)) = tokens,
-               size(words) >= need AND size(array_intersect({around}, tokens)) >= need)"""
+               size(words) >= need AND size(array_intersect({around}, tokens)) >= need AND concat(' ', array_join({around}, ' '), ' ') RLIKE marks)"""
     )
     held = F.expr(f"if(exact, 1D, size(array_intersect({around}, tokens)) / size)")
     found = meet(texts, prefix, match, held=held)

@@ -40,6 +40,18 @@ def test_licenses(spark):
     assert got[5].labels == ""
 
 
+def test_related_licenses(spark):
+    work = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {
+        work.format(""): "cc-by", work.format("-NonCommercial"): "cc-by-nc", work.format("-ShareAlike"): "",
+        work.format("") + " " + work.format("-NonCommercial"): "cc-by,cc-by-nc",
+        "Licensed under the GNU General Public License, version 2": "", "Licensed under the GNU General Public License, version 2. Section 3": "",
+        "Licensed under the GNU General Public License, version 3": "gpl-3", "Licensed under the Apache License, Version 2.0": "apache-2",
+    }
+    got = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_main_text(spark):
     page = "<html><title>t</title><nav><li>menu</li></nav><div class='ad'>buy</div><article><h1>A &amp; B</h1><p>one\n <b>two</b><br>three</p></article><div id=comments><p>hi</p></div><footer>end</footer>"
     plain = "<body><div class=menu>x</div><div class=content><p>Only text</p><script>var a='</p>';</script></div></body>"
