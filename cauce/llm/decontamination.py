@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cauce.operators.layout import materialize
 
-from .frames import quoted
+from .frames import quoted, repeated
 from .rare_words import meet, with_frequencies, words
 
 
@@ -23,7 +23,7 @@ def benchmark_matches(
     Returns the id, ``n_words``, ``n_hit`` (words inside any occurrence), ``n_items``, ``items``
     (ids of the items with occurring windows, sorted as text) and ``contaminated`` (a hit, and 5% of
     the words or more). Null and empty texts have no words; items without words match nothing; items
-    with a null id count for hits only; rows equal in id and text give one result row.
+    with a null id count for hits only. Every row is kept, repeats included.
     """
     text = F.col(quoted(text_col)).cast("string")
     texts = docs.select(F.xxhash64(F.col(quoted(id_col)), text).alias("row_id"), words(text).alias("words"))
@@ -46,10 +46,10 @@ def benchmark_matches(
         found.where("window_id IS NOT NULL").select("row_id", "window_id").distinct().join(named.select("window_id", F.explode("items").alias("item")), "window_id")
         .groupBy("row_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
-    ids = docs.select(F.col(quoted(id_col)).alias(id_col), F.xxhash64(F.col(quoted(id_col)), text).alias("row_id")).distinct()
+    ids = docs.groupBy(F.col(quoted(id_col)).alias(id_col), F.xxhash64(F.col(quoted(id_col)), text).alias("row_id")).agg(F.count("*").cast("int").alias("copies"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     items_ = F.coalesce("items", F.array().cast("array<string>"))
     return (
-        ids.join(hits, "row_id").join(matched, "row_id", "left")
+        repeated(ids.join(hits, "row_id"), "copies").join(matched, "row_id", "left")
         .select(id_col, "n_words", n_hit.alias("n_hit"), F.size(items_).cast("long").alias("n_items"), items_.alias("items"), ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
     )

@@ -10,6 +10,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def repeated(frame: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column."""
+    kept = [F.col(quoted(c)) for c in frame.columns if c != times]
+    return frame.select(*kept, F.explode(F.array_repeat(F.lit(True), F.col(quoted(times)))).alias(times)).drop(times)
+
+
 class Carried:
     """A table reduced to (row_id, text, rest) for an operator's own work.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cauce.operators.layout import materialize
 
-from .frames import quoted
+from .frames import quoted, repeated
 from .rare_words import meet, with_frequencies, words
 
 #: Phrases that name a licence, and its label.
@@ -62,7 +62,7 @@ def scan_licenses(
     Returns the id, ``n_words``, ``n_base`` (places of phrases), ``first_word`` and ``last_word``
     (smallest and largest start), ``base_labels`` and ``labels`` (distinct, sorted, comma-joined;
     empty if none) and ``score`` (1 for a phrase, else the largest containment that counted, or 0).
-    Null and empty texts mention nothing; rows equal in id and text give one result row.
+    Null and empty texts mention nothing. Every row is kept, repeats included.
     """
     spark: SparkSession = docs.sparkSession
     text = F.col(quoted(text_col)).cast("string")
@@ -96,5 +96,7 @@ def scan_licenses(
         F.max("n_words").alias("n_words"), F.count(phrase).alias("n_base"), F.min(phrase).cast("long").alias("first_word"), F.max(phrase).cast("long").alias("last_word"),
         labels(F.expr("if(exact, label, null)")).alias("base_labels"), labels("label").alias("labels"), F.coalesce(F.max("held"), F.lit(0.0)).alias("score"),
     )
-    ids = docs.select(F.col(quoted(id_col)).alias(id_col), F.xxhash64(F.col(quoted(id_col)), text).alias("row_id")).distinct()
-    return ids.join(materialize(scored), "row_id").drop("row_id")
+    ids = docs.groupBy(F.col(quoted(id_col)).alias(id_col), F.xxhash64(F.col(quoted(id_col)), text).alias("row_id")).agg(F.count("*").cast("int").alias("copies"))
+    # Each copy of a row brought its places into the count.
+    joined = ids.join(materialize(scored), "row_id").withColumn("n_base", F.expr("n_base DIV copies"))
+    return repeated(joined, "copies").drop("row_id")

@@ -40,6 +40,16 @@ def test_licenses(spark):
     assert got[5].labels == ""
 
 
+def test_repeated_rows_stay(spark):
+    text = "Released under the MIT License. Also under the MIT license"
+    docs = spark.createDataFrame([(1, text), (1, text), (1, text), (1, "other"), (None, text), (None, text), (2, None), (2, None)], "doc_id long, text string")
+    found = scan_licenses(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_base) for r in found) == [(0, 10, 2)] * 2 + [(1, 1, 0)] + [(1, 10, 2)] * 3 + [(2, 0, 0)] * 2
+    items = spark.createDataFrame([(5, "under the mit license")], "item_id long, text string")
+    found = benchmark_matches(docs, items, width=4).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in found) == [(0, 10, 8)] * 2 + [(1, 1, 0)] + [(1, 10, 8)] * 3 + [(2, 0, 0)] * 2
+
+
 def test_related_licenses(spark):
     work = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
     texts = {
