@@ -15,6 +15,12 @@ from cauce.llm import decontamination, packing, queries, simhash, suffix_dedup,
 from cauce.operators.layout import materialize
 
 
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a hash of id and text, and the name of its column."""
+    key = max(docs.columns, key=len) + "_row"  # longer than any column's name, so none has it
+    return docs.withColumn(key, F.xxhash64("doc_id", "text", F.col("text").isNull())), key
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
     scored = toxicity.score_toxicity(docs, queries.toxicity_model(spark, folder))
@@ -27,8 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Groups are formed over rows, named by a hash of id and text, so different texts that share an id
     or have none are judged apart. A document without an id stays only where no other of its group has one.
     """
-    key = max(docs.columns, key=len) + "_row"  # longer than any column's name, so none has it
-    rows = docs.withColumn(key, F.xxhash64("doc_id", "text", F.col("text").isNull()))
+    rows, key = with_row_key(docs)
     grouped = simhash.simhash_components(rows.select(key, "doc_id", "text"), id_col=key, size=4, radius=4)
     first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first"))
     kept = rows.join(first.select(f"first.{key}"), key, "left_semi").dropDuplicates([key])
@@ -42,9 +47,13 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up 5% or more."""
-    found = decontamination.benchmark_matches(docs.select("doc_id", "text"), queries.read(spark, folder, "benchmark"), width=13)
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents of which benchmark passages make up 5% or more.
+
+    Rows are judged under a hash of id and text, so different texts that share an id or have none are judged apart.
+    """
+    rows, key = with_row_key(docs)
+    found = decontamination.benchmark_matches(rows.select(key, "text"), queries.read(spark, folder, "benchmark"), id_col=key, width=13)
+    return rows.join(found.where("contaminated").select(key), key, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
