@@ -75,8 +75,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.SubwordModel:
     """Trained on labelled documents but for the quarter held out."""
-    labelled = read(spark, folder, "documents", "doc_id", "text").join(read(spark, folder, "labels", "doc_id", "toxic"), "doc_id")
-    return toxicity.fit_toxicity(labelled.where(~held_out("doc_id")))
+    labels = read(spark, folder, "labels", "doc_id", "toxic").where(~held_out("doc_id"))
+    return toxicity.fit_toxicity(read(spark, folder, "documents", "doc_id", "text"), labels)
 
 
 def held_out(id_col: str) -> Column:

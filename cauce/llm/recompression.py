@@ -25,7 +25,7 @@ ROUNDS = 2
 #: Neighbouring symbols that name a window together.
 SYMBOLS = 3
 #: Words handled at a time.
-CHUNK = 1 << 18
+CHUNK = 1 << 16
 _LOW = U64((1 << 20) - 1)
 
 
@@ -118,7 +118,7 @@ def compressed_windows(width: int):
         for batch in batches:
             data, offsets = text_bytes(batch["text"])
             ids = batch["row_id"].to_numpy()
-            for first, last in slices(offsets, 1 << 22):
+            for first, last in slices(offsets, 1 << 20):
                 part = data[offsets[first] : offsets[last]]
                 starts, ends, rows = word_spans(part, offsets[first : last + 1] - offsets[first])
                 names = word_names(part, starts, ends)

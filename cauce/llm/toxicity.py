@@ -117,19 +117,23 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 8, rounds: int = 100,
     return SubwordModel(weights, float(bias[1] - bias[0]))
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", most: int = 3000) -> SubwordModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most: int = 3000) -> SubwordModel:
     """Train on at most ``most`` different labelled texts, taken by a hash of the text, so a rerun takes the same.
 
-    A text counts once however often it is repeated, with the average of its labels, so one that makes
-    up much of the table does not crowd out others. Rows without a label are left out; a null text
+    ``labels`` names documents by ``id_col``. Only ids and hashes are joined; the chosen texts are fetched
+    afterwards. A text counts once however often it is repeated, with the average of its labels, so one that
+    makes up much of the table does not crowd out others. Rows without a label are left out; a null text
     counts as empty. With no labelled row the model scores every text 0.5.
     """
-    text = F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit(""))
-    sample = (
-        labelled.where(F.col(quoted(label_col)).isin(0, 1)).select(text.alias("text"), F.col(quoted(label_col)).cast("int").alias("label"))
-        .groupBy("text").agg(F.avg("label").alias("label"))
-        .orderBy(F.xxhash64("text"), "text").limit(most).toArrow()
+    key, text = F.col(quoted(id_col)), F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit(""))
+    label = F.col(quoted(label_col))
+    marked = labels.where(label.isin(0, 1)).select(key.alias("id"), label.cast("int").alias("label"))
+    chosen = (
+        docs.select(key.alias("id"), F.xxhash64(text).alias("name")).join(marked, "id")
+        .groupBy("name").agg(F.avg("label").alias("label")).orderBy("name").limit(most)
     )
+    named = docs.select(text.alias("text")).withColumn("name", F.xxhash64("text"))
+    sample = named.join(F.broadcast(chosen), "name").groupBy("name").agg(F.min("text").alias("text"), F.first("label").alias("label")).orderBy("name").toArrow()
     if not sample.num_rows:
         return SubwordModel(np.zeros(BUCKETS), 0.0)
     return train(sample["text"].combine_chunks(), sample["label"].to_numpy())

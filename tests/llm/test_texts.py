@@ -88,17 +88,22 @@ def test_names_do_not_hide_the_article(spark):
     assert [got[i] for i in range(len(pages))] == list(pages.values())
 
 
+def labelled(spark, rows):
+    """Documents and their labels as two tables."""
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return table.drop("toxic"), table.drop("text")
+
+
 def test_toxicity_learns_misspellings(spark):
     rng = np.random.default_rng(1)
     calm = [" ".join(rng.choice(["river", "stone", "green", "walk", "paper", "light"], 30)) for _ in range(120)]
     # "grumblefuzz" stands for an insult.
     rows = [(i, t + (" grumblefuzz" if i % 3 == 0 else ""), int(i % 3 == 0)) for i, t in enumerate(calm)]
-    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    model = toxicity.fit_toxicity(*labelled(spark, rows))
     probe = spark.createDataFrame([(1, calm[0] + " Grumblefuzzz!"), (2, calm[1]), (3, None), (4, "")], "doc_id long, text string")
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(probe, model).collect()}
     assert score[1] > 0.5 > score[2] and score[3] == score[4] and 0 <= score[3] <= 1
-    empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
-    assert toxicity.score_toxicity(probe, toxicity.fit_toxicity(empty)).first().score == 0.5
+    assert toxicity.score_toxicity(probe, toxicity.fit_toxicity(*labelled(spark, []))).first().score == 0.5
 
 
 def test_toxicity_learns_from_different_texts(spark):
@@ -106,8 +111,8 @@ def test_toxicity_learns_from_different_texts(spark):
     rng = np.random.default_rng(2)
     calm = [" ".join(rng.choice(["river", "stone", "green", "walk", "paper", "light"], 30)) for _ in range(60)]
     # "grumblefuzz" stands for an insult.
-    rows = [(t + (" grumblefuzz" if i % 3 == 0 else ""), int(i % 3 == 0)) for i, t in enumerate(calm)] * 60
-    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"), most=60)
+    rows = [(i + 60 * k, t + (" grumblefuzz" if i % 3 == 0 else ""), int(i % 3 == 0)) for i, t in enumerate(calm) for k in range(60)]
+    model = toxicity.fit_toxicity(*labelled(spark, rows), most=60)
     probe = spark.createDataFrame([(1, calm[0] + " grumblefuzz"), (2, calm[1])], "doc_id long, text string")
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(probe, model).collect()}
     assert score[1] > 0.5 > score[2]
