@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, embeddings, html_text, licenses, packing, recompression, simhash, suffix_dedup, toxicity, web_archive
+from . import alignment, conversation_trie, decontamination, embeddings, html_text, licenses, packing, quality, recompression, simhash, suffix_dedup, toxicity, web_archive
 
 
 def read(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
@@ -73,6 +73,31 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens by two vocabularies, aligned where both end."""
+    found = alignment.align_tokens(read(spark, folder, "documents", "doc_id", "text"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, token figures and verdict of every document."""
+    return quality.judge_quality(read(spark, folder, "documents", "doc_id", "text", "lang")).drop("lang")
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix trie of conversations, each node with a digest of the conversations that end there.
+
+    ``turns`` has conv_id, turn, role and text; ``conversations`` has the conv_id of all, also of those without turns.
+    """
+    trie = conversation_trie.build_trie(turns, conversations)
+    digests = conversation_trie.ids_digest(trie.ends, "node", "conv_id")
+    return trie.nodes.join(digests, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.SubwordModel:
     """Trained on labelled documents but for the quarter held out."""
     labels = read(spark, folder, "labels", "doc_id", "toxic").where(~held_out("doc_id"))
