@@ -41,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut strings of 400 or more bytes that documents repeat."""
-    kept = suffix_dedup.drop_repeated_strings(docs, width=400)
+    """Cut strings of 200 or more bytes that documents repeat: passages of about 35 words, or 50 short ones."""
+    kept = suffix_dedup.drop_repeated_strings(docs, width=200)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
