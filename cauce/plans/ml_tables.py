@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cauce.operators import evaluation, models
 from cauce.operators.cleaning import drop_incomplete
+from cauce.operators.clustering import compare_cluster_counts
 from cauce.operators.features import split_fraction_of
 from cauce.sources.files import read_table
 
@@ -111,6 +112,13 @@ def segment_shoppers(spark: SparkSession, root: str, k: int = 5, train_share: fl
         rows, "cluster int, centro_ingreso double, centro_puntaje double, n_train long, n_test long")
 
 
+def shopper_cluster_count(spark: SparkSession, root: str) -> DataFrame:
+    """Cost and mean silhouette of grouping all shoppers by income and spending score into two to ten
+    clusters, to choose the number of groups."""
+    found = compare_cluster_counts(read_table(spark, root, "mall_shoppers"), SHOPPER_FEATURES, range(2, 11))
+    return found.select("k", F.col("cost").alias("costo"), F.col("silhouette").alias("silueta"))
+
+
 HOUSING_SCHEMA_TYPES = {"listing_id": "long", "avg_area_income": "double", "avg_area_house_age": "double",
                         "avg_area_number_of_rooms": "double", "avg_area_number_of_bedrooms": "double",
                         "area_population": "double", "price": "double", "address": "string"}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cauce.functions import columns as fc
+from cauce.operators.chains import chain_figures
 from cauce.operators.relational import latest_per_key, top_groups
 from cauce.sources.files import read_csv_typed, read_table, write_partitioned
 from cauce.sources.schemas import OUTBREAK_CASES, PATIENT_INFO
@@ -154,6 +155,32 @@ FROM patient_info
 """
 
 
+def infection_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient: the first patient of the infection chain, the steps from there, how many people the
+    patient infected directly, and the size of the whole chain.
+
+    A patient infected by nobody on file starts a chain. Records that name each other in a circle have no
+    first patient, and neither have those infected from one.
+    """
+    people = current_records(patients(spark, root)).select("patient_id", "infected_by")
+    return chain_figures(people, "patient_id", "infected_by").select(
+        "patient_id", F.col("origin").alias("origin_id"), F.col("generation").cast("int").alias("generation"),
+        F.col("children").alias("direct_infections"), "chain_size")
+
+
+INFECTION_CHAINS_SQL = f"""
+WITH RECURSIVE p AS (SELECT patient_id, infected_by FROM ({LATEST_PATIENT_RECORDS_SQL})),
+c AS (SELECT patient_id, patient_id AS origin_id, 0 AS generation FROM p
+      WHERE infected_by IS NULL OR infected_by NOT IN (SELECT patient_id FROM p)
+      UNION ALL SELECT p.patient_id, c.origin_id, c.generation + 1 FROM p JOIN c ON p.infected_by = c.patient_id),
+d AS (SELECT infected_by, count(*) AS n FROM p GROUP BY infected_by),
+s AS (SELECT origin_id, count(*) AS n FROM c GROUP BY origin_id)
+SELECT p.patient_id, c.origin_id, c.generation, coalesce(d.n, 0) AS direct_infections, s.n AS chain_size
+FROM p LEFT JOIN c ON c.patient_id = p.patient_id LEFT JOIN d ON d.infected_by = p.patient_id
+LEFT JOIN s ON s.origin_id = c.origin_id
+"""
+
+
 def province_daily_cases(spark: SparkSession, root: str) -> DataFrame:
     """Daily confirmed, released, deceased and active patients per province, with a seven-day total.
 

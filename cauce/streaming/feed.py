@@ -51,7 +51,7 @@ def failing_rule_of() -> Column:
             .when(F.col("fecha_dia").isNull(), F.lit("fecha")))
 
 
-def _run(query, timeout_s: float | None):
+def run_to_end(query, timeout_s: float | None):
     """Wait for the end of the stream; one that takes longer than ``timeout_s`` is stopped with an
     error, as its output is incomplete. A later run goes on from the checkpoint."""
     query.awaitTermination(timeout_s)
@@ -83,7 +83,7 @@ def valid_transactions_stream(spark: SparkSession, feed_dir: str, valid_dir: str
                .option("checkpointLocation", ck).trigger(availableNow=True).start()
                for frame, path, ck in sinks]
     for query in queries:
-        _run(query, timeout_s)
+        run_to_end(query, timeout_s)
 
 
 def read_sink(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
@@ -113,7 +113,7 @@ def company_daily_totals_stream(spark: SparkSession, feed_dir: str, table_dir: s
 
     query = (records.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    _run(query, timeout_s)
+    run_to_end(query, timeout_s)
 
 
 def _committed(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
@@ -194,7 +194,7 @@ def credit_risk_reports_stream(spark: SparkSession, feed_dir: str, risk: DataFra
              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
              .option("path", out_dir).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    _run(query, timeout_s)
+    run_to_end(query, timeout_s)
 
 
 def read_stream_reports(spark: SparkSession, out_dir: str) -> DataFrame:

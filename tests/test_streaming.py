@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cauce.plans import credit_risk
 from cauce.session import fresh_folder
@@ -103,3 +104,24 @@ def test_stream_reports_equal_batch_reports(spark):
     # person 2 has two attribute versions and two transactions: four rows in report 2
     assert [r[0] for r in got] == [1, 2, 2, 2, 2]
     assert got[0][-1] == pytest.approx(4.0 / 7)
+
+
+def test_scored_calls_survive_a_restart(spark, small):
+    """Calls arrive in two runs; odd texts and missing values are scored too, and a rerun adds nothing."""
+    from cauce.streaming import calls
+
+    rows = spark.read.parquet(f"{small}/campaign_calls.parquet")
+    folder = fresh_folder(spark, "scored-calls")
+    calls.train_call_model(rows.where("call_id % 5 <> 0"), f"{folder}/model")
+    new = rows.where("call_id % 5 = 0")
+    odd = new.limit(1).selectExpr(*(f"CAST({'-1' if c == 'call_id' else 'NULL'} AS {t}) AS `{c}`" for c, t in new.dtypes))
+    parts = [new.where("call_id % 2 = 0"), new.where("call_id % 2 = 1").unionByName(odd).unionByName(odd.withColumn("month", F.lit("sept")))]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/calls")
+        for _ in range(2):
+            calls.score_calls_stream(spark, f"{folder}/calls", f"{folder}/model", f"{folder}/scores", f"{folder}/_checkpoint")
+    got = streaming.read_sink(spark, f"{folder}/scores", ["call_id", "score", "prediccion"]).collect()
+    assert sorted(r.call_id for r in got) == sorted([-1, -1, *(r.call_id for r in new.select("call_id").collect())])
+    assert all(0 <= r.score <= 1 and r.prediccion == (r.score >= 0.5) for r in got)
+    again = {r.call_id: r.score for r in calls.with_scores(new, f"{folder}/model").select("call_id", "score").collect()}
+    assert all(r.score == pytest.approx(again[r.call_id]) for r in got if r.call_id >= 0)
