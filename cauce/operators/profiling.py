@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cauce.operators.layout import materialize
 from cauce.operators.stats import (
     exact_quantiles,
     join_null_safe,
@@ -220,7 +221,7 @@ def outlier_report(df: DataFrame, cols: list[str], k: float = 3.0, decimals: int
 
     Everything is read from one value-count table, so the data is scanned once for all columns.
     """
-    counts = value_counts(df, cols)
+    counts = materialize(value_counts(df, cols))
     fences = iqr_fences(counts, k)
     lo, hi = _per_column(fences, "inferior"), _per_column(fences, "superior")
     v = F.col("valor")
@@ -242,7 +243,7 @@ def box_summary(df: DataFrame, cols: list[str], k: float = 3.0, whisker: float =
     within ``whisker``·IQR of them. Fences and quartiles are a few numbers per column and stage;
     they come back to the driver between the passes over the value-count table.
     """
-    counts = value_counts(df, cols).where(F.col("valor").isNotNull())
+    counts = materialize(value_counts(df, cols)).where(F.col("valor").isNotNull())
     fences = iqr_fences(counts, k)
     before = counts.withColumn("etapa", F.lit("antes"))
     after = (counts.where(F.col("valor").between(_per_column(fences, "inferior"), _per_column(fences, "superior")))

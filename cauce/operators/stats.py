@@ -5,11 +5,12 @@ distinct value, how many values lie at or below it. The approach here:
 
 1. pre-aggregate to ``(key, value, count)`` (map-side partial aggregation, so a value held by a
    third of the rows is one row after the first stage);
-2. cut each key's distinct values into about ``buckets`` ranges at approximate quantiles;
-3. total each range (a bounded table of keys × buckets), turn those totals into offsets with a
-   small window, and add a running sum inside each range.
+2. sort those rows into ranges, one per partition, with Spark's range partitioning;
+3. total each range (a few rows per partition), turn those totals into offsets with a small window,
+   and add a running sum inside each range.
 
-Every window of step 3 is partitioned by key and range, so no task ever sees all values of a key.
+Quantiles need the running sum only in the ranges that hold a wanted rank. No task ever sees all
+values of a key that has many.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cauce.operators.layout import materialize
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key column."""
@@ -56,34 +59,44 @@ def value_counts(df: DataFrame, cols: list[str], key: str = "columna", value: st
             .groupBy(key, value).agg(F.count(F.lit(1)).alias(count)))
 
 
-def running_totals(counts: DataFrame, keys: list[str], value: str, measures: list[str],
-                   buckets: int | None = None, accuracy: int = 10_000) -> DataFrame:
-    """Add ``cum_<m>``: the sum of measure ``m`` over rows of the same keys with value <= this one.
+def value_ranges(counts: DataFrame, keys: list[str], value: str, measures: list[str],
+                 ranges: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Sort ``counts`` into ranges of (keys, value), one per partition, and sum what lies before each.
 
-    ``counts`` must hold one row per distinct (keys, value); rows with a NULL value are dropped.
-    Each key's values are cut into ``buckets`` ranges, by default as many as the session has shuffle
-    partitions, and no window sees more than one range of a key.
+    Returns the written rows with ``__range``, and per keys and range each measure's total ``__t_<m>`` and
+    the total ``__o_<m>`` of the ranges before. Rows with a NULL value are kept, but count in neither. A key
+    with many values takes several ranges, and a range may hold several keys.
     """
-    nonnull = counts.where(F.col(value).isNotNull())
-    buckets = buckets or max(2, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = nonnull.groupBy(*keys).agg(
-        F.array_distinct(F.percentile_approx(value, fractions, accuracy)).alias("__bounds"))
-    with_bucket = (join_null_safe(nonnull, bounds, keys)
-                   .withColumn("__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(value))))
-                   .drop("__bounds"))
-    totals = with_bucket.groupBy(*keys, "__bucket").agg(*[F.sum(m).alias(f"__t_{m}") for m in measures])
-    before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "__bucket", *[
-        F.coalesce(F.sum(f"__t_{m}").over(before), F.lit(0)).alias(f"__o_{m}") for m in measures])
-    inside = (Window.partitionBy(*keys, "__bucket").orderBy(value)
+    by = [F.col(c) for c in [*keys, value]]
+    dealt = counts.repartitionByRange(ranges, *by) if ranges else counts.repartitionByRange(*by)
+    # Written, so that every use sees the same ranges.
+    rows = materialize(dealt.withColumn("__range", F.spark_partition_id()))
+    totals = rows.where(F.col(value).isNotNull()).groupBy(*keys, "__range").agg(*[F.sum(m).alias(f"__t_{m}") for m in measures])
+    before = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    return rows, totals.withColumns({f"__o_{m}": F.coalesce(F.sum(f"__t_{m}").over(before), F.lit(0)) for m in measures})
+
+
+def _totals_inside(rows: DataFrame, offsets: DataFrame, keys: list[str], value: str, measures: list[str]) -> DataFrame:
+    """``cum_<m>`` for the rows of the ranges in ``offsets``."""
+    inside = (Window.partitionBy(*keys, "__range").orderBy(value)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = join_null_safe(with_bucket, offsets, keys + ["__bucket"])
+    before = offsets.select(*keys, "__range", *[f"__o_{m}" for m in measures])
+    joined = join_null_safe(rows.where(F.col(value).isNotNull()), before, [*keys, "__range"])
     return joined.select(
-        *[c for c in with_bucket.columns if c != "__bucket"],
+        *[c for c in rows.columns if c != "__range"],
         *[(F.col(f"__o_{m}") + F.sum(m).over(inside)).alias(f"cum_{m}") for m in measures])
 
 
+def running_totals(counts: DataFrame, keys: list[str], value: str, measures: list[str],
+                   ranges: int | None = None) -> DataFrame:
+    """Add ``cum_<m>``: the sum of measure ``m`` over rows of the same keys with value <= this one.
+
+    ``counts`` must hold one row per distinct (keys, value); rows with a NULL value are dropped. No window
+    sees more than one range of a key, and ``ranges`` is their number (default: Spark's own choice).
+    """
+    return _totals_inside(*value_ranges(counts, keys, value, measures, ranges), keys, value, measures)
+
+
 def _targets(totals: DataFrame, keys: list[str], n_col: str, probs: list[float], method: str) -> DataFrame:
     """One row per key, probability and needed rank (1-based), with the interpolation weight."""
     t = totals.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
@@ -120,11 +133,18 @@ def exact_quantiles(counts: DataFrame, keys: list[str], value: str, count: str,
         keyed = counts.withColumn("__k", F.lit(0))
         cum = cum.withColumn("__k", F.lit(0)) if cum is not None else None
         return exact_quantiles(keyed, ["__k"], value, count, probs, method, cum).drop("__k")
+    offsets = None
     if cum is None:
-        cum = running_totals(counts, keys, value, [count])
+        counts, offsets = value_ranges(counts, keys, value, [count])
     totals = (counts.groupBy(*keys)
               .agg(F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col(count))), F.lit(0)).alias("n")))
     targets = _targets(totals.where(F.col("n") > 0), keys, "n", probs, method)
+    if offsets is not None:
+        # Only the ranges that hold a wanted rank are summed value by value.
+        before, held = F.col(f"__o_{count}"), F.col(f"__t_{count}")
+        near = (join_null_safe(offsets, targets.select(*keys, "rank"), keys)
+                .where((F.col("rank") > before) & (F.col("rank") <= before + held)).select(*offsets.columns).distinct())
+        cum = _totals_inside(counts, near, keys, value, [count])
     cum_r = cum.select(*[F.col(k).alias(f"__c_{k}") for k in keys], F.col(value).alias("__v"),
                        F.col(count).alias("__cnt"), F.col(f"cum_{count}").alias("__cum"))
     cond = None

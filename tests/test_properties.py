@@ -21,7 +21,7 @@ values = st.lists(st.one_of(st.none(), st.integers(-50, 50)), min_size=1, max_si
 def test_exact_quantiles_equal_brute_force(spark, xs, buckets):
     df = spark.createDataFrame([(("k", None if x is None else float(x))) for x in xs], "k string, v double")
     counts = df.groupBy("k", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    cum = stats.running_totals(counts, ["k"], "v", ["cnt"], buckets=buckets)
+    cum = stats.running_totals(counts, ["k"], "v", ["cnt"], ranges=buckets)
     got = {(r["p"]): r["q"] for r in stats.exact_quantiles(counts, ["k"], "v", "cnt", [0.1, 0.5, 0.9], "lower", cum).collect()}
     present = sorted(x for x in xs if x is not None)
     for p, q in got.items():

@@ -46,7 +46,7 @@ def test_running_totals_with_null_keys_and_small_buckets(spark):
     df = spark.createDataFrame(rows, "k string, v double, w long")
     counts = df.groupBy("k", "v").agg(F.sum("w").alias("w"))
     for buckets in (2, 4):
-        cum = stats.running_totals(counts, ["k"], "v", ["w"], buckets=buckets).collect()
+        cum = stats.running_totals(counts, ["k"], "v", ["w"], ranges=buckets).collect()
         assert len(cum) == 13 + 50
         for r in cum:
             vals = [x for x in rows if x[0] == r["k"] and x[1] <= r["v"]]
@@ -74,3 +74,20 @@ def test_exact_quantiles_without_keys(spark):
     counts = df.groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
     got = {r["p"]: r["q"] for r in stats.exact_quantiles(counts, [], "v", "cnt", [0.5], "linear").collect()}
     assert got == {0.5: 2.5}
+
+
+def test_quantiles_across_ranges(spark):
+    """Many ranges, one value holding a third of the rows, and ranks at the edges of ranges."""
+    rng = random.Random(9)
+    values = [float(rng.randint(0, 400)) for _ in range(2000)] + [250.0] * 1000
+    counts = spark.createDataFrame([("a", v) for v in values] + [("b", None)], "k string, v double").groupBy("k", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    cum = stats.running_totals(counts, ["k"], "v", ["cnt"], ranges=7)
+    assert {r.v: r.cum_cnt for r in cum.collect()} == {v: sum(x <= v for x in values) for v in set(values)}
+    probs = [i / 20 for i in range(21)]
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merged, "false")  # keeps small ranges apart
+    try:
+        got = {r.p: r.q for r in stats.exact_quantiles(counts, ["k"], "v", "cnt", probs, "lower").where("k = 'a'").collect()}
+    finally:
+        spark.conf.unset(merged)
+    assert got == {p: brute_lower(values, p) for p in probs}
