@@ -24,6 +24,8 @@ from .word_tokens import tokenizer_file, word_tokens
 
 #: Words of the windows that are counted as repeats.
 WINDOW = 8
+#: Languages up to which their bands are sent to every task.
+LANGUAGES = 10_000
 #: First bytes of the UTF-8 characters of each script, both ends included. Blanks, digits and marks belong to none.
 SCRIPTS = {
     "latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xC9)], "greek": [(0xCE, 0xCF)], "cyrillic": [(0xD0, 0xD3)], "armenian": [(0xD4, 0xD5)],
@@ -152,6 +154,9 @@ def judge_quality(
     bands = measured.where("n_tokens > 0").groupBy("language").agg(
         *(F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"{c}_band") for c in figures)
     )
+    bands = materialize(bands)
+    if bands.count() <= LANGUAGES:  # documents of one language then need not meet in one task
+        bands = F.broadcast(bands)
     chance = 1 / F.sqrt("n_tokens")
 
     def outside(c: str) -> Column:
