@@ -23,8 +23,10 @@ from .word_tokens import WordTokens, tokenizer_file, word_tokens
 
 #: Most frequent irregular pairs whose counts every task knows; those of the others are joined.
 FREQUENT = 1 << 16
+#: Rows with other pairs up to which their sums are sent to every task.
+FEW = 200_000
 #: Rows whose tokens are laid end to end at a time.
-ROWS = 512
+ROWS = 256
 
 
 def same_bytes(words: WordTokens) -> np.ndarray:
@@ -49,14 +51,13 @@ class Groups:
 
     @classmethod
     def of(cls, batch: pa.RecordBatch, words: WordTokens, same: np.ndarray) -> Groups:
-        a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u4").astype(np.int64) for c in ("a", "b"))
+        (a, size), (b, _) = (words.numbers(batch[c].to_pylist()) for c in ("a", "b"))
         # Both spell the same bytes, so the ends of texts coincide as well.
         end_a, end_b = (np.cumsum(v.lengths[ids]) for v, ids in zip(words.vocabularies, (a, b), strict=True))
         at = np.searchsorted(end_b, end_a)
         last_a = np.flatnonzero(end_b[at] == end_a) if len(a) else at
         last_b = at[last_a]
         alone = (np.diff(last_a, prepend=-1) == 1) & (np.diff(last_b, prepend=-1) == 1)
-        size = np.append(0, np.cumsum([len(x) // 4 for x in batch["a"].to_pylist()]))
         return cls(a, b, last_a, last_b, np.searchsorted(last_a, size), alone & (same[a[last_a]] == b[last_b]))
 
     def pairs(self) -> np.ndarray:
@@ -151,12 +152,15 @@ def align_tokens(
             yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(pairs[own])], ["row", "pair"])
 
     highest_of = counts.groupBy("b").agg(F.max("times").alias("highest"))
-    joined = (
+    joined = materialize(
         tokens.select("row", "a", "b").mapInArrow(rare, "row long, pair long")
         .join(counts.where("NOT plain").join(F.broadcast(highest_of), "b"), "pair")
         .groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.expr("int(times = highest)")).alias("more_best"))
     )
 
+    if joined.count() <= FEW:  # the tokens then stay where they are
+        joined = F.broadcast(joined)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokens(*paths)
         same = same_bytes(words)
@@ -165,7 +169,7 @@ def align_tokens(
             found, best = look_up(groups.pairs())
             sums = [np.diff(np.append(0, np.cumsum(x))[groups.rows]) for x in (best, found)]
             more = [batch[c].fill_null(0).to_numpy() for c in ("more_best", "more")]
-            n = [np.array([len(x) // 4 for x in batch[c].to_pylist()], np.int64) for c in ("a", "b")]
+            n = [np.diff(words.numbers(batch[c].to_pylist())[1]) for c in ("a", "b")]
             columns = [*n, np.diff(groups.rows), np.diff(groups.rows), sums[0] + more[0], sums[1] + more[1]]
             yield pa.RecordBatch.from_arrays([batch["rest"], *map(pa.array, columns), pa.array(groups.texts(), pa.string())], ["rest", *added])
 

@@ -107,9 +107,8 @@ def measure(byte_vocabulary: str, piece_vocabulary: str):
                 found = plain_counts(data, offsets)
                 # Pieces write a blank as this letter, so it has no token itself.
                 tokens = [t or (b"", b"") for t in words.of_all(t.replace("▁", "_") for t in texts)]
-                ids = np.frombuffer(b"".join(b for _, b in tokens), "<u4").astype(np.int64)
-                n_bytes, n = (np.array([len(t[k]) // 4 for t in tokens], np.int64) for k in (0, 1))
-                rows = np.append(0, np.cumsum(n))
+                ids, rows = words.numbers(b for _, b in tokens)
+                n_bytes, n = np.diff(words.numbers(a for a, _ in tokens)[1]), np.diff(rows)
                 unknown = np.append(0, np.cumsum(strange[ids]))
                 with np.errstate(invalid="ignore", divide="ignore"):
                     values = {

@@ -18,7 +18,7 @@ import numpy as np
 from .packing import SPLIT, byte_ranks
 
 #: Different words whose ids a task remembers.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: How pieces write a blank.
 _BLANK = "▁"
 
@@ -76,7 +76,7 @@ def pieces(path: str) -> Vocabulary:
 
 
 class WordTokens(dict):
-    """For texts after a blank: their ids by each of ``vocabularies``, as little-endian 32-bit numbers.
+    """For texts after a blank: their ids by each of ``vocabularies``, as bytes of numbers of the type ``kind``.
 
     :meth:`of_all` gives None where the ids of one of them do not spell the text. The table itself
     remembers the ids of words.
@@ -85,6 +85,7 @@ class WordTokens(dict):
     def __init__(self, *vocabularies: Vocabulary):
         self.vocabularies = vocabularies
         self.by_word = all(v.by_word for v in vocabularies)
+        self.kind = "H" if all(len(v.tokens) <= 1 << 16 for v in vocabularies) else "I"
 
     def ids(self, text: str, after_break: bool = False) -> tuple[bytes, ...] | None:
         want, out = (b"\n" if after_break else b" ") + text.encode(), []
@@ -92,23 +93,30 @@ class WordTokens(dict):
             ids = v.after_break(text) if after_break else v.encode(text)
             if b"".join(map(v.tokens.__getitem__, ids)) != want:
                 return None
-            out.append(array("I", ids).tobytes())
+            out.append(array(self.kind, ids).tobytes())
         return tuple(out)
 
     def __missing__(self, word: str) -> tuple[bytes, ...] | None:
         found = self[word] = self.ids(word[1:], True) if word[:1] == "\n" else self.ids(word)
         return found
 
+    def numbers(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of several texts end to end, and where each text begins."""
+        texts = list(texts)
+        ids = np.frombuffer(b"".join(texts), self.kind).astype(np.int64)
+        return ids, np.append(0, np.cumsum([len(t) // array(self.kind).itemsize for t in texts], dtype=np.int64))
+
     def learn(self, words: list[str]) -> None:
         """Remember the ids of words that no line break precedes, encoded together."""
         want, columns = "".join(" " + word for word in words).encode(), []
         for v in self.vocabularies:
             found = v.many(words)
-            ids = array("I", chain.from_iterable(found))
+            ids = array(self.kind, chain.from_iterable(found))
             if b"".join(map(v.tokens.__getitem__, ids)) != want:
                 return  # one of them has no ids: each is looked at when its turn comes
-            ids, ends = ids.tobytes(), accumulate(map(len, found), initial=0)
-            columns.append([ids[4 * a : 4 * b] for a, b in pairwise(ends)])
+            size, ends = ids.itemsize, accumulate(map(len, found), initial=0)
+            ids = ids.tobytes()
+            columns.append([ids[size * a : size * b] for a, b in pairwise(ends)])
         self.update(zip(words, zip(*columns, strict=True), strict=True))
 
     def of_all(self, texts: Iterable[str | None]) -> list[tuple[bytes, ...] | None]:

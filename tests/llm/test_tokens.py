@@ -77,6 +77,7 @@ def aligned(texts):
 def test_alignment(spark, monkeypatch, frequent):
     """Also with most irregular pairs counted by the join."""
     monkeypatch.setattr("cauce.llm.alignment.FREQUENT", frequent)
+    monkeypatch.setattr("cauce.llm.alignment.FEW", 0 if frequent == 3 else 1000)
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, groups string")
     got = {r.doc_id: (r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, r["groups"]) for r in align_tokens(rows).collect()}
     assert [got[i] for i in range(len(TEXTS))] == aligned(TEXTS)
