@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,18 +65,18 @@ class Groups:
         """The linked ids of each group as one number."""
         return self.a[self.last_a] << 32 | self.b[self.last_b]
 
-    def texts(self) -> list[str]:
+    def texts(self) -> pa.Array:
         """Each text's groups, as in ``a1,a2|b1;a3|b2,b3``."""
         ids = np.concatenate((self.a, self.b))
-        mark = np.full(len(ids), ",", object)
-        mark[np.append(0, self.last_a[:-1] + 1) if len(self.a) else []] = ";"
-        mark[len(self.a) + np.append(0, self.last_b[:-1] + 1) if len(self.b) else []] = "|"
         # A group's tokens of the first vocabulary come before those of the second.
-        group = np.concatenate((2 * np.searchsorted(self.last_a, np.arange(len(self.a))), 2 * np.searchsorted(self.last_b, np.arange(len(self.b))) + 1))
+        group = np.concatenate([2 * np.repeat(np.arange(len(last)), np.diff(last, prepend=-1)) + k for k, last in enumerate((self.last_a, self.last_b))])
         order = np.argsort(group, kind="stable")
-        parts = [m + str(i) for m, i in zip(mark[order], ids[order].tolist(), strict=True)]
+        ids, group = ids[order], group[order]
+        mark = np.where(np.diff(group, prepend=-1) == 0, 0, 1 + group % 2)
         ends = np.append(0, self.last_a + self.last_b + 2)[self.rows]
-        return ["".join(parts[low:high])[1:] for low, high in zip(ends[:-1], ends[1:], strict=True)]
+        mark[ends[:-1][ends[1:] > ends[:-1]]] = 3
+        parts = pc.binary_join_element_wise(pa.array([",", ";", "|", ""]).take(pa.array(mark)), pa.array(ids).cast(pa.string()), "")
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts), "")
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +172,7 @@ def align_tokens(
             more = [batch[c].fill_null(0).to_numpy() for c in ("more_best", "more")]
             n = [np.diff(words.numbers(batch[c].to_pylist())[1]) for c in ("a", "b")]
             columns = [*n, np.diff(groups.rows), np.diff(groups.rows), sums[0] + more[0], sums[1] + more[1]]
-            yield pa.RecordBatch.from_arrays([batch["rest"], *map(pa.array, columns), pa.array(groups.texts(), pa.string())], ["rest", *added])
+            yield pa.RecordBatch.from_arrays([batch["rest"], *map(pa.array, columns), groups.texts()], ["rest", *added])
 
     added = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     schema = ", ".join([rest, *(f"{c} long" for c in added[:-1]), "groups string"])
