@@ -8,9 +8,11 @@ and value counts in a single unpivot-and-group, whatever the number of columns.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -345,33 +347,66 @@ def normality_test(df: DataFrame, cols: list[str], alpha: float = 0.05) -> DataF
                       (p >= F.lit(alpha)).alias("es_normal"))
 
 
+#: Figures of a pair of columns over the rows that hold both, and how those of two row sets merge.
+PAIR_SUMS = ("n", "sx", "sy", "sxx", "syy", "sxy", "odd")
+PAIR_RANGE = {"min_x": F.min, "max_x": F.max, "min_y": F.min, "max_y": F.max}
+
+
+def pair_figures(x: np.ndarray, shift: np.ndarray) -> dict[str, np.ndarray]:
+    """The figures of every pair of columns of ``x`` (NaN: missing, infinite: no number), as square matrices.
+
+    Sums are taken of the distances to ``shift``. Products of the masked columns give them for all
+    pairs at once, each over the rows in which both columns are present.
+    """
+    present = ~np.isnan(x)
+    finite = np.isfinite(x)
+    there, odd = present.astype(float), (present & ~finite).astype(float)
+    z = np.where(finite, x - shift, 0.0)
+    low, high = np.where(present, x, np.inf), np.where(present, x, -np.inf)
+    sx, sxx = z.T @ there, (z * z).T @ there
+    least = np.stack([low[present[:, j]].min(axis=0, initial=np.inf) for j in range(x.shape[1])], axis=1)
+    most = np.stack([high[present[:, j]].max(axis=0, initial=-np.inf) for j in range(x.shape[1])], axis=1)
+    return {"n": there.T @ there, "sx": sx, "sy": sx.T, "sxx": sxx, "syy": sxx.T, "sxy": z.T @ z,
+            "odd": odd.T @ there + there.T @ odd, "min_x": least, "max_x": most, "min_y": least.T, "max_y": most.T}
+
+
 def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of each pair (col_a before col_b) over rows where both are non-null.
 
-    Each row is expanded into one (pair, x, y) row per pair and grouped by pair: a handful of
-    stable moment aggregates, partial on the map side, so the shuffle carries one row per pair and
-    task whatever the row count. r is NULL with fewer than two rows or when either column is
-    constant on them; constancy is tested as minimum = maximum, since merged partial moments leave
-    rounding noise in a zero deviation (``try_divide`` keeps ANSI mode from failing).
+    Each task multiplies its rows' columns as a masked matrix and sends on one row of sums per pair,
+    so rows are neither repeated per pair nor shuffled. Sums are taken around the columns' means, found
+    by an aggregate before, to keep large values from cancelling. r is NULL with fewer than two rows,
+    when either column is constant on them (tested as minimum = maximum, since sums leave rounding
+    noise) or when one holds NaN or an infinite value there.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    structs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                        F.col(f"`{a}`").cast("double").alias("x"), F.col(f"`{b}`").cast("double").alias("y"))
-               for a, b in pairs]
-    long = df.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    xa, ya = F.when(both, F.col("x")), F.when(both, F.col("y"))
-    agg = long.groupBy("col_a", "col_b").agg(
-        F.count_if(both).cast("long").alias("n"), F.covar_samp(xa, ya).alias("__cov"),
-        F.stddev_samp(xa).alias("__sa"), F.stddev_samp(ya).alias("__sb"),
-        ((F.min(xa) < F.max(xa)) & (F.min(ya) < F.max(ya))).alias("__varies"))
-    raw = F.try_divide(F.col("__cov"), F.col("__sa") * F.col("__sb"))
+    names = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    values = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    usual = [F.avg(F.when(F.abs(c) < np.inf, c)) for c in map(F.col, values.columns)]
+    shift = np.array([m if m is not None and math.isfinite(m) else 0.0 for m in values.agg(*usual).first()])
+    upper = np.triu_indices(len(cols), 1)
+    figures = [*PAIR_SUMS, *PAIR_RANGE]
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A NaN of the data is a value, though no number: it counts as infinite, only NULL as missing.
+            columns = [np.where(np.isnan(v := c.to_numpy(zero_copy_only=False)) & c.is_valid().to_numpy(zero_copy_only=False), np.inf, v)
+                       for c in batch.columns]
+            found = pair_figures(np.stack(columns, axis=1).astype(float), shift)
+            yield pa.RecordBatch.from_arrays([pa.array(upper[0]), pa.array(upper[1]), *[pa.array(found[f][upper]) for f in figures]],
+                                             ["a", "b", *figures])
+
+    parts = values.mapInArrow(partial, "a long, b long, " + ", ".join(f"{f} double" for f in figures))
+    whole = parts.groupBy("a", "b").agg(*[F.sum(f).alias(f) for f in PAIR_SUMS], *[fn(f).alias(f) for f, fn in PAIR_RANGE.items()])
+    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
+    spread = F.sqrt(F.col("sxx") - F.try_divide(sx * sx, n)) * F.sqrt(F.col("syy") - F.try_divide(sy * sy, n))
+    raw = F.try_divide(F.col("sxy") - F.try_divide(sx * sy, n), spread)
+    defined = (F.col("min_x") < F.col("max_x")) & (F.col("min_y") < F.col("max_y")) & (F.col("odd") == 0) & ~F.isnan(raw)
     # greatest/least skip NULLs, so clip only inside the branch where r is defined.
-    r = F.when(F.col("__varies") & raw.isNotNull(), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
-    scored = agg.select("col_a", "col_b", "n", r.alias("r"))
+    r = F.when(defined & raw.isNotNull(), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
     # Every pair gets a row, even for an empty table; the pair list is fixed by the column list.
-    every = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
-    out = every.join(scored, ["col_a", "col_b"], "left")
+    every = df.sparkSession.createDataFrame([(a, b, cols.index(a), cols.index(b)) for a, b in names],
+                                            "col_a string, col_b string, a long, b long")
+    out = every.join(whole.select("a", "b", "n", r.alias("r")), ["a", "b"], "left")
     return out.select("col_a", "col_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "r")
 
 

@@ -43,6 +43,21 @@ def test_correlation_constant_and_sparse_pairs(spark):
     assert got[("a", "d")]["r"] is None and got[("a", "d")]["n"] == 1
 
 
+def test_correlations_equal_brute_force_with_missing_values(spark):
+    """Large values far from zero, gaps that differ by column, and values that are no numbers."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 4)) @ rng.normal(size=(4, 4)) + [1e7, 0, -50, 3]
+    x[rng.random(x.shape) < 0.2] = np.nan
+    rows = [[None if math.isnan(v) else float(v) for v in r] + [math.nan if i == 7 else float(i)] for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double").repartition(5)
+    got = {(r["col_a"], r["col_b"]): r for r in profiling.correlation_pairs(df, list("abcde")).collect()}
+    for i, j in [(i, j) for i in range(4) for j in range(i + 1, 4)]:
+        both = ~np.isnan(x[:, i]) & ~np.isnan(x[:, j])
+        r = got["abcd"[i], "abcd"[j]]
+        assert r["n"] == both.sum() and r["r"] == pytest.approx(np.corrcoef(x[both, i], x[both, j])[0, 1], abs=1e-9)
+    assert [got[c, "e"]["r"] is None for c in "abcd"] == [x[7, i] == x[7, i] for i in range(4)]
+
+
 def test_rank_correlations_orders_and_breaks_ties(spark):
     pairs = spark.createDataFrame(
         [("a", "b", 3, 0.5), ("a", "c", 3, 0.5), ("b", "c", 3, -0.2), ("a", "d", 3, None)],
