@@ -112,17 +112,17 @@ def report_rows(feed: DataFrame, risk: DataFrame, company: str = REPORT_COMPANY,
     companies and scored risk rows (person id = client id, exact text). Kept: amount above
     ``min_amount``, company name ``company``, and age and salary within a report's bands.
     """
-    companies = companies_of(feed).where(company_rule() & (F.col("nombre_empresa") == F.lit(company))).distinct()
-    # Keeping only the report company's transactions before deduplicating shrinks the largest
-    # shuffle (the distinct over all transactions) to that company's share.
+    companies = (companies_of(feed).where(company_rule() & (F.col("nombre_empresa") == F.lit(company)))
+                 .select("id_empresa").distinct())
+    # All kept transactions bear the company's name, so a semi-join on the id is enough, and it shrinks
+    # the largest shuffle (the distinct over all transactions) to that company's share.
     tx = (transactions_of(feed).where(transaction_rule() & (F.col("monto") > F.lit(min_amount)))
-          .join(companies.select("id_empresa"), "id_empresa", "left_semi").distinct())
+          .join(companies, "id_empresa", "left_semi").distinct().withColumn("nombre_empresa", F.lit(company)))
     persons = (persons_of(feed).where(person_rule()).distinct()
                .withColumn("report", segment_of(F.col("edad"), F.col("salario"), segments))
                .where(F.col("report").isNotNull()))
     scored = risk.where(risk_rule()).distinct().withColumn("riesgo_ponderado", weighted_risk_of())
-    joined = (tx.join(companies, "id_empresa")
-              .join(persons, "id_persona")
+    joined = (tx.join(persons, "id_persona")
               .join(scored, F.col("id_persona") == F.col("id_cliente")))
     return joined.select(*REPORT_COLUMNS)
 
@@ -149,6 +149,8 @@ def read_reports(spark: SparkSession, out_dir: str, streamed: bool = False) -> D
     number = [] if streamed else [T.StructField("report", T.IntegerType())]
     schema = T.StructType([*REPORT_SCHEMA.fields, *number])
     back = read_csv_typed(spark, out_dir, schema, sep="|", multiline=True)
+    if "report" not in back.columns:  # a stream in which no row qualified has no folders
+        back = back.withColumn("report", F.lit(None).cast("int"))
     return back.select(*REPORT_COLUMNS)
 
 

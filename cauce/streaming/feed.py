@@ -15,10 +15,12 @@ sink below is idempotent for a replayed batch. No sink removes or replaces files
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cauce.functions.columns import iso_date_of
 from cauce.plans import credit_risk as cr
@@ -26,6 +28,8 @@ from cauce.session import create_marker, list_names, read_marker
 from cauce.sources.schemas import TXN_FEED
 
 MONEY_RANGE = cr.MONEY_RANGE
+#: Tasks over which a streamed join deals the transactions of one company.
+COMPANY_SALTS = 64
 VALID_COLUMNS = ["id_empresa", "id_persona", "monto", "fecha", "fecha_dia"]
 
 
@@ -101,67 +105,102 @@ def company_daily_totals_stream(spark: SparkSession, feed_dir: str, table_dir: s
     more) and its totals are added into the output table by key: the changed keys get new totals
     and replace the older ones. The running totals live in that table rather than in
     watermark-bounded state, so a record counts however late it arrives (90 days late, or more)
-    and the final table equals the batch aggregate over the whole feed. A restart resumes from the
-    checkpoint; a replayed batch rebuilds the same table version from the same predecessor.
+    and the final table equals the batch aggregate over the whole feed. The table is parted by month,
+    so a batch rewrites only the months it has records of. A restart resumes from the checkpoint, and
+    a replayed batch changes nothing; a stream with a new checkpoint adds its records to the table.
     """
     records = flattened(read_feed_stream(spark, feed_dir, files_per_batch)).where(failing_rule_of().isNull())
     keys = ["id_empresa", "fecha_dia"]
+    stream = stream_name(spark, checkpoint)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("monto").alias("suma"))
-        merge_by_key(spark, delta, table_dir, keys, batch_id, combine={"n": F.sum, "suma": F.sum})
+        merge_by_key(spark, delta, table_dir, keys, batch_id, combine={"n": F.sum, "suma": F.sum}, stream=stream,
+                     part_by=[F.trunc("fecha_dia", "month")])
 
     query = (records.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query, timeout_s)
 
 
-def _committed(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    """(version, data folder) of every committed version, oldest first."""
-    out = []
-    for name in list_names(spark, f"{table_dir}/_commits"):
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name for the stream whose progress ``checkpoint`` holds: kept over restarts, new with a new folder."""
+    marker = f"{checkpoint}/stream-name"
+    create_marker(spark, marker, uuid.uuid4().hex)
+    return read_marker(spark, marker)
+
+
+def _newest(spark: SparkSession, table_dir: str) -> tuple[int, dict]:
+    """Number and content of the newest commit; number -1 for a new table.
+
+    A commit holds the table's schema, the folder of each part that has rows, the number of parts, and
+    the last batch merged from each stream.
+    """
+    for name in reversed(list_names(spark, f"{table_dir}/_commits")):
         if name.isdigit():
-            out.append((int(name), read_marker(spark, f"{table_dir}/_commits/{name}").strip()))
-    return sorted(out)
+            text = read_marker(spark, f"{table_dir}/_commits/{name}")
+            if text:  # a writer lost while committing leaves an empty file, which commits nothing
+                return int(name), json.loads(text)
+    return -1, {"folders": {}, "batches": {}}
 
 
-def merge_by_key(spark: SparkSession, changed: DataFrame, table_dir: str, keys: list[str], version: int,
-                 combine: dict | None = None) -> None:
+def merge_by_key(spark: SparkSession, changed: DataFrame, table_dir: str, keys: list[str], batch: int,
+                 combine: dict | None = None, stream: str = "", part_by: list[Column] | None = None,
+                 parts: int = 64) -> None:
     """Merge ``changed`` into the versioned Parquet table at ``table_dir`` by ``keys``.
 
     Without ``combine`` the changed rows replace the stored rows with the same keys. With
     ``combine`` (column -> aggregate function, such as ``F.sum``) stored and changed rows of a key are
     combined into one, which turns per-batch totals into running totals.
 
-    Version ``v`` is built from the newest committed version below it, written to a new folder and
-    committed by creating ``_commits/v`` once. A version that is already committed (a micro-batch
-    replayed after a restart) is left as it is, so merging is idempotent and never removes files.
+    The table lies in ``parts`` parts by the hash of ``part_by``, expressions of the keys (the keys
+    themselves if not given). Only parts with changed keys are read and written anew, so choose
+    ``part_by`` so that a batch's keys fall together. A commit lists the folder of every part;
+    earlier files stay, so readers of an earlier version are not disturbed.
+
+    ``batch`` counts the batches of ``stream``. One that is already merged (a micro-batch replayed
+    after a restart) changes nothing, while another stream's batches are told apart by its name.
+    Streams may share a table in turn; a merge that finds its version taken by another writer fails.
     """
-    committed = _committed(spark, table_dir)
-    if any(v == version for v, _ in committed):
+    number, head = _newest(spark, table_dir)
+    if head["batches"].get(stream, -1) >= batch:
         return
-    earlier = [path for v, path in committed if v < version]
-    if earlier:
-        previous = spark.read.parquet(earlier[-1])
+    parts = head.get("parts", parts)
+    place = F.pmod(F.xxhash64(*(part_by or keys)), F.lit(parts)).cast("int")
+    changed = changed.persist()
+    touched = [str(r[0]) for r in changed.select(place).distinct().collect()]  # at most ``parts`` numbers
+    folders = dict(head["folders"])
+    if touched:
+        stored = [folders[p] for p in touched if p in folders]
+        previous = spark.read.schema(changed.schema).parquet(*stored) if stored else changed.limit(0)
         if combine:
-            both = previous.unionByName(changed)
-            merged = both.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in combine.items()])
+            merged = previous.unionByName(changed).groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in combine.items()])
         else:
             cond = [previous[k].eqNullSafe(changed[k]) for k in keys]
             merged = previous.join(changed.select(*keys), cond, "left_anti").unionByName(changed)
-    else:
-        merged = changed
-    target = f"{table_dir}/v{version:020d}-{uuid.uuid4().hex}"
-    merged.write.parquet(target)
-    create_marker(spark, f"{table_dir}/_commits/{version:020d}", target)
+        target = f"{table_dir}/v{number + 1:020d}-{uuid.uuid4().hex}"
+        # The hint brings a part's rows together, and splits a part too large for one task.
+        merged.withColumn("__part", place).hint("rebalance", F.col("__part")).write.partitionBy("__part").parquet(target)
+        folders |= {p: f"{target}/__part={p}" for p in touched}
+    schema = changed.schema.jsonValue()
+    changed.unpersist()
+    commit = {"schema": schema, "parts": parts, "folders": folders, "batches": head["batches"] | {stream: batch}}
+    # Beyond the newest name of all, as an empty file may hold the next number.
+    taken = [int(name) for name in list_names(spark, f"{table_dir}/_commits") if name.isdigit() and int(name) > number]
+    if any(read_marker(spark, f"{table_dir}/_commits/{n:020d}") for n in taken) or not create_marker(
+            spark, f"{table_dir}/_commits/{max([number, *taken]) + 1:020d}", json.dumps(commit)):
+        raise RuntimeError(f"another writer changed {table_dir} during the merge; run the batch again")
 
 
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current contents of a table maintained by :func:`merge_by_key`."""
-    committed = _committed(spark, table_dir)
-    if not committed:
+    number, head = _newest(spark, table_dir)
+    if number < 0:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(committed[-1][1])
+    schema = T.StructType.fromJson(head["schema"])
+    if not head["folders"]:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*head["folders"].values())
 
 
 # --- incremental credit-risk reports ---------------------------------------------------------------
@@ -187,7 +226,11 @@ def credit_risk_reports_stream(spark: SparkSession, feed_dir: str, risk: DataFra
                .withColumn("report", cr.segment_of(F.col("edad"), F.col("salario")))
                .where(F.col("report").isNotNull()))
     scored = risk.where(cr.risk_rule()).distinct().withColumn("riesgo_ponderado", cr.weighted_risk_of())
-    joined = (tx.join(companies, "id_empresa").join(persons, "id_persona")
+    # Nearly all kept transactions name one company. Its row is repeated for every salt, so that its
+    # transactions, and the state they are kept in, are dealt to as many tasks.
+    salted = companies.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(COMPANY_SALTS - 1))))
+    spread = tx.withColumn("__salt", F.pmod(F.xxhash64("id_persona", "monto", "fecha"), F.lit(COMPANY_SALTS)).cast("int"))
+    joined = (spread.join(salted, ["id_empresa", "__salt"]).join(persons, "id_persona")
               .join(scored, F.col("id_persona") == F.col("id_cliente")).select(*cr.REPORT_COLUMNS))
     query = (joined.writeStream.format("csv").outputMode("append").partitionBy("report")
              .option("header", True).option("sep", "|").option("quote", '"').option("escape", '"')

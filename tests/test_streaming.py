@@ -88,6 +88,52 @@ def test_merge_by_key_replaces_and_is_idempotent(spark):
     assert sorted(map(tuple, streaming.read_merged(spark, root).collect())) == [("x", 1), ("y", 5), ("z", 6)]
 
 
+def test_merge_rewrites_only_parts_with_changed_keys(spark):
+    root = fresh_folder(spark, "test-merge-parts")
+    rows = spark.range(200).selectExpr("id AS k", "1L AS n")
+    streaming.merge_by_key(spark, rows, root, ["k"], 0, combine={"n": F.sum}, parts=8)
+    before = streaming._newest(spark, root)[1]["folders"]
+    streaming.merge_by_key(spark, rows.where("k = 5"), root, ["k"], 1, combine={"n": F.sum})
+    after = streaming._newest(spark, root)[1]["folders"]
+    assert len(before) == 8 and len(set(after.values()) - set(before.values())) == 1
+    assert {r.k: r.n for r in streaming.read_merged(spark, root).collect()} == {k: 1 + (k == 5) for k in range(200)}
+
+
+def test_another_stream_adds_to_the_same_totals(spark):
+    """A stream with its own checkpoint counts its batches from zero again, and they still count."""
+    root = fresh_folder(spark, "test-two-streams")
+    write_files(f"{root}/empty", [(0, RECORDS[3:4])])  # no valid record
+    streaming.company_daily_totals_stream(spark, f"{root}/empty", f"{root}/table", f"{root}/ck0")
+    assert streaming.read_merged(spark, f"{root}/table").collect() == []
+    for name in ("a", "b"):
+        write_files(f"{root}/{name}", [(0, RECORDS[:3])])
+        for _ in range(2):
+            streaming.company_daily_totals_stream(spark, f"{root}/{name}", f"{root}/table", f"{root}/ck-{name}")
+    got = {str(r.fecha_dia): (r.n, r.suma) for r in streaming.read_merged(spark, f"{root}/table").collect()}
+    assert got == {"2024-06-19": (4, 3200.0), "2023-01-10": (2, 2400.0)}
+
+
+def test_merge_goes_on_after_a_commit_that_was_cut_off(spark):
+    from cauce.session import create_marker
+
+    root = fresh_folder(spark, "test-merge-cut")
+    rows = spark.createDataFrame([("x", 1)], "k string, n long")
+    streaming.merge_by_key(spark, rows, root, ["k"], 0, combine={"n": F.sum})
+    create_marker(spark, f"{root}/_commits/{1:020d}")
+    for batch in (1, 1, 2):
+        streaming.merge_by_key(spark, rows, root, ["k"], batch, combine={"n": F.sum})
+    assert [tuple(r) for r in streaming.read_merged(spark, root).collect()] == [("x", 3)]
+
+
+def test_stream_reports_without_a_qualifying_row(spark):
+    root = fresh_folder(spark, "test-stream-no-reports")
+    risk = spark.createDataFrame([], "id_cliente string, riesgo_central_1 double, riesgo_central_2 double, riesgo_central_3 double")
+    write_files(f"{root}/feed", [(0, RECORDS)])
+    streaming.credit_risk_reports_stream(spark, f"{root}/feed", risk, f"{root}/out", f"{root}/ck")
+    got = streaming.read_stream_reports(spark, f"{root}/out")
+    assert got.columns == credit_risk.REPORT_COLUMNS and got.collect() == []
+
+
 def test_stream_reports_equal_batch_reports(spark):
     root = fresh_folder(spark, "test-stream-reports")
     feed = f"{root}/feed"
