@@ -1,13 +1,16 @@
 """Main texts of web pages by deducing the template that pages of one host share.
 
-Container tags of a page are its markup tokens. Tokens that occur alike on the host's pages form an
+A page's tokens are its container tags and, outside the elements that HTML names as the article, its
+blocks of text, each with its place in the markup. Tokens that occur alike on the host's pages form an
 equivalence class, recognised by a hash of their occurrence vectors that Spark sums without bringing
-a host's pages together. Classes whose tokens stand once on each page nest into the host's template;
-of its slots, the one that holds the text is extracted from every page.
+a host's pages together. Classes found on most pages nest into the host's template: containers are
+its slots, and blocks of text its constant parts, such as a menu in plain ``div`` elements. The slot
+that holds the varying text is extracted from every page, without the containers that hold constants.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import defaultdict
@@ -15,7 +18,7 @@ from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from .frames import Carried
@@ -34,8 +37,14 @@ APART_NAMES = re.compile(
     r"ads?|advert\w*|banner|cookies?|consent|notice|sidebar|menu|nav\w*|breadcrumbs?|comments?|share|social|promo\w*|sponsor\w*|newsletter|related|popup|modal|footer|masthead",
     re.IGNORECASE,
 )
+#: Parts of such names, as in ``comment-list``, and parts that say something else of an element.
+NAME_PARTS = re.compile(r"[-_]+|(?<=[a-z])(?=[A-Z])")
+STATES = frozenset("has with without no not is open closed enabled disabled".split())
+PAGE_PARTS = re.compile(r"(?:site|page|top|global)[-_]?(?:header|bar|nav|links)", re.IGNORECASE)
 #: Elements that no class, id or role marks.
 WHOLE = frozenset("html head body main article".split())
+NAMED = re.compile(r">(?:article|main)(?![^.>])")
+DIGITS = re.compile(r"\d+")
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 LISTS, CELLS = frozenset("ul ol menu dl table".split()), frozenset("table td th".split())
 #: Open elements that a start tag ends, as their own end tags may be left out.
@@ -44,6 +53,17 @@ ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td
 HELD = dict.fromkeys(("li", "dt", "dd"), LISTS | CELLS) | dict.fromkeys(("table", "tr", "td", "th", "caption"), frozenset(["table"]))
 
 
+def names_other(name: str, element: str) -> bool:
+    """Whether a class, id or role says that an element is not the article. The first or last part of a
+    longer name is enough on a container."""
+    if APART_NAMES.fullmatch(name):
+        return True
+    parts = NAME_PARTS.split(name)
+    if element not in CONTAINERS or STATES.intersection(p.lower() for p in parts):
+        return False
+    return bool(PAGE_PARTS.fullmatch(name) or APART_NAMES.fullmatch(parts[0]) or APART_NAMES.fullmatch(parts[-1]))
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """A block element. ``token`` names the containers down to it, and ``places`` tells where each starts.
@@ -113,7 +133,7 @@ def text_blocks(page: str) -> list[tuple[dict[str, int], str]]:
             label = next((values[key][0] for key in ("class", "id") if values.get(key)), "")
             token = f"{token}>{name}{'.' + label if label else ''}"
             places = places | {token: tag.start()}
-        marked = name == "form" or name not in WHOLE and any(APART_NAMES.fullmatch(v) for key in ("class", "id", "role") for v in values.get(key, ()))
+        marked = name == "form" or name not in WHOLE and any(names_other(v, name) for key in ("class", "id", "role") for v in values.get(key, ()))
         apart = here.apart or name in APART or name == "header" and not here.within({"article", "main"})
         here = Element(name, here, token, places, marked, apart)
         elements.append(here)
@@ -126,13 +146,25 @@ def text_blocks(page: str) -> list[tuple[dict[str, int], str]]:
     return [(element.places, text) for element, text in blocks if element.shown]
 
 
-def containers(blocks: list[tuple[dict[str, int], str]]) -> dict[str, tuple[int, int]]:
-    """For each container token of a page, how often it occurs and the letters of text inside."""
+def constant(path: dict[str, int], text: str) -> str | None:
+    """The token of a block of text that may belong to the template: its container and a hash of its
+    text, digits taken as equal. None inside an element that HTML names as the article."""
+    place = next(reversed(path), "")
+    if NAMED.search(place):
+        return None
+    return f"{place}\t{hashlib.blake2b(DIGITS.sub('0', text).encode('utf-8', 'replace'), digest_size=8).hexdigest()}"
+
+
+def tokens_of(blocks: list[tuple[dict[str, int], str]]) -> dict[str, tuple[int, int]]:
+    """For each token of a page, how often it occurs and the letters of text inside."""
     places, letters = defaultdict(set), defaultdict(int)
-    for path, text in blocks:
+    for number, (path, text) in enumerate(blocks):
         for token, start in path.items():
             places[token].add(start)
             letters[token] += len(text)
+        if token := constant(path, text):
+            places[token].add(number)
+            letters[token] += len(text)
     return {token: (len(places[token]), letters[token]) for token in places}
 
 
@@ -146,12 +178,38 @@ def slot(found: dict[str, int]) -> str:
     return max((t for t in found if 10 * found[t] >= 9 * most), key=lambda t: (t.count(">"), t), default="")
 
 
-def main_text(page: str, template: str | None) -> str:
-    """Text of the template's slot, or of the page's own slot where the page does not have it."""
+def template(tokens: list[Row]) -> tuple[str, list[str]]:
+    """The slot of a host's template for the text, and the template's constant blocks.
+
+    The containers' letters count without the constants inside them, so a long menu draws no slot.
+    """
+    found = {r["token"]: r["letters"] for r in tokens if r["token"] and not r["constant"]}
+    constants = {r["token"]: r["letters"] for r in tokens if r["constant"]}
+    for token, letters in constants.items():
+        steps = token.split("\t")[0].split(">")
+        for n in range(2, len(steps) + 1):
+            if (above := ">".join(steps[:n])) in found:
+                found[above] -= letters
+    return slot(found), list(constants)
+
+
+def main_text(page: str, place: str | None, constants: Container[str]) -> str:
+    """Text of the template's slot, or of the page's own slot where the page does not have it.
+
+    A container goes if constants make up half of the text directly in it or more, so a sentence that
+    articles share stays with them. A page with nothing else is kept whole.
+    """
     blocks = text_blocks(page)
-    if not any(template in path for path, _ in blocks):
-        template = slot({token: letters for token, (_, letters) in containers(blocks).items()})
-    return "\n\n".join(text for path, text in blocks if template in path or not template)
+    if constants:
+        whole, fixed = defaultdict(int), defaultdict(int)
+        own = [next(reversed(path.values()), 0) for path, _ in blocks]
+        for start, (path, text) in zip(own, blocks, strict=True):
+            whole[start] += len(text)
+            fixed[start] += len(text) if constant(path, text) in constants else 0
+        blocks = [block for start, block in zip(own, blocks, strict=True) if 2 * fixed[start] < whole[start]] or blocks
+    if not any(place in path for path, _ in blocks):
+        place = slot({token: letters for token, (_, letters) in tokens_of(blocks).items() if "\t" not in token})
+    return "\n\n".join(text for path, text in blocks if place in path or not place)
 
 
 TOKENS = pa.schema([("host", pa.string()), ("page", pa.int64()), ("token", pa.string()), ("times", pa.int64()), ("letters", pa.int64())])
@@ -161,12 +219,16 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), r"^\w+://(?:[^/@]*@)?([^/:?#]*)", 1))
 
 
-def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", share: float = 0.5) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", share: float = 0.5, constant_share: float = 0.8
+) -> DataFrame:
     """The other columns with ``text``, the page's article without navigation, notices and the like.
 
     White space inside a block becomes one blank, and blocks are joined by an empty line. A host's
-    template is what at least ``share`` of its pages have in common. Null and empty pages give an
-    empty text; a page without a host, or unlike its host's others, is judged by itself.
+    template holds the containers that at least ``share`` of its pages have in common and, for hosts of
+    three pages or more, the blocks of text that ``constant_share`` have. Null and empty pages give an
+    empty text, repeated rows equal texts, and an empty table an empty one; a page without a host, or
+    unlike its host's others, is judged by itself.
     """
     carried = Carried(pages, id_col, html_col)
     texts = carried.frame.select("row_id", "text", host(F.col(f"rest.c{carried.names.index(url_col)}")).alias("host"), "rest")
@@ -176,25 +238,34 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             rows = [
                 {"host": h, "page": i, "token": t, "times": n, "letters": c}
                 for h, i, p in zip(batch["host"].to_pylist(), batch["row_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-                for t, (n, c) in [("", (1, 0)), *containers(text_blocks(p or "")).items()]
+                for t, (n, c) in tokens_of(text_blocks(p or "")).items()
             ]
             yield pa.RecordBatch.from_pylist(rows, schema=TOKENS)
 
+    hosted = texts.where("host <> ''")
+    # Sums of 31-bit hashes can't overflow, and unlike exclusive or they don't cancel out for repeated rows.
     vectors = (
-        texts.select("host", "row_id", "text").mapInArrow(tokens, "host string, page long, token string, times long, letters long")
+        hosted.select("host", "row_id", "text").mapInArrow(tokens, "host string, page long, token string, times long, letters long")
         .groupBy("host", "token")
-        .agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"), F.max("times").alias("times"), F.sum("letters").alias("letters"))
+        .agg(F.sum(F.pmod(F.xxhash64("page", "times"), F.lit(1 << 31))).alias("vector"), F.count("*").alias("pages"), F.max("times").alias("times"), F.sum("letters").alias("letters"))
+    )
+    # Only tokens of most pages go on, so what one host brings together is no more than a few pages hold.
+    fixed = F.col("token").contains("\t")
+    common = F.when(fixed, (F.col("pages") >= constant_share * F.col("all")) & (F.col("all") >= 3)).otherwise(F.col("pages") >= share * F.col("all"))
+    classes = (
+        vectors.join(hosted.groupBy("host").agg(F.count("*").alias("all")), "host").where(common)
+        .groupBy("host", "vector", "pages")
+        .agg(F.max("times").alias("times"), F.collect_list(F.struct("token", "letters", fixed.alias("constant"))).alias("tokens"))
     )
-    classes = vectors.groupBy("host", "vector", "pages").agg(F.max("times").alias("times"), F.collect_list(F.struct("token", "letters")).alias("tokens"))
-    # The empty token stands once on every page, so its class tells how many pages the host has.
-    valid = classes.withColumn("all", F.max("pages").over(Window.partitionBy("host"))).where((F.col("times") == 1) & (F.col("pages") >= share * F.col("all")))
-    choose = F.udf(lambda rows: slot({r["token"]: r["letters"] for r in rows if r["token"]}), "string")
+    valid = classes.select("host", F.filter("tokens", lambda t: t["constant"] | (F.col("times") == 1)).alias("tokens"))
+    choose = F.udf(template, "slot string, constants array<string>")
     templates = valid.groupBy("host").agg(choose(F.flatten(F.collect_list("tokens"))).alias("template"))
-    joined = texts.join(templates, "host", "left").select("rest", "text", "template")
+    joined = texts.join(templates, "host", "left").select("rest", "text", "template.*")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(p or "", t) for p, t in zip(batch["text"].to_pylist(), batch["template"].to_pylist(), strict=True)]
+            columns = (batch[name].to_pylist() for name in ("text", "slot", "constants"))
+            texts = [main_text(p or "", place, frozenset(constants or ())) for p, place, constants in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays([batch["rest"], pa.array(texts, pa.string())], ["rest", "text"])
 
     out = joined.mapInArrow(extract, f"rest {joined.schema['rest'].dataType.simpleString()}, text string")

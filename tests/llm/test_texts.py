@@ -88,6 +88,39 @@ def test_names_do_not_hide_the_article(spark):
     assert [got[i] for i in range(len(pages))] == list(pages.values())
 
 
+def extracted(spark, pages):
+    rows = spark.createDataFrame([(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_template_in_plain_elements(spark):
+    """Menu and copyright line are told from short articles only by being the same on the host's pages."""
+    articles = [["Rain on Monday", "It was wet."], ["A cat", "It slept all day.", "All rights of cats are kept."], ["Soup", "Add salt."], ["Trains", "They run late.", "All rights of cats are kept."], ["Tea", "Boil water first."]]
+    frame = "<body><div id=top>Home <a>News</a> <a>Sport</a> <a>Weather</a> <a>Contact us</a></div><div id=c>{}</div><div id=bottom>(c) 202{} The Daily Example</div></body>"
+    pages = [frame.format("".join(f"<p>{p}</p>" for p in a), i) for i, a in enumerate(articles)]
+    assert extracted(spark, pages) == ["\n\n".join(a) for a in articles]
+    shared = [[*a[:2], "First printed in the Daily Example."] for a in articles]
+    long = [[a[0], a[1] * 5, a[2]] for a in shared]
+    assert extracted(spark, [frame.format("".join(f"<p>{p}</p>" for p in a), i) for i, a in enumerate(long)]) == ["\n\n".join(a) for a in long]
+
+
+def test_copies_of_one_page_keep_their_text(spark):
+    assert extracted(spark, ["<body><div><p>the text</p></div></body>"] * 4) == ["the text"] * 4
+
+
+def test_parts_of_names_tell_what_is_not_the_article(spark):
+    others = ["cookie-banner", "site-header", "comment-list", "share-buttons", "ad-slot", "relatedPosts"]
+    for i, name in enumerate(others):
+        page = f"<body><div class={name}>x y</div><div class='post-header no-comments'>Title</div><p>the text of the page</p></body>"
+        others[i] = (f"http://{i}.example", page)
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate(others)], "page_id long, url string, html string")
+    assert {r.text for r in extract_main_text(rows).collect()} == {"Title\n\nthe text of the page"}
+
+
+def test_main_text_of_an_empty_table(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def labelled(spark, rows):
     """Documents and their labels as two tables."""
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
