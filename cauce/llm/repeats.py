@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from cauce.operators.layout import materialize
 
@@ -75,28 +74,29 @@ def repeated_spans(
     ``mapInArrow``; ``cut`` turns (text, parts) into rows (row_id, start, n, place, anchor, known,
     piece). ``compare`` takes those rows and returns (row_id, a, b).
     """
-    found = texts.mapInArrow(scan, STRETCH_SCHEMA)
-    # Copies met inside one batch carry no anchor: their place in the corpus is already decided.
-    body = W.partitionBy("spread", "body")
+    found = materialize(texts.mapInArrow(scan, STRETCH_SCHEMA))
+    # Counts are summed before they are shuffled and joined back, so that no task gathers the stretches of
+    # a passage that much of the corpus shares.
+    bodies = found.where("anchor IS NOT NULL").groupBy("anchor", "body").agg(F.count("*").alias("in_body"), F.min(F.struct("row_id", "start")).alias("first"))
+    anchors = bodies.groupBy("anchor").agg(F.sum("in_body").alias("in_anchor")).where("in_anchor > 1")
+    common = bodies.join(anchors, "anchor")
     shared = materialize(
-        found.withColumn("spread", F.coalesce("anchor", F.xxhash64("row_id", "start")))
-        .withColumn("copy", F.row_number().over(body.orderBy(F.isnull("anchor"), "row_id", "start")))
-        .withColumn("in_body", F.count("anchor").over(body))
-        .withColumn("in_anchor", F.count("anchor").over(W.partitionBy("spread")))
-        .where("known OR in_anchor > 1")
-        .withColumn("known", F.expr("known OR in_body > 1"))
-        .withColumn("open", F.expr("anchor IS NOT NULL AND copy = 1 AND in_anchor > in_body"))
-        .drop("spread", "copy", "in_anchor", "in_body", "body")
+        found.join(common, ["anchor", "body"])
+        .withColumn("new", F.expr("NOT known AND in_body > 1"))
+        .withColumn("open", F.expr("first = struct(row_id, start) AND in_anchor > in_body"))
+        .select("row_id", "start", "n", "place", "anchor", F.expr("known OR in_body > 1").alias("known"), "new", "open")
     )
-    whole = shared.where("known").select("row_id", F.col("start").alias("a"), F.expr(f"start + n - 1 + {width}").alias("b"))
-    parts = shared.where("open").groupBy("row_id").agg(F.collect_list(F.struct("start", "n", "place", "anchor", "known")).alias("parts"))
+    # Copies that one batch holds are known from the start, and all but one of them carry no anchor.
+    copies = found.where("known").select("row_id", "start", "n").unionByName(shared.where("new").select("row_id", "start", "n"))
+    whole = copies.select("row_id", F.col("start").alias("a"), F.expr(f"start + n - 1 + {width}").alias("b"))
+    parts = shared.where("open").groupBy("row_id").agg(F.collect_set(F.struct("start", "n", "place", "anchor", "known")).alias("parts"))
     pieces = texts.join(parts, "row_id").mapInArrow(
         cut, f"row_id long, start long, n int, place int, anchor long, known boolean, piece {piece_type}"
     )
     return (
         whole.unionByName(compare(pieces))
         .groupBy("row_id")
-        .agg(F.array_sort(F.collect_list(F.struct("a", "b"))).alias("spans"))
+        .agg(F.array_sort(F.collect_set(F.struct("a", "b"))).alias("spans"))
     )
 
 

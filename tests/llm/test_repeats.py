@@ -51,6 +51,18 @@ def test_words(spark, width, letters):
         assert row.kept == " ".join(want[row.doc_id])
 
 
+def test_passage_in_a_third_of_the_texts(spark):
+    """One passage stands in every third text, within equal and different surroundings and over many partitions."""
+    rng = random.Random(5)
+    passage = " ".join(rng.choices("abcdefgh", k=60))
+    rows = [" ".join(rng.choices("abcdefgh", k=30)) + (f" {passage} {i % 7}" if i % 3 == 0 else "") for i in range(600)]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(12)
+    want = kept([tuple(t.split()) for t in rows], 9)
+    assert {r.doc_id: r.kept for r in drop_repeated_words(table, width=9).collect()} == {i: " ".join(w) for i, w in enumerate(want)}
+    want = kept([t.encode() for t in rows], 25)
+    assert {r.doc_id: list(r.kept) for r in drop_repeated_strings(table, width=25, group=50).collect()} == dict(enumerate(want))
+
+
 def test_no_rows_and_repeated_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_strings(empty).count() == drop_repeated_words(empty).count() == 0
