@@ -36,8 +36,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     rows, key = with_row_key(docs)
     grouped = simhash.simhash_components(rows.select(key, "doc_id", "text"), id_col=key, size=4, radius=4)
     first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first"))
-    kept = rows.join(first.select(f"first.{key}"), key, "left_semi").dropDuplicates([key])
-    return kept.select(docs.columns)
+    times = grouped.groupBy(key).agg((F.count("*") > 1).alias("repeated"))
+    chosen = materialize(first.select(f"first.{key}").join(times, key))
+    once = rows.join(chosen.where("NOT repeated"), key, "left_semi")
+    # Only equal rows share a key, so few texts need to be sorted to keep one of each.
+    again = rows.join(chosen.where("repeated"), key, "left_semi").dropDuplicates([key])
+    return once.unionByName(again).select(docs.columns)
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
