@@ -258,7 +258,7 @@ def extract_main_text(
         .agg(F.max("times").alias("times"), F.collect_list(F.struct("token", "letters", fixed.alias("constant"))).alias("tokens"))
     )
     valid = classes.select("host", F.filter("tokens", lambda t: t["constant"] | (F.col("times") == 1)).alias("tokens"))
-    choose = F.udf(template, "slot string, constants array<string>")
+    choose = F.udf(lambda tokens: template(tokens), "slot string, constants array<string>")
     templates = valid.groupBy("host").agg(choose(F.flatten(F.collect_list("tokens"))).alias("template"))
     joined = texts.join(templates, "host", "left").select("rest", "text", "template.*")
 
