@@ -142,16 +142,13 @@ def credit_risk_reports_job(spark: SparkSession, feed_path: str, risk_path: str,
     return read_reports(spark, out_dir)
 
 
-def read_reports(spark: SparkSession, out_dir: str, streamed: bool = False) -> DataFrame:
-    """The reports written by :func:`credit_risk_reports_job`, with their report number."""
-    # Declared, because a run in which no row qualifies leaves no folder to tell the report from. The
-    # file log of a stream's output takes it from the folders alone.
-    number = [] if streamed else [T.StructField("report", T.IntegerType())]
-    schema = T.StructType([*REPORT_SCHEMA.fields, *number])
-    back = read_csv_typed(spark, out_dir, schema, sep="|", multiline=True)
-    if "report" not in back.columns:  # a stream in which no row qualified has no folders
-        back = back.withColumn("report", F.lit(None).cast("int"))
-    return back.select(*REPORT_COLUMNS)
+def read_reports(spark: SparkSession, out_dir: str, lots: list[str] | None = None) -> DataFrame:
+    """The reports written by :func:`credit_risk_reports_job`, with their report number; of reports
+    appended in lots, those of ``lots``."""
+    # Declared, because a run in which no row qualifies leaves no folder to tell the report from.
+    folders = [T.StructField("report", T.IntegerType())] + ([] if lots is None else [T.StructField("lot", T.StringType())])
+    back = read_csv_typed(spark, out_dir, T.StructType([*REPORT_SCHEMA.fields, *folders]), sep="|", multiline=True)
+    return (back if lots is None else back.where(F.col("lot").isin(lots))).select(*REPORT_COLUMNS)
 
 
 # --- jobs on the Parquet copies ------------------------------------------------------------------------

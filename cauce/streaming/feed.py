@@ -9,8 +9,8 @@ sink below is idempotent for a replayed batch. No sink removes or replaces files
   quarantine with the first failing rule, both exactly-once file sinks.
 * :func:`company_daily_totals_stream` adds each batch's totals per company and day into a versioned
   Parquet table by key, so records count however late they arrive.
-* :func:`credit_risk_reports_stream` maintains the three credit-risk reports incrementally with
-  deduplicated stream-stream joins and appends new report rows to a CSV file sink per report.
+* :func:`credit_risk_reports_stream` maintains the three credit-risk reports incrementally: each batch's
+  new transactions, companies and persons are joined to those seen before, and new report rows appended.
 """
 
 from __future__ import annotations
@@ -25,11 +25,10 @@ from pyspark.sql import types as T
 from cauce.functions.columns import iso_date_of
 from cauce.plans import credit_risk as cr
 from cauce.session import create_marker, list_names, read_marker
+from cauce.sources.files import write_csv
 from cauce.sources.schemas import TXN_FEED
 
 MONEY_RANGE = cr.MONEY_RANGE
-#: Tasks over which a streamed join deals the transactions of one company.
-COMPANY_SALTS = 64
 VALID_COLUMNS = ["id_empresa", "id_persona", "monto", "fecha", "fecha_dia"]
 
 
@@ -185,10 +184,15 @@ def merge_by_key(spark: SparkSession, changed: DataFrame, table_dir: str, keys:
     schema = changed.schema.jsonValue()
     changed.unpersist()
     commit = {"schema": schema, "parts": parts, "folders": folders, "batches": head["batches"] | {stream: batch}}
+    _commit(spark, table_dir, number, commit)
+
+
+def _commit(spark: SparkSession, table_dir: str, number: int, content: dict) -> None:
+    """Commit ``content`` as the successor of commit ``number``; fails if another writer came first."""
     # Beyond the newest name of all, as an empty file may hold the next number.
     taken = [int(name) for name in list_names(spark, f"{table_dir}/_commits") if name.isdigit() and int(name) > number]
     if any(read_marker(spark, f"{table_dir}/_commits/{n:020d}") for n in taken) or not create_marker(
-            spark, f"{table_dir}/_commits/{max([number, *taken]) + 1:020d}", json.dumps(commit)):
+            spark, f"{table_dir}/_commits/{max([number, *taken]) + 1:020d}", json.dumps(content)):
         raise RuntimeError(f"another writer changed {table_dir} during the merge; run the batch again")
 
 
@@ -210,36 +214,66 @@ def credit_risk_reports_stream(spark: SparkSession, feed_dir: str, risk: DataFra
                                timeout_s: float | None = None) -> None:
     """Maintain the credit-risk reports as the feed streams in.
 
-    Each entity (transactions above the amount, the report company, persons within a band) is
-    validated and deduplicated in state, so a repeated record adds nothing. The entity streams are
-    joined to each other (inner stream-stream joins emit each pair once, when its later side
-    arrives) and to the validated, scored risk table as a static side. New report rows are appended
-    to a pipe-delimited CSV file sink, one folder per report; the sink's log makes the appends
-    exactly-once across restarts.
+    Valid transactions above the amount, rows of the report company and persons within a band are kept
+    once each, as Parquet under ``out_dir``. A micro-batch adds those not seen before, joins them to all
+    others and to the validated, scored risk table, and appends the rows to pipe-delimited CSV files, one
+    folder per report. A pair is joined in the batch that brings its later side, so no row comes twice.
+
+    One commit per batch makes its entities and report rows valid together. A restart resumes from the
+    checkpoint; a batch cut off before its commit runs again, and its earlier files stay unread.
     """
     feed = read_feed_stream(spark, feed_dir, files_per_batch)
-    tx = (cr.transactions_of(feed).where(cr.transaction_rule() & (F.col("monto") > F.lit(cr.MIN_AMOUNT)))
-          .dropDuplicates())
-    companies = (cr.companies_of(feed).where(cr.company_rule() & (F.col("nombre_empresa") == F.lit(company)))
-                 .dropDuplicates())
-    persons = (cr.persons_of(feed).where(cr.person_rule()).dropDuplicates()
-               .withColumn("report", cr.segment_of(F.col("edad"), F.col("salario")))
-               .where(F.col("report").isNotNull()))
     scored = risk.where(cr.risk_rule()).distinct().withColumn("riesgo_ponderado", cr.weighted_risk_of())
-    # Nearly all kept transactions name one company. Its row is repeated for every salt, so that its
-    # transactions, and the state they are kept in, are dealt to as many tasks.
-    salted = companies.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(COMPANY_SALTS - 1))))
-    spread = tx.withColumn("__salt", F.pmod(F.xxhash64("id_persona", "monto", "fecha"), F.lit(COMPANY_SALTS)).cast("int"))
-    joined = (spread.join(salted, ["id_empresa", "__salt"]).join(persons, "id_persona")
-              .join(scored, F.col("id_persona") == F.col("id_cliente")).select(*cr.REPORT_COLUMNS))
-    query = (joined.writeStream.format("csv").outputMode("append").partitionBy("report")
-             .option("header", True).option("sep", "|").option("quote", '"').option("escape", '"')
-             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-             .option("path", out_dir).option("checkpointLocation", checkpoint)
+    stream = stream_name(spark, checkpoint)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        number, head = _newest(spark, out_dir)
+        if head["batches"].get(stream, -1) >= batch_id:
+            return
+        lots, lot = list(head["folders"].values()), uuid.uuid4().hex
+        # Stored first, so that the text is parsed once.
+        batch.write.parquet(f"{out_dir}/_seen/{lot}/records")
+        records = spark.read.schema(TXN_FEED).parquet(f"{out_dir}/_seen/{lot}/records")
+        old, new = {}, {}
+        for name, rows in _report_entities(records, company).items():
+            old[name] = _seen(spark, out_dir, lots, name, rows.schema)
+            rows.subtract(old[name]).write.parquet(f"{out_dir}/_seen/{lot}/{name}")
+            new[name] = _seen(spark, out_dir, [lot], name, rows.schema)
+        persons = old["persons"].unionByName(new["persons"])
+        companies = old["companies"].unionByName(new["companies"])
+        found = new["transactions"].join(companies, "id_empresa").join(persons, "id_persona")
+        if lots:
+            found = found.unionByName(old["transactions"].join(old["companies"], "id_empresa").join(new["persons"], "id_persona"))
+            if not new["companies"].isEmpty():
+                found = found.unionByName(old["transactions"].join(new["companies"], "id_empresa").join(persons, "id_persona"))
+        found = (found.withColumn("report", cr.segment_of(F.col("edad"), F.col("salario")))
+                 .join(scored, F.col("id_persona") == F.col("id_cliente")).select(*cr.REPORT_COLUMNS))
+        write_csv(found.withColumn("lot", F.lit(lot)), out_dir, sep="|", partition_by=["report", "lot"], mode="append")
+        _commit(spark, out_dir, number, {"folders": head["folders"] | {str(number + 1): lot},
+                                         "batches": head["batches"] | {stream: batch_id}})
+
+    query = (feed.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query, timeout_s)
 
 
+def _report_entities(records: DataFrame, company: str) -> dict[str, DataFrame]:
+    """The transactions, companies and persons of ``records`` that can reach a report."""
+    return {
+        "transactions": cr.transactions_of(records).where(cr.transaction_rule() & (F.col("monto") > F.lit(cr.MIN_AMOUNT))),
+        "companies": cr.companies_of(records).where(cr.company_rule() & (F.col("nombre_empresa") == F.lit(company))),
+        "persons": cr.persons_of(records).where(
+            cr.person_rule() & cr.segment_of(F.col("edad"), F.col("salario")).isNotNull()),
+    }
+
+
+def _seen(spark: SparkSession, out_dir: str, lots: list[str], name: str, schema: T.StructType) -> DataFrame:
+    if not lots:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{out_dir}/_seen/{lot}/{name}" for lot in lots])
+
+
 def read_stream_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows committed by :func:`credit_risk_reports_stream` (the file sink's log lists them)."""
-    return cr.read_reports(spark, out_dir, streamed=True)
+    """Rows committed by :func:`credit_risk_reports_stream`."""
+    lots = list(_newest(spark, out_dir)[1]["folders"].values())
+    return cr.read_reports(spark, out_dir, lots)

@@ -152,6 +152,19 @@ def test_stream_reports_equal_batch_reports(spark):
     assert got[0][-1] == pytest.approx(4.0 / 7)
 
 
+def test_stream_reports_go_on_with_a_new_checkpoint(spark):
+    """The seen rows lie with the reports: a stream that reads the feed anew adds what is new, and nothing twice."""
+    root = fresh_folder(spark, "test-stream-anew")
+    risk = spark.createDataFrame([("1", 0.5, 0.5, 0.5), ("2", 0.1, 0.2, 0.3)],
+                                 "id_cliente string, riesgo_central_1 double, riesgo_central_2 double, "
+                                 "riesgo_central_3 double")
+    for n, part in enumerate((RECORDS[:2], RECORDS[2:])):
+        write_files(f"{root}/feed", [(n, part)])
+        streaming.credit_risk_reports_stream(spark, f"{root}/feed", risk, f"{root}/out", f"{root}/ck{n}", files_per_batch=None)
+    got = sorted(tuple(r) for r in streaming.read_stream_reports(spark, f"{root}/out").collect())
+    assert got and got == sorted(tuple(r) for r in credit_risk.report_rows(batch_feed(spark, f"{root}/feed"), risk).collect())
+
+
 def test_scored_calls_survive_a_restart(spark, small):
     """Calls arrive in two runs; odd texts and missing values are scored too, and a rerun adds nothing."""
     from cauce.streaming import calls
