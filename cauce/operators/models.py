@@ -23,6 +23,21 @@ from pyspark.sql import functions as F
 from cauce.session import work_root
 
 
+def dealt_rows(df: DataFrame, small: int = 10_000, large: int = 500_000, tasks: int = 48) -> DataFrame:
+    """``df`` stored once in the shared folder, dealt evenly over tasks for the many passes of a model fit.
+
+    Each task gets at least ``small`` rows, and at most about ``large`` once ``tasks`` tasks are not enough. A
+    row's task and place depend on its values only, so seeded fits come out the same on every run. A table
+    too small for two tasks is returned as it is.
+    """
+    n = df.count()
+    parts = max(min(n // small, tasks), -(-n // large))
+    if parts < 2:
+        return df
+    work_root(df.sparkSession)
+    return df.repartition(parts, F.xxhash64(*df.columns)).sortWithinPartitions(*df.columns).checkpoint(eager=True)
+
+
 def featurizer(numeric: list[str], categorical: list[str], output: str = "features") -> Pipeline:
     """Index categories by frequency (ties alphabetical), one-hot encode them and assemble.
 
@@ -86,6 +101,49 @@ def positive_probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+def fit_forest_groups(train: DataFrame, label: str, numeric: list[str], categorical: list[str], trees: int,
+                      seed: int = 42, max_depth: int = 8, subset: str = "onethird", min_rows: int = 5,
+                      counts: int = 20_000_000) -> tuple[PipelineModel, list]:
+    """A seeded random forest grown in groups of trees, each on all rows: the fitted encoding and the groups.
+
+    Fitting keeps a bootstrap count per row and tree, and sums for every growing node of every tree. One group
+    holds all trees if that takes at most ``counts`` bootstrap counts. Otherwise a group has as many trees as
+    keep the sums of the deepest nodes in the processor's cache.
+    """
+    work_root(train.sparkSession)
+    prep = featurizer(numeric, categorical).fit(train)
+    rows = prep.transform(train).select("features", label).checkpoint(eager=True)
+    size = trees if rows.count() * trees <= counts else min(trees, max(1, 2048 >> max_depth))
+    groups = []
+    for first in range(0, trees, size):
+        rf = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=min(size, trees - first),
+                                    seed=seed + first, maxDepth=max_depth, featureSubsetStrategy=subset,
+                                    minInstancesPerNode=min_rows, maxMemoryInMB=512)
+        groups.append(rf.fit(rows))
+    return prep, groups
+
+
+def with_forest_score(df: DataFrame, prep: PipelineModel, groups: list, output: str = "score") -> DataFrame:
+    """``df`` with the mean probability of class 1 over all trees of :func:`fit_forest_groups`."""
+    out, total, kept = prep.transform(df), F.lit(0.0), [F.col(f"`{c}`") for c in df.columns]
+    for i, group in enumerate(groups):
+        named = group.copy().setProbabilityCol(f"__p{i}").setRawPredictionCol("").setPredictionCol("")
+        out = named.transform(out)
+        total = total + vector_to_array(f"__p{i}")[1] * group.getNumTrees
+    return out.select(*kept, (total / sum(g.getNumTrees for g in groups)).alias(output))
+
+
+def forest_importance(train: DataFrame, prep: PipelineModel, groups: list) -> list[tuple[str, float]]:
+    """(feature name, normalised impurity importance) pairs over all trees of :func:`fit_forest_groups`;
+    every tree has the same say."""
+    total = 0.0
+    for group in groups:
+        grown = sum(tree.numNodes > 1 for tree in group.trees)  # a tree without a split ranks nothing
+        total = total + grown * group.featureImportances.toArray()
+    names = feature_names(prep.transform(train.limit(1)))
+    return list(zip(names, (total / max(total.sum(), 1e-300)).tolist(), strict=True))
+
+
 def feature_importance(model: PipelineModel, sample: DataFrame) -> list[tuple[str, float]]:
     """(feature name, normalised impurity importance) pairs from a fitted forest pipeline; names
     come from the metadata of the features ``model`` builds from ``sample``."""

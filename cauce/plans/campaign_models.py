@@ -27,6 +27,7 @@ SCORED_COLUMNS = ["call_id", "y", "score", "prediccion"]
 def model_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(train, test) of the cleaned calls with an integer ``label``; same split on every run."""
     clean = clean_campaign(calls(spark, root)).withColumn("label", (F.col("y") == "yes").cast("int"))
+    clean = models.dealt_rows(clean.select("call_id", "label", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES))
     frac = split_fraction_of("call_id", SPLIT_SEED)
     return clean.where(frac < F.lit(TRAIN_SHARE)), clean.where(frac >= F.lit(TRAIN_SHARE))
 
@@ -42,10 +43,9 @@ def logistic_scores(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def forest_scores(train: DataFrame, test: DataFrame, trees: int = 100) -> DataFrame:
-    model = models.fit_random_forest(train, "label", NUMERIC_FEATURES, CATEGORICAL_FEATURES, trees, MODEL_SEED)
-    out = model.transform(test)
-    return out.select("call_id", F.col("label").alias("y"), vector_to_array("probability")[1].alias("score"),
-                      F.col("prediction").cast("int").alias("prediccion"))
+    forest = models.fit_forest_groups(train, "label", NUMERIC_FEATURES, CATEGORICAL_FEATURES, trees, MODEL_SEED)
+    out = models.with_forest_score(test, *forest)
+    return out.select("call_id", F.col("label").alias("y"), "score", (F.col("score") > 0.5).cast("int").alias("prediccion"))
 
 
 def boosted_scores(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -106,9 +106,9 @@ def compare_classifiers(spark: SparkSession, root: str) -> DataFrame:
 def campaign_feature_importance(spark: SparkSession, root: str, trees: int = 1000) -> DataFrame:
     """Features ranked by a seeded 1,000-tree forest's normalised impurity importance."""
     train, _ = model_split(spark, root)
-    model = models.fit_random_forest(train, "label", NUMERIC_FEATURES, CATEGORICAL_FEATURES, trees, MODEL_SEED,
-                                     max_depth=5, subset="sqrt", min_rows=1)
-    pairs = models.feature_importance(model, train)
+    forest = models.fit_forest_groups(train, "label", NUMERIC_FEATURES, CATEGORICAL_FEATURES, trees, MODEL_SEED,
+                                      max_depth=5, subset="sqrt", min_rows=1)
+    pairs = models.forest_importance(train, *forest)
     ranked = sorted(pairs, key=lambda t: (-t[1], t[0]))
     rows = [(name, imp, i + 1) for i, (name, imp) in enumerate(ranked)]
     return spark.createDataFrame(rows, "feature string, importancia double, puesto int")

@@ -138,3 +138,24 @@ def test_logistic_and_forest_find_planted_signal(spark):
     ranked = sorted(models.feature_importance(forest, train), key=lambda t: -t[1])
     assert ranked[0][0] == "x" and abs(sum(v for _, v in ranked) - 1) < 1e-9
     assert {name for name, _ in ranked} >= {"x", "noise", "cat=a", "cat=b", "cat=c"}
+
+
+def test_forest_groups_hold_every_tree_and_score_as_one(spark):
+    rows = spark.range(600).selectExpr("CAST(id AS DOUBLE) AS x", "CAST(id * 7 % 11 AS DOUBLE) AS noise",
+                                       "IF(id % 3 = 0, 'a', 'b') AS cat", "CAST(id > 300 AS INT) AS y")
+    prep, groups = models.fit_forest_groups(rows, "y", ["x", "noise"], ["cat"], trees=20, max_depth=9, counts=600)
+    assert [g.getNumTrees for g in groups] == [4] * 5
+    importance = dict(models.forest_importance(rows, prep, groups))
+    assert sum(importance.values()) == pytest.approx(1) and max(importance, key=importance.get) == "x"
+    scored = models.with_forest_score(rows, prep, groups)
+    assert scored.columns == ["x", "noise", "cat", "y", "score"]
+    assert evaluation.roc_auc(scored, F.col("y") == 1, "score").first()["auc"] > 0.99
+
+
+def test_dealt_rows_are_the_same_rows_in_the_same_places(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "id % 7 AS v")
+    place = lambda n: [tuple(r) for r in models.dealt_rows(rows.repartition(n), small=100).select(
+        F.spark_partition_id(), "id", "v").collect()]
+    assert place(3) == place(5)
+    assert len({p for p, *_ in place(3)}) == 10 and sorted(r[1:] for r in place(3)) == [(i, i % 7) for i in range(1000)]
+    assert models.dealt_rows(rows) is rows
