@@ -11,6 +11,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -184,13 +185,8 @@ def _feature_thresholds(train: DataFrame, x: str, dim: int, bins: int) -> list[l
     return out
 
 
-def _bin_of(value: Column, thresholds: list[float]) -> Column:
-    """Number of thresholds below ``value``: value <= thresholds[b] exactly when the bin is <= b."""
-    return F.size(F.filter(F.array(*[F.lit(t) for t in thresholds]), lambda t: t < value))
-
-
 def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int = 32,
-                 fold_every: int = 10) -> list[Stump]:
+                 fold_every: int = 25) -> list[Stump]:
     """Adaptive boosting (Freund and Schapire, 1997) of depth-one trees.
 
     ``train`` holds a feature array ``x`` and a 0/1 label ``y``. Each round fits a stump to weighted
@@ -198,29 +194,22 @@ def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int =
     up-weighted by exp(α) (the weights are renormalised implicitly). Rounds stop early when e is 0
     or at least 0.5.
 
-    Row weights are exp of a stored log-weight plus the terms of the latest stumps; every
-    ``fold_every`` rounds those terms are folded into the stored column and the table is
-    checkpointed to the shared folder. A round is one grouped aggregate of weighted class sums per
-    (feature, bin), partial on the map side; only features × bins × 2 sums reach the driver.
+    The rows are stored in the shared folder as blocks of bin numbers, one byte per value, with the rows'
+    log-weights. A round reads the blocks, adds the terms of the latest stumps to the log-weights and sums
+    the weights by class per (feature, bin) in each task; only features × bins × 2 sums per task are
+    shuffled. Every ``fold_every`` rounds the blocks are stored anew with those terms folded in.
     """
     work_root(train.sparkSession)
     dim = len(train.select(x).first()[0])
     thresholds = _feature_thresholds(train, x, dim, bins)
-    bin_exprs = [_bin_of(F.col(x)[j], ts) for j, ts in enumerate(thresholds)]
-    binned = train.select(F.col(x).alias("__x"), F.col(y).cast("int").alias("__y"),
-                          F.array(*bin_exprs).alias("__b")).checkpoint(eager=True)
-    state = binned.withColumn("__lw", F.lit(0.0))
+    blocks = (train.select(F.col(x).alias("x"), F.col(y).cast("int").alias("y"))
+              .mapInArrow(_binned_blocks(thresholds), BLOCK_SCHEMA).checkpoint(eager=True))
     stumps: list[Stump] = []
     pending: list[Stump] = []
     for _ in range(rounds):
-        total_alpha = sum(s.alpha for s in stumps)
-        log_w = F.col("__lw") + _mistake_weight(pending)
-        weighted = state.select("__y", F.exp(log_w - F.lit(total_alpha / 2.0)).alias("__w"),
-                                F.posexplode("__b").alias("j", "bin"))
-        sums = (weighted.groupBy("j", "bin")
-                .agg(F.sum(F.when(F.col("__y") == 0, F.col("__w")).otherwise(0.0)).alias("w0"),
-                     F.sum(F.when(F.col("__y") == 1, F.col("__w")).otherwise(0.0)).alias("w1"))
-                .collect())
+        scale = sum(s.alpha for s in stumps) / 2.0
+        sums = (blocks.mapInArrow(_class_sums(pending, scale, thresholds), "j int, bin int, w0 double, w1 double")
+                .groupBy("j", "bin").agg(F.sum("w0").alias("w0"), F.sum("w1").alias("w1")).collect())
         best = _best_stump(sums, thresholds)
         if best is None:
             break
@@ -235,20 +224,70 @@ def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int =
         stumps.append(stump)
         pending.append(stump)
         if len(pending) == fold_every:
-            # Fold the recent stumps into the stored log-weights and cut the lineage, so each
-            # round's expression and plan stay small however many rounds run.
-            folded = F.col("__lw") + _mistake_weight(pending)
-            state = state.select("__x", "__y", "__b", folded.alias("__lw")).checkpoint(eager=True)
+            blocks = blocks.mapInArrow(_folded(pending, thresholds), BLOCK_SCHEMA).checkpoint(eager=True)
             pending = []
     return stumps
 
 
-def _mistake_weight(stumps: list[Stump]) -> Column:
-    """Σ alpha over the stumps that misclassify the row (0 for none)."""
-    total = F.lit(0.0)
-    for s in stumps:
-        total = total + F.when(s.predict(F.col("__x")) != F.col("__y"), F.lit(s.alpha)).otherwise(F.lit(0.0))
-    return total
+BLOCK_SCHEMA = "bins binary, labels binary, log_w binary"
+
+
+def _block(bins: bytes, labels: bytes, log_w: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"bins": pa.array([bins], pa.binary()), "labels": pa.array([labels], pa.binary()),
+                                       "log_w": pa.array([log_w.tobytes()], pa.binary())})
+
+
+def _bin_type(thresholds: list[list[float]]) -> np.dtype:
+    return np.min_scalar_type(max(map(len, thresholds), default=0))
+
+
+def _binned_blocks(thresholds: list[list[float]]):
+    """Turns batches of rows into blocks: a features × rows matrix of bin numbers, and the labels.
+
+    A value's bin is the number of thresholds below it: value <= thresholds[b] exactly when the bin is <= b.
+    """
+    def pack(batches):
+        for batch in batches:
+            values = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            binned = np.array([np.searchsorted(ts, values[:, j]) for j, ts in enumerate(thresholds)])
+            labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.uint8)
+            yield _block(binned.astype(_bin_type(thresholds)).tobytes(), labels.tobytes(), np.zeros(batch.num_rows))
+    return pack
+
+
+def _weighted_blocks(batches, stumps: list[Stump], thresholds: list[list[float]]):
+    """(bin numbers, labels, log-weights) of each block, with α of every stump that misclassifies a row added."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            y = np.frombuffer(row["labels"], np.uint8)
+            binned = np.frombuffer(row["bins"], _bin_type(thresholds)).reshape(len(thresholds), len(y))
+            log_w = np.frombuffer(row["log_w"]).copy()
+            for s in stumps:
+                log_w += s.alpha * (np.where(binned[s.feature] <= s.bin, s.left, s.right) != y)
+            yield binned, y, log_w
+
+
+def _folded(stumps: list[Stump], thresholds: list[list[float]]):
+    def fold(batches):
+        for binned, y, log_w in _weighted_blocks(batches, stumps, thresholds):
+            yield _block(binned.tobytes(), y.tobytes(), log_w)
+    return fold
+
+
+def _class_sums(stumps: list[Stump], scale: float, thresholds: list[list[float]]):
+    """Sums the row weights of a task's blocks, exp of log-weight less ``scale``, by class for every (feature, bin)."""
+    width = 2 * (max(map(len, thresholds), default=0) + 1)
+
+    def add_up(batches):
+        sums = np.zeros((len(thresholds), width))
+        for binned, y, log_w in _weighted_blocks(batches, stumps, thresholds):
+            w = np.exp(log_w - scale)
+            for j, column in enumerate(binned):
+                sums[j] += np.bincount(column.astype(np.int64) * 2 + y, w, width)
+        j, b = np.nonzero(sums[:, ::2] + sums[:, 1::2])
+        yield pa.RecordBatch.from_pydict({"j": pa.array(j, pa.int32()), "bin": pa.array(b, pa.int32()),
+                                          "w0": sums[j, 2 * b], "w1": sums[j, 2 * b + 1]})
+    return add_up
 
 
 def _best_stump(sums: list, thresholds: list[list[float]]) -> tuple[float, Stump] | None:
