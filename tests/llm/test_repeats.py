@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from cauce.llm.recompression import drop_repeated_words
+from cauce.llm.repeats import with_shared_anchor
 from cauce.llm.suffix_dedup import drop_repeated_strings
 
 
@@ -68,3 +69,8 @@ def test_no_rows_and_repeated_rows(spark):
     assert drop_repeated_strings(empty).count() == drop_repeated_words(empty).count() == 0
     twice = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (1, "x")], "doc_id long, text string")
     assert sorted(r.kept for r in drop_repeated_words(twice, width=5).collect()) == ["", "", "x"]
+
+
+def test_only_stretches_with_a_shared_anchor_go_on(spark):
+    found = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, None), (5, None)], "row_id long, anchor long")
+    assert sorted(r.row_id for r in with_shared_anchor(found).collect()) == [1, 2]
