@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from cauce.session import work_root
 
+from .trees import BLOCK_SCHEMA, Trees, binned_blocks, block, grow_trees, label_targets, read_blocks
+
 
 def dealt_rows(df: DataFrame, small: int = 10_000, large: int = 500_000, tasks: int = 48) -> DataFrame:
     """``df`` stored once in the shared folder, dealt evenly over tasks for the many passes of a model fit.
@@ -90,6 +92,22 @@ def fit_random_forest(train: DataFrame, label: str, numeric: list[str], categori
     return Pipeline(stages=featurizer(numeric, categorical).getStages() + [rf]).fit(train)
 
 
+def split_points(train: DataFrame, numeric: list[str], dim: int, bins: int = 32) -> list[list[float]]:
+    """Candidate split points of the ``dim`` features that :func:`featurizer` builds: the numeric columns come first, the rest are 0 or 1."""
+    values = train.select(F.array(*[F.col(f"`{c}`").cast("double") for c in numeric]).alias("x"))
+    return _feature_thresholds(values, "x", len(numeric), bins) + [[0.0, 1.0]] * (dim - len(numeric))
+
+
+def binned_rows(train: DataFrame, label: str, numeric: list[str], categorical: list[str],
+                bins: int = 32) -> tuple[PipelineModel, list[list[float]], DataFrame]:
+    """The fitted encoding, the candidate split points per feature, and the encoded rows stored as blocks of bin numbers."""
+    work_root(train.sparkSession)
+    prep = featurizer(numeric, categorical).fit(train)
+    rows = prep.transform(train).select(vector_to_array("features").alias("x"), F.col(label).cast("int").alias("y"))
+    thresholds = split_points(train, numeric, len(feature_names(prep.transform(train))), bins)
+    return prep, thresholds, rows.mapInArrow(binned_blocks(thresholds), BLOCK_SCHEMA).checkpoint(eager=True)
+
+
 def fit_boosted_trees(train: DataFrame, label: str, numeric: list[str], categorical: list[str],
                       seed: int = 42, rounds: int = 50, max_depth: int = 3) -> PipelineModel:
     """Encode and fit seeded gradient-boosted trees (many shallow trees)."""
@@ -97,6 +115,15 @@ def fit_boosted_trees(train: DataFrame, label: str, numeric: list[str], categori
     return Pipeline(stages=featurizer(numeric, categorical).getStages() + [gbt]).fit(train)
 
 
+def _tree_values(groups: list[Trees]):
+    """A function of a feature array: the sum of the values that all trees give it."""
+    @F.arrow_udf("double")
+    def total(x: pa.Array) -> pa.Array:
+        columns = np.ascontiguousarray(x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1).T)
+        return pa.array(sum(group.values(columns, group.cut) for group in groups))
+    return total
+
+
 def positive_probability() -> Column:
     """Probability of class 1 from a classifier's ``probability`` vector."""
     return vector_to_array(F.col("probability"))[1]
@@ -104,44 +131,34 @@ def positive_probability() -> Column:
 
 def fit_forest_groups(train: DataFrame, label: str, numeric: list[str], categorical: list[str], trees: int,
                       seed: int = 42, max_depth: int = 8, subset: str = "onethird", min_rows: int = 5,
-                      counts: int = 20_000_000) -> tuple[PipelineModel, list]:
+                      counts: int = 10_000_000_000) -> tuple[PipelineModel, list[Trees]]:
     """A seeded random forest grown in groups of trees, each on all rows: the fitted encoding and the groups.
 
-    Fitting keeps a bootstrap count per row and tree, and sums for every growing node of every tree. One group
-    holds all trees if that takes at most ``counts`` bootstrap counts. Otherwise a group has as many trees as
-    keep the sums of the deepest nodes in the processor's cache.
+    A pass over the rows grows one level of all trees of a group and draws a bootstrap count per row and tree.
+    One group holds all trees if that takes at most ``counts`` bootstrap counts. Otherwise a group has as many
+    trees as have 2,048 nodes at the deepest level, which keeps a pass and its tasks short.
     """
-    work_root(train.sparkSession)
-    prep = featurizer(numeric, categorical).fit(train)
-    rows = prep.transform(train).select("features", label).checkpoint(eager=True)
-    size = trees if rows.count() * trees <= counts else min(trees, max(1, 2048 >> max_depth))
-    groups = []
-    for first in range(0, trees, size):
-        rf = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=min(size, trees - first),
-                                    seed=seed + first, maxDepth=max_depth, featureSubsetStrategy=subset,
-                                    minInstancesPerNode=min_rows, maxMemoryInMB=512)
-        groups.append(rf.fit(rows))
-    return prep, groups
-
-
-def with_forest_score(df: DataFrame, prep: PipelineModel, groups: list, output: str = "score") -> DataFrame:
+    prep, thresholds, blocks = binned_rows(train, label, numeric, categorical)
+    size = trees if train.count() * trees <= counts else min(trees, max(1, 2048 >> max_depth))
+    slots = math.ceil({"onethird": len(thresholds) / 3, "sqrt": math.sqrt(len(thresholds))}[subset])
+    return prep, [grow_trees(blocks, thresholds, min(size, trees - first), max_depth, slots, seed + first,
+                             label_targets(thresholds), least=min_rows) for first in range(0, trees, size)]
+
+
+def with_forest_score(df: DataFrame, prep: PipelineModel, groups: list[Trees], output: str = "score") -> DataFrame:
     """``df`` with the mean probability of class 1 over all trees of :func:`fit_forest_groups`."""
-    out, total, kept = prep.transform(df), F.lit(0.0), [F.col(f"`{c}`") for c in df.columns]
-    for i, group in enumerate(groups):
-        named = group.copy().setProbabilityCol(f"__p{i}").setRawPredictionCol("").setPredictionCol("")
-        out = named.transform(out)
-        total = total + vector_to_array(f"__p{i}")[1] * group.getNumTrees
-    return out.select(*kept, (total / sum(g.getNumTrees for g in groups)).alias(output))
+    total, kept = _tree_values(groups)(vector_to_array("features")), [F.col(f"`{c}`") for c in df.columns]
+    return prep.transform(df).select(*kept, (total / sum(g.getNumTrees for g in groups)).alias(output))
 
 
-def forest_importance(train: DataFrame, prep: PipelineModel, groups: list) -> list[tuple[str, float]]:
+def forest_importance(train: DataFrame, prep: PipelineModel, groups: list[Trees]) -> list[tuple[str, float]]:
     """(feature name, normalised impurity importance) pairs over all trees of :func:`fit_forest_groups`;
     every tree has the same say."""
-    total = 0.0
-    for group in groups:
-        grown = sum(tree.numNodes > 1 for tree in group.trees)  # a tree without a split ranks nothing
-        total = total + grown * group.featureImportances.toArray()
     names = feature_names(prep.transform(train.limit(1)))
+    total = np.zeros(len(names))
+    for group in groups:
+        share = group.gain / np.maximum(group.gain.sum(axis=1, keepdims=True), 1e-300)  # a tree without a split ranks nothing
+        total += np.bincount(group.feature.ravel(), share.ravel(), len(names))
     return list(zip(names, (total / max(total.sum(), 1e-300)).tolist(), strict=True))
 
 
@@ -186,13 +203,13 @@ def _feature_thresholds(train: DataFrame, x: str, dim: int, bins: int) -> list[l
 
 
 def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int = 32,
-                 fold_every: int = 25) -> list[Stump]:
+                 fold_every: int = 25, thresholds: list[list[float]] | None = None) -> list[Stump]:
     """Adaptive boosting (Freund and Schapire, 1997) of depth-one trees.
 
     ``train`` holds a feature array ``x`` and a 0/1 label ``y``. Each round fits a stump to weighted
     rows, its weighted error e gives it weight α = ln((1 − e) / e), and misclassified rows are
     up-weighted by exp(α) (the weights are renormalised implicitly). Rounds stop early when e is 0
-    or at least 0.5.
+    or at least 0.5. ``thresholds`` are the candidate split points per feature, by default quantiles.
 
     The rows are stored in the shared folder as blocks of bin numbers, one byte per value, with the rows'
     log-weights. A round reads the blocks, adds the terms of the latest stumps to the log-weights and sums
@@ -200,10 +217,9 @@ def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int =
     shuffled. Every ``fold_every`` rounds the blocks are stored anew with those terms folded in.
     """
     work_root(train.sparkSession)
-    dim = len(train.select(x).first()[0])
-    thresholds = _feature_thresholds(train, x, dim, bins)
+    thresholds = thresholds or _feature_thresholds(train, x, len(train.select(x).first()[0]), bins)
     blocks = (train.select(F.col(x).alias("x"), F.col(y).cast("int").alias("y"))
-              .mapInArrow(_binned_blocks(thresholds), BLOCK_SCHEMA).checkpoint(eager=True))
+              .mapInArrow(binned_blocks(thresholds), BLOCK_SCHEMA).checkpoint(eager=True))
     stumps: list[Stump] = []
     pending: list[Stump] = []
     for _ in range(rounds):
@@ -229,48 +245,19 @@ def fit_adaboost(train: DataFrame, x: str, y: str, rounds: int = 50, bins: int =
     return stumps
 
 
-BLOCK_SCHEMA = "bins binary, labels binary, log_w binary"
-
-
-def _block(bins: bytes, labels: bytes, log_w: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"bins": pa.array([bins], pa.binary()), "labels": pa.array([labels], pa.binary()),
-                                       "log_w": pa.array([log_w.tobytes()], pa.binary())})
-
-
-def _bin_type(thresholds: list[list[float]]) -> np.dtype:
-    return np.min_scalar_type(max(map(len, thresholds), default=0))
-
-
-def _binned_blocks(thresholds: list[list[float]]):
-    """Turns batches of rows into blocks: a features × rows matrix of bin numbers, and the labels.
-
-    A value's bin is the number of thresholds below it: value <= thresholds[b] exactly when the bin is <= b.
-    """
-    def pack(batches):
-        for batch in batches:
-            values = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            binned = np.array([np.searchsorted(ts, values[:, j]) for j, ts in enumerate(thresholds)])
-            labels = batch.column(1).to_numpy(zero_copy_only=False).astype(np.uint8)
-            yield _block(binned.astype(_bin_type(thresholds)).tobytes(), labels.tobytes(), np.zeros(batch.num_rows))
-    return pack
-
-
 def _weighted_blocks(batches, stumps: list[Stump], thresholds: list[list[float]]):
     """(bin numbers, labels, log-weights) of each block, with α of every stump that misclassifies a row added."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            y = np.frombuffer(row["labels"], np.uint8)
-            binned = np.frombuffer(row["bins"], _bin_type(thresholds)).reshape(len(thresholds), len(y))
-            log_w = np.frombuffer(row["log_w"]).copy()
-            for s in stumps:
-                log_w += s.alpha * (np.where(binned[s.feature] <= s.bin, s.left, s.right) != y)
-            yield binned, y, log_w
+    for binned, y, stored in read_blocks(batches, thresholds):
+        log_w = stored.copy()
+        for s in stumps:
+            log_w += s.alpha * (np.where(binned[s.feature] <= s.bin, s.left, s.right) != y)
+        yield binned, y, log_w
 
 
 def _folded(stumps: list[Stump], thresholds: list[list[float]]):
     def fold(batches):
         for binned, y, log_w in _weighted_blocks(batches, stumps, thresholds):
-            yield _block(binned.tobytes(), y.tobytes(), log_w)
+            yield block(binned.tobytes(), y.tobytes(), log_w)
     return fold
 
 
