@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cauce.session import work_root
 
-from .trees import BLOCK_SCHEMA, Trees, binned_blocks, block, grow_trees, label_targets, read_blocks
+from .trees import BLOCK_SCHEMA, Trees, binned_blocks, block, boost_trees, grow_trees, label_targets, read_blocks
 
 
 def dealt_rows(df: DataFrame, small: int = 10_000, large: int = 500_000, tasks: int = 48) -> DataFrame:
@@ -109,10 +109,17 @@ def binned_rows(train: DataFrame, label: str, numeric: list[str], categorical: l
 
 
 def fit_boosted_trees(train: DataFrame, label: str, numeric: list[str], categorical: list[str],
-                      seed: int = 42, rounds: int = 50, max_depth: int = 3) -> PipelineModel:
-    """Encode and fit seeded gradient-boosted trees (many shallow trees)."""
-    gbt = GBTClassifier(featuresCol="features", labelCol=label, seed=seed, maxIter=rounds, maxDepth=max_depth)
-    return Pipeline(stages=featurizer(numeric, categorical).getStages() + [gbt]).fit(train)
+                      seed: int = 42, rounds: int = 50, max_depth: int = 3) -> tuple[PipelineModel, list[Trees]]:
+    """Encode and fit gradient-boosted trees (many shallow trees): the fitted encoding and the trees."""
+    prep, thresholds, blocks = binned_rows(train, label, numeric, categorical)
+    return prep, boost_trees(blocks, thresholds, rounds, max_depth, seed)
+
+
+def with_boosted_score(df: DataFrame, prep: PipelineModel, trees: list[Trees], output: str = "score") -> DataFrame:
+    """``df`` with the probability of class 1 by the trees of :func:`fit_boosted_trees`."""
+    half_odds = _tree_values(trees)(vector_to_array("features"))
+    kept = [F.col(f"`{c}`") for c in df.columns]
+    return prep.transform(df).select(*kept, (1.0 / (1.0 + F.exp(-2.0 * half_odds))).alias(output))
 
 
 def _tree_values(groups: list[Trees]):

@@ -218,3 +218,41 @@ def label_targets(thresholds: list[list[float]]):
         for binned, y, _ in read_blocks(batches, thresholds):
             yield binned, y.astype(float)
     return read
+
+
+def _margins(batches, pending: list[Trees], thresholds: list[list[float]]):
+    for binned, y, stored in read_blocks(batches, thresholds):
+        yield binned, y, stored + sum(t.values(binned, t.bin) for t in pending)
+
+
+def boosting_targets(pending: list[Trees], thresholds: list[list[float]], first: bool):
+    """``read`` step: the labels as -1 and 1 in the first round, then the negative gradient of the logistic loss."""
+    def read(batches):
+        for binned, y, margin in _margins(batches, pending, thresholds):
+            sign = 2.0 * y - 1.0
+            yield binned, sign if first else 4.0 * sign / (1.0 + np.exp(2.0 * sign * margin))
+    return read
+
+
+def boost_trees(blocks: DataFrame, thresholds: list[list[float]], rounds: int, depth: int, seed: int, rate: float = 0.1,
+                fold_every: int = 10) -> list[Trees]:
+    """Gradient boosting (Friedman, 2001) of the logistic loss: half the log-odds of class 1 is the sum of all values.
+
+    Every ``fold_every`` rounds the blocks are stored anew with the sums of the latest trees.
+    """
+    def folded(pending: list[Trees]):
+        def fold(batches):
+            for binned, y, margin in _margins(batches, pending, thresholds):
+                yield block(binned.tobytes(), y.tobytes(), margin)
+        return fold
+
+    grown: list[Trees] = []
+    pending: list[Trees] = []
+    for i in range(rounds):
+        tree = grow_trees(blocks, thresholds, 1, depth, len(thresholds), seed + i, boosting_targets(pending, thresholds, i == 0), bootstrap=False)
+        tree.value *= rate if i else 1.0
+        grown.append(tree)
+        pending.append(tree)
+        if len(pending) == fold_every and i + 1 < rounds:
+            blocks, pending = blocks.mapInArrow(folded(pending), BLOCK_SCHEMA).checkpoint(eager=True), []
+    return grown

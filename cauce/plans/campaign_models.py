@@ -49,8 +49,8 @@ def forest_scores(train: DataFrame, test: DataFrame, trees: int = 100) -> DataFr
 
 
 def boosted_scores(train: DataFrame, test: DataFrame) -> DataFrame:
-    model = models.fit_boosted_trees(train, "label", NUMERIC_FEATURES, CATEGORICAL_FEATURES, MODEL_SEED)
-    return _scored(model.transform(test), vector_to_array("probability")[1])
+    boosted = models.fit_boosted_trees(train, "label", NUMERIC_FEATURES, CATEGORICAL_FEATURES, MODEL_SEED)
+    return _scored(models.with_boosted_score(test, *boosted), F.col("score"))
 
 
 def adaboost_scores(train: DataFrame, test: DataFrame, rounds: int = 50) -> DataFrame:

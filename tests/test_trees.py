@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cauce.operators import trees
+from cauce.operators import evaluation, models, trees
 
 
 def made(spark, n=500):
@@ -50,3 +51,13 @@ def test_rows_without_a_split_get_the_mean(spark):
     _, _, thresholds, blocks = made(spark)
     grown = trees.grow_trees(blocks, thresholds, 2, 3, 3, 1, trees.label_targets(thresholds), bootstrap=False, least=400)
     assert len(set(grown.value.ravel())) == 1
+
+
+def test_boosted_trees_find_planted_signal(spark):
+    rows = spark.range(900).selectExpr("CAST(id % 30 AS DOUBLE) AS x", "CAST(id * 7 % 11 AS DOUBLE) AS noise",
+                                       "IF(id % 4 = 0, 'a', 'b') AS cat", "CAST(id % 30 > 14 AND id % 4 > 0 AS INT) AS y")
+    fitted = models.fit_boosted_trees(rows, "y", ["x", "noise"], ["cat"], rounds=12, max_depth=2)
+    scored = models.with_boosted_score(rows, *fitted)
+    assert scored.columns == ["x", "noise", "cat", "y", "score"] and len(fitted[1]) == 12
+    assert evaluation.roc_auc(scored, F.col("y") == 1, "score").first()["auc"] > 0.99
+    assert scored.where("score < 0 OR score > 1 OR score IS NULL").isEmpty()
