@@ -57,7 +57,8 @@ def adaboost_scores(train: DataFrame, test: DataFrame, rounds: int = 50) -> Data
     prep = models.featurizer(NUMERIC_FEATURES, CATEGORICAL_FEATURES).fit(train)
     as_array = vector_to_array("features").alias("x")
     tr = prep.transform(train).select(as_array, "label")
-    stumps = models.fit_adaboost(tr, "x", "label", rounds=rounds)
+    points = models.split_points(train, NUMERIC_FEATURES, len(models.feature_names(prep.transform(train))))
+    stumps = models.fit_adaboost(tr, "x", "label", rounds=rounds, thresholds=points)
     te = prep.transform(test).select("call_id", "label", as_array)
     return _scored(te, models.adaboost_score(stumps, F.col("x")))
 
