@@ -1,13 +1,18 @@
 """Token alignment and quality rules against direct computation over rows made up for the tests."""
 
 import json
+import math
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from cauce.llm.alignment import align_tokens
-from cauce.llm.quality import judge_quality
+from cauce.llm.arrays import text_bytes, word_spans
+from cauce.llm.quality import TokenTable, judge_quality, measure
+from cauce.llm.recompression import word_names
+from cauce.llm.word_tokens import Vocabulary, WordTokens, tokenizer_file, word_tokens
 
 TEXTS = [
     None, "", " ", "\n", "x", "Hello  world\n\n", "The river runs\nunder the old bridge.", "a\tb \r\n c", "é日本 語 😀\nü", "<|endoftext|> and </s>",
@@ -111,6 +116,69 @@ def test_quality_counts(spark):
     assert judge_quality(rows.select("doc_id", "text")).count() == len(texts)
 
 
+def measured(texts):
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.string())], ["rest", "text"])
+    return [row for half in (batch.slice(0, 9), batch.slice(9)) for out in measure(*files)(iter([half])) for row in out.to_pylist()]
+
+
+@pytest.mark.parametrize("remembered", [1_000_000, 3])
+def test_quality_token_figures(monkeypatch, remembered):
+    """Figures from words' tokens equal those of the whole texts' tokens, also when words are forgotten between batches."""
+    monkeypatch.setattr("cauce.llm.quality.REMEMBERED", remembered)
+    monkeypatch.setattr("cauce.llm.quality.TOGETHER", 2)
+    encode_a, encode_b = vocabularies()
+    texts = [*TEXTS, "one\ntwo three\none two", "▁ _ ▁a\n▁"]
+    for text, got in zip(texts, measured(texts), strict=True):
+        plain = (text or "").replace("▁", "_")
+        a, b = (encode_a(" " + plain), encode_b(plain)) if plain else ([], [])
+        assert got["n_tokens"] == len(b)
+        figures = [got[c] for c in ("chars_per_token", "chars_per_piece", "byte_share", "entropy")]
+        if not b:
+            assert figures == [None] * 4
+            continue
+        single = sum(3 <= i < 259 and bool(token.strip()) for i, token in b)
+        entropy = -sum(n / len(b) * math.log2(n / len(b)) for n in Counter(i for i, _ in b).values())
+        assert figures == pytest.approx([len(plain) / len(a), len(plain) / len(b), single / len(b), entropy])
+
+
+def test_quality_encodes_new_words_together(monkeypatch):
+    """A thousand new words take few calls of each encoder."""
+    calls = Counter()
+
+    def counting(name, encode):
+        def counted_call(texts):
+            calls[name] += 1 if isinstance(texts, str) else len(texts)
+            return encode(texts)
+
+        return counted_call
+
+    for i, v in enumerate(word_tokens(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")).vocabularies):
+        monkeypatch.setattr(v, "many", counting(i, v.many))
+        monkeypatch.setattr(v, "encode", counting(i, v.encode))
+    measured([" ".join(f"new{i}word" for i in range(500)), "\n".join(f"other{i}word" for i in range(500))])
+    assert 0 < calls[0] <= 50 and 0 < calls[1] <= 50
+
+
+def test_quality_unspelled_words():
+    """Only texts with a word that its tokens do not spell go without tokens."""
+
+    def letters(dropped):
+        def encode(text):
+            return [b for b in (" " + text).encode() if b not in dropped]
+
+        return Vocabulary([bytes([i]) for i in range(256)], encode, lambda texts: [encode(t) for t in texts], by_word=True)
+
+    texts = ["ab c\nd", "ab c! d", "", "c\nab", "a  !", "a  b"]
+    data, offsets = text_bytes(pa.array(texts))
+    starts, ends, rows = word_spans(data, offsets)
+    table = TokenTable(WordTokens(letters(b""), letters(b"!")))
+    for _ in range(2):
+        count, ids, row = table.of_rows(texts, data, offsets, starts, ends, rows, word_names(data, starts, ends))
+        assert count.tolist() == [7, 0, 0, 5, 0, 5]
+        assert [sorted(ids[row == i].tolist()) for i in range(6)] == [sorted((" " + t).encode()) if t and "!" not in t else [] for t in texts]
+
+
 def test_quality_rejects_strange_tokens(spark):
     """Ordinary sentences stay; letters in random order and one repeated phrase do not."""
     import random
